@@ -48,15 +48,6 @@ def reduce_day_aggs(day_aggs: DataFrame) -> DataFrame:
     return bronze_bars_from_day_aggs(day_aggs)
 
 
-def corrected_upsert(day_aggs: DataFrame) -> DataFrame:
-    """Regular files form the existing table; ``-corrected`` files are applied
-    on top as an upsert."""
-    corrected = F.col("source_file").contains("-corrected")
-    existing = reduce_day_aggs(day_aggs.where(~corrected))
-    incoming = reduce_day_aggs(day_aggs.where(corrected))
-    return upsert_bars(existing, incoming)
-
-
 def missing_bar_days(bars: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
     """Weekdays in [start, end] for which a symbol has no bar; holidays count
     as missing and a bar with a null close still counts as landed.

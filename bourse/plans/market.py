@@ -101,3 +101,13 @@ def latest_chain_count(spark: SparkSession, root: str) -> DataFrame:
 
 def symbol_name(spark: SparkSession, root: str) -> DataFrame:
     return reports.symbol_names(bronze_bars(spark, root), read_landed(spark, root, "securities"))
+
+
+MISSING_DAYS_RANGE = (_dt.date(2023, 1, 2), _dt.date(2025, 12, 31))
+
+
+def missing_bar_days(spark: SparkSession, root: str, start: _dt.date = MISSING_DAYS_RANGE[0],
+                     end: _dt.date = MISSING_DAYS_RANGE[1]) -> DataFrame:
+    """Weekdays in [start, end] without a landed bar, per symbol."""
+    from bourse.operators.bars import missing_bar_days as _missing
+    return _missing(bronze_bars(spark, root), start, end)
