@@ -48,46 +48,67 @@ def scale(rows: DataFrame, keys: list[str], stats: DataFrame | None = None) -> D
     return joined.drop(*[f"_mean_{c}" for c in NUMERIC_FEATURES], *[f"_sd_{c}" for c in NUMERIC_FEATURES])
 
 
-def term_counts(rows: DataFrame, keys: list[str], stop_words: list[str]) -> DataFrame:
-    """(keys, row_key, role, term, tf): unigrams and adjacent bigrams of the
-    lower-cased word runs of 2+ characters, stop words removed first."""
+def text_terms(texts: DataFrame, stop_words: list[str]) -> DataFrame:
+    """(text, term, tf) for each distinct text: unigrams and adjacent bigrams
+    of the lower-cased word runs of 2+ characters, stop words removed before
+    the bigrams are formed."""
     toks = F.regexp_extract_all(F.lower(F.col("text")), F.lit(TOKEN_PATTERN), 0)
     stops = sorted(set(stop_words or []))
     kept = F.filter(toks, lambda t: ~t.isin(stops)) if stops else toks
     bigrams = F.expr("transform(sequence(1, greatest(size(_k) - 1, 0)), "
                      "i -> concat(_k[i - 1], ' ', _k[i]))")
-    with_terms = (rows.select(*keys, "row_key", "role", kept.alias("_k"))
-                  .select(*keys, "row_key", "role",
-                          F.when(F.size("_k") >= 2, F.concat("_k", bigrams)).otherwise(F.col("_k")).alias("_terms")))
-    return (with_terms.select(*keys, "row_key", "role", F.explode("_terms").alias("term"))
-            .groupBy(*keys, "row_key", "role", "term").agg(F.count(F.lit(1)).alias("tf")))
+    terms = (texts.select("text", kept.alias("_k"))
+             .select("text", F.when(F.size("_k") >= 2, F.concat("_k", bigrams))
+                     .otherwise(F.col("_k")).alias("_terms")))
+    return (terms.select("text", F.explode("_terms").alias("term"))
+            .groupBy("text", "term").agg(F.count(F.lit(1)).alias("tf")))
+
+
+def term_counts(rows: DataFrame, keys: list[str], stop_words: list[str]) -> DataFrame:
+    """(keys, row_key, role, term, tf).  Each distinct text is tokenised once
+    (a day's headlines serve every symbol and every task) and joined back."""
+    tt = text_terms(rows.select("text").distinct(), stop_words)
+    return (rows.select(*keys, "row_key", "role", "text").join(tt, "text", "inner")
+            .drop("text"))
 
 
 def vocabulary(counts: DataFrame, keys: list[str], min_df: int = 3,
-               max_features: int = 300) -> DataFrame:
+               max_features: int = 300, settings: list[tuple[int, int]] | None = None) -> DataFrame:
     """Per task: terms in at least ``min_df`` train rows, the ``max_features``
     most frequent (ties by term), with idf = ln((1 + n) / (1 + df)) + 1.
 
     When ``min_df`` / ``max_features`` are task key columns their per-task
-    values are used instead of the arguments."""
-    min_df_col = F.col("min_df") if "min_df" in keys else F.lit(min_df)
-    max_feat_col = F.col("max_features") if "max_features" in keys else F.lit(max_features)
+    values are used instead of the arguments.  ``settings`` lists
+    (max_features, min_df) pairs: term statistics are computed once per task
+    and each setting selects its own vocabulary from them; the result then
+    carries ``max_features`` and ``min_df`` columns."""
     train = counts.where(F.col("role") == TRAIN)
     n_rows = train.select(*keys, "row_key").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     stats = (train.groupBy(*keys, "term")
              .agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("_total"))
-             .where(F.col("df") >= min_df_col))
-    w = Window.partitionBy(*keys).orderBy(F.col("_total").desc(), F.col("term"))
-    top = stats.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= max_feat_col)
-    return (top.join(n_rows, keys, "inner")
-            .withColumn("idf", F.log((1.0 + F.col("_n")) / (1.0 + F.col("df"))) + 1.0)
-            .select(*keys, "term", "df", "idf", F.col("_rank").alias("term_index")))
-
-
-def tfidf_weights(counts: DataFrame, vocab: DataFrame, keys: list[str]) -> DataFrame:
+             .join(n_rows, keys, "inner"))
+    vkeys = list(keys)
+    if settings:
+        setting = F.explode(F.array(*[F.struct(F.lit(mf).alias("max_features"), F.lit(md).alias("min_df"))
+                                      for mf, md in settings])).alias("_s")
+        stats = stats.select("*", setting).select("*", "_s.*").drop("_s")
+        vkeys += ["max_features", "min_df"]
+    min_df_col = F.col("min_df") if "min_df" in vkeys else F.lit(min_df)
+    max_feat_col = F.col("max_features") if "max_features" in vkeys else F.lit(max_features)
+    w = Window.partitionBy(*vkeys).orderBy(F.col("_total").desc(), F.col("term"))
+    top = (stats.where(F.col("df") >= min_df_col)
+           .withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= max_feat_col))
+    return (top.withColumn("idf", F.log((1.0 + F.col("_n")) / (1.0 + F.col("df"))) + 1.0)
+            .select(*vkeys, "term", "df", "idf", F.col("_rank").alias("term_index")))
+
+
+def tfidf_weights(counts: DataFrame, vocab: DataFrame, keys: list[str],
+                  join_keys: list[str] | None = None) -> DataFrame:
     """(keys, row_key, role, term, weight): sublinear tf times idf, each row
-    scaled to unit Euclidean length over its vocabulary terms."""
-    raw = (counts.join(vocab.select(*keys, "term", "idf"), [*keys, "term"], "inner")
+    scaled to unit Euclidean length over its vocabulary terms.  ``join_keys``
+    (default ``keys``) are the task columns the counts carry."""
+    join_keys = join_keys or keys
+    raw = (counts.join(vocab.select(*keys, "term", "idf"), [*join_keys, "term"], "inner")
            .withColumn("_w", (1.0 + F.log(F.col("tf").cast("double"))) * F.col("idf")))
     norm = raw.groupBy(*keys, "row_key").agg(F.sqrt(F.sum(F.col("_w") * F.col("_w"))).alias("_norm"))
     return (raw.join(norm, [*keys, "row_key"], "inner")

@@ -57,18 +57,20 @@ class Prepared:
         ensure_checkpoint_dir(rows.sparkSession)
         count_keys = count_keys or keys
         self.keys = keys
-        rows = rows.checkpoint()
+        # Spread the (small but CPU-heavy) task rows over every task slot;
+        # adaptive execution would otherwise merge them into one partition.
+        slots = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = rows.repartition(slots, *count_keys).checkpoint()
         self.rows = rows
         self.scaled = fx.scale(rows, count_keys)
-        counts = fx.term_counts(rows, count_keys, stop_words)
+        self.counts = (fx.term_counts(rows, count_keys, stop_words)
+                       .repartition(slots, *count_keys).checkpoint())
         if settings:
             setting = F.explode(F.array(*[F.struct(F.lit(mf).alias("max_features"), F.lit(md).alias("min_df"))
                                           for mf, md in settings])).alias("_s")
-            counts = counts.select("*", setting).select("*", "_s.*").drop("_s")
             self.scaled = self.scaled.select("*", setting).select("*", "_s.*").drop("_s")
-        self.counts = counts.checkpoint()
-        self.vocab = fx.vocabulary(self.counts, keys, min_df, max_features).checkpoint()
-        self.weights = fx.tfidf_weights(self.counts, self.vocab, keys)
+        self.vocab = fx.vocabulary(self.counts, count_keys, min_df, max_features, settings).checkpoint()
+        self.weights = fx.tfidf_weights(self.counts, self.vocab, keys, count_keys)
         self.design = mdl.design_rows(self.scaled, self.weights, self.vocab, keys).checkpoint()
 
 
@@ -239,3 +241,98 @@ def prediction_signals(spark: SparkSession, root: str, threshold: float = mdl.TH
     sig = F.when(F.col("probability_up") >= threshold, "up").otherwise("down_or_flat")
     return (pred.groupBy("symbol", "holdout_year", sig.alias("signal"))
             .agg(F.count(F.lit(1)).alias("rows")))
+
+
+SKIP_TOO_FEW, SKIP_NO_HOLDOUT, SKIP_ONE_CLASS = "too_few_rows", "no_holdout", "one_class"
+
+
+class TrainingRun:
+    """Train and evaluate one model per symbol; a short or missing symbol is
+    recorded as skipped and does not stop the others.
+
+    Symbols with enough train rows are tuned with the grid search, the others
+    use the default vocabulary size, minimum document frequency and C."""
+
+    def __init__(self, spark: SparkSession, root: str, symbols: list[str] | None = None,
+                 holdout_year: int = ds.HOLDOUT_YEAR, tune: bool = True):
+        from bourse.plans import layers
+        self.spark = spark
+        bars = layers.bronze_bars(spark, root).select("symbol").distinct()
+        if symbols is not None:
+            bars = bars.where(F.col("symbol").isin([s.strip().upper() for s in symbols]))
+        rows = ds.all_training_rows(spark, root, symbols)
+        r = ds.temporal_roles(rows, holdout_year).join(bars, "symbol", "left_semi").checkpoint()
+        stats = r.groupBy("symbol").agg(
+            F.count_if(F.col("role") == TRAIN).alias("train_rows"),
+            F.count_if(F.col("role") == TEST).alias("test_rows"),
+            F.max("holdout_year").alias("holdout_year"),
+            F.count_if((F.col("role") == TRAIN) & (F.col("label") == 1)).alias("_pos"))
+        status = bars.join(stats, "symbol", "left").na.fill(0, ["train_rows", "test_rows", "_pos"])
+        reason = (F.when(F.col("train_rows") < MIN_TRAIN_ROWS, SKIP_TOO_FEW)
+                  .when(F.col("test_rows") == 0, SKIP_NO_HOLDOUT)
+                  .when((F.col("_pos") == 0) | (F.col("_pos") == F.col("train_rows")), SKIP_ONE_CLASS))
+        self.status = status.withColumn("reason", reason).checkpoint()
+        eligible = self.status.where(F.col("reason").isNull()).select("symbol", "train_rows")
+        r = r.join(eligible.select("symbol"), "symbol", "left_semi")
+        defaults = eligible.select("symbol", F.lit(MAX_FEATURES).alias("_mf0"), F.lit(MIN_DF).alias("_md0"),
+                                   F.lit(mdl.DEFAULT_C).alias("_c0"))
+        if tune:
+            best = best_settings(grid_search_scores(spark, r, TUNE_MIN_ROWS))
+            params = defaults.join(best, "symbol", "left")
+        else:
+            params = defaults.select("*", F.lit(None).cast("int").alias("max_features"),
+                                     F.lit(None).cast("int").alias("min_df"),
+                                     F.lit(None).cast("double").alias("c"))
+        self.params = params.select(
+            "symbol", F.coalesce("max_features", "_mf0").cast("int").alias("max_features"),
+            F.coalesce("min_df", "_md0").cast("int").alias("min_df"),
+            F.coalesce("c", "_c0").cast("double").alias("c")).checkpoint()
+        keys = ["symbol", "max_features", "min_df"]
+        self.keys = keys
+        self.prep = Prepared(r.join(self.params, "symbol"), keys, _stop_words(spark))
+        self.coefs = mdl.fit_models(self.prep.design, keys).checkpoint()
+        pred = mdl.score(self.prep.design, self.coefs, keys)
+        meta = self.prep.rows.select("symbol", "row_key", "date", "holdout_year")
+        self.predictions = pred.join(meta, ["symbol", "row_key"])
+
+    def summary(self) -> DataFrame:
+        test = mdl.classification_metrics(self.predictions.where(F.col("role") == TEST), ["symbol"])
+        out = self.status.join(test.select("symbol", F.col("accuracy").alias("test_accuracy"),
+                                           F.col("f1").alias("test_f1")), "symbol", "left")
+        return out.select(
+            "symbol", F.when(F.col("reason").isNull(), "trained").otherwise("skipped").alias("status"),
+            "reason", F.col("train_rows").cast("bigint"), F.col("test_rows").cast("bigint"),
+            F.col("holdout_year").cast("int"),
+            F.when(F.col("reason").isNull(), F.col("test_accuracy")).alias("test_accuracy"),
+            F.when(F.col("reason").isNull(), F.col("test_f1")).alias("test_f1"))
+
+    def coefficients(self) -> DataFrame:
+        return mdl.coefficient_table(self.coefs, self.prep.vocab, self.keys)
+
+    def save(self, out_dir: str, batch_id: str) -> dict[str, str]:
+        """Write model coefficients, vocabulary, scaling statistics, metrics
+        and predictions (walk-forward where available, else holdout)."""
+        import os
+        paths = {}
+        stats = fx.scaling_stats(self.prep.rows, self.keys)
+        tables = {
+            "coefficients": self.coefficients(),
+            "vocabulary": self.prep.vocab,
+            "scaling": stats,
+            "params": self.params,
+            "metrics": self.summary().withColumn("_batch_id", F.lit(batch_id)),
+        }
+        for name, df in tables.items():
+            path = os.path.join(out_dir, name)
+            df.write.mode("overwrite").parquet(path)
+            paths[name] = path
+        holdout = (self.predictions.where(F.col("role") == TEST)
+                   .select(*PREDICTION_COLUMNS).withColumn("_split", F.lit("holdout")))
+        wf_path = os.path.join(out_dir, "predictions")
+        holdout.withColumn("_batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(wf_path)
+        paths["predictions"] = wf_path
+        return paths
+
+
+def train_all_symbols(spark: SparkSession, root: str) -> DataFrame:
+    return TrainingRun(spark, root).summary()

@@ -23,14 +23,16 @@ def balanced_weights(y: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, w: np.ndarray, c: float,
-                 tol: float = 1e-10, max_iter: int = 100) -> tuple[np.ndarray, float]:
+                 tol: float = 1e-10, max_iter: int = 100,
+                 start: np.ndarray | None = None) -> tuple[np.ndarray, float]:
     """Minimise sum(w * logloss) + |beta|^2 / (2c); the intercept is not
-    penalised.  Returns (beta, intercept)."""
+    penalised.  Returns (beta, intercept).  ``start`` warm-starts the search
+    (the optimum does not depend on it)."""
     n, d = x.shape
     xa = np.hstack([x, np.ones((n, 1))])
     reg = np.full(d + 1, 1.0 / c)
     reg[-1] = 0.0
-    beta = np.zeros(d + 1)
+    beta = np.zeros(d + 1) if start is None else np.array(start, dtype=float)
 
     def objective(b):
         s = xa @ b

@@ -63,8 +63,11 @@ def fit_models(design: DataFrame, keys: list[str], cs: list[float] | None = None
         x = dense_features(pdf[Z_COLUMNS].to_numpy(dtype=float), pdf["idx"], pdf["wts"], vocab_size)
         w = balanced_weights(y)
         frames = []
-        for c in ([float(pdf["c"].iloc[0])] if per_task_c else cs):
-            beta, b0 = fit_logistic(x, y, w, c)
+        start = None
+        # Ascending C, each fit warm-started from the previous optimum.
+        for c in ([float(pdf["c"].iloc[0])] if per_task_c else sorted(cs)):
+            beta, b0 = fit_logistic(x, y, w, c, start=start)
+            start = np.concatenate([beta, [b0]])
             coef = np.concatenate([[b0], beta])
             frame = pd.DataFrame({"c": float(c), "slot": np.arange(len(coef), dtype=np.int32),
                                   "coefficient": coef})
@@ -73,7 +76,11 @@ def fit_models(design: DataFrame, keys: list[str], cs: list[float] | None = None
             frames.append(frame)
         return pd.concat(frames, ignore_index=True)[[f.name for f in out_schema.fields]]
 
-    return design.groupBy(*keys).applyInPandas(fit_group, out_schema)
+    # An explicit hash partitioning spreads the tasks over all task slots
+    # (adaptive execution would merge small partitions into one Python
+    # worker); the grouped map then needs no further shuffle.
+    slots = int(design.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return design.repartition(slots, *keys).groupBy(*keys).applyInPandas(fit_group, out_schema)
 
 
 def coefficient_table(coefs: DataFrame, vocab: DataFrame, keys: list[str]) -> DataFrame:
