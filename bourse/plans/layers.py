@@ -71,14 +71,20 @@ def next_open_labels(bars: DataFrame) -> DataFrame:
 
 def bronze_digest(spark: SparkSession, root: str, symbol: str = DEFAULT_SYMBOL,
                   n: int = 25, check_empty: bool = True) -> DataFrame:
+    """The daily digest of one symbol from the landed tables."""
+    return digest_from(bronze_bars(spark, root), bronze_news(spark, root), symbol, n, check_empty)
+
+
+def digest_from(bars: DataFrame, headlines: DataFrame, symbol: str = DEFAULT_SYMBOL,
+                n: int = 25, check_empty: bool = True) -> DataFrame:
     """The daily digest of one symbol: next-open label and the day's first
     ``n`` distinct headlines (code-point order) as top1..topn.
 
     A day needs both a bar and a headline.  With ``check_empty`` an empty
     result raises, as a digest without rows is useless for training."""
-    bars = bronze_bars(spark, root).where(F.col("symbol") == symbol.strip().upper())
+    bars = bars.where(F.col("symbol") == symbol.strip().upper())
     labels = next_open_labels(bars).select("date", "label")
-    tops = news.daily_top_headlines(bronze_news(spark, root), n=n)
+    tops = news.daily_top_headlines(headlines.select(*NEWS_COLUMNS), n=n)
     out = news.tops_to_columns(labels.join(tops, "date", "inner"), n=n)
     if check_empty and out.isEmpty():
         raise ValueError(f"digest for {symbol} is empty: no day has both a bar and a headline")

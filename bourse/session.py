@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -60,3 +61,8 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A path under the shared checkpoint folder for intermediate tables."""
     base = ensure_checkpoint_dir(spark)
     return os.path.join(base, name)
+
+
+def fresh_scratch(spark: SparkSession, prefix: str) -> str:
+    """A new, unused path under the shared checkpoint folder for one run."""
+    return scratch_path(spark, f"{prefix}-{uuid.uuid4().hex[:12]}")
