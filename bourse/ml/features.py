@@ -48,28 +48,37 @@ def scale(rows: DataFrame, keys: list[str], stats: DataFrame | None = None) -> D
     return joined.drop(*[f"_mean_{c}" for c in NUMERIC_FEATURES], *[f"_sd_{c}" for c in NUMERIC_FEATURES])
 
 
+def text_key(col) -> "F.Column":
+    """A compact join key standing for a whole text (SHA-256 of its UTF-8
+    bytes), so that long texts are not shuffled as join or grouping keys."""
+    return F.sha2(col, 256)
+
+
 def text_terms(texts: DataFrame, stop_words: list[str]) -> DataFrame:
-    """(text, term, tf) for each distinct text: unigrams and adjacent bigrams
-    of the lower-cased word runs of 2+ characters, stop words removed before
-    the bigrams are formed."""
+    """(text_key, term, tf) for each distinct text: unigrams and adjacent
+    bigrams of the lower-cased word runs of 2+ characters, stop words removed
+    before the bigrams are formed."""
     toks = F.regexp_extract_all(F.lower(F.col("text")), F.lit(TOKEN_PATTERN), 0)
     stops = sorted(set(stop_words or []))
     kept = F.filter(toks, lambda t: ~t.isin(stops)) if stops else toks
-    bigrams = F.expr("transform(sequence(1, greatest(size(_k) - 1, 0)), "
-                     "i -> concat(_k[i - 1], ' ', _k[i]))")
-    terms = (texts.select("text", kept.alias("_k"))
-             .select("text", F.when(F.size("_k") >= 2, F.concat("_k", bigrams))
+    n = F.size("_k")
+    bigrams = F.zip_with(F.slice("_k", 1, F.greatest(n - 1, F.lit(1))),
+                         F.slice("_k", 2, F.greatest(n - 1, F.lit(1))),
+                         lambda a, b: F.concat(a, F.lit(" "), b))
+    terms = (texts.select(text_key(F.col("text")).alias("text_key"), kept.alias("_k"))
+             .select("text_key", F.when(n >= 2, F.concat("_k", bigrams))
                      .otherwise(F.col("_k")).alias("_terms")))
-    return (terms.select("text", F.explode("_terms").alias("term"))
-            .groupBy("text", "term").agg(F.count(F.lit(1)).alias("tf")))
+    return (terms.select("text_key", F.explode("_terms").alias("term"))
+            .groupBy("text_key", "term").agg(F.count(F.lit(1)).alias("tf")))
 
 
 def term_counts(rows: DataFrame, keys: list[str], stop_words: list[str]) -> DataFrame:
     """(keys, row_key, role, term, tf).  Each distinct text is tokenised once
-    (a day's headlines serve every symbol and every task) and joined back."""
+    (a day's headlines serve every symbol and every task) and joined back on
+    its compact key."""
     tt = text_terms(rows.select("text").distinct(), stop_words)
-    return (rows.select(*keys, "row_key", "role", "text").join(tt, "text", "inner")
-            .drop("text"))
+    return (rows.select(*keys, "row_key", "role", text_key(F.col("text")).alias("text_key"))
+            .join(tt, "text_key", "inner").drop("text_key"))
 
 
 def vocabulary(counts: DataFrame, keys: list[str], min_df: int = 3,

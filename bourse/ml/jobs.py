@@ -38,7 +38,12 @@ def _rows(spark: SparkSession, root: str, include_index: bool = False) -> DataFr
 
 def roles(spark: SparkSession, root: str, holdout_year: int = ds.HOLDOUT_YEAR,
           include_index: bool = False) -> DataFrame:
-    return ds.temporal_roles(_rows(spark, root, include_index), holdout_year)
+    """Training rows with their role, checkpointed to the shared checkpoint
+    folder: every model step reads them several times, and recomputing the
+    split adjustment and the daily text for each read would multiply the
+    work (and the plan) by the number of reads."""
+    ensure_checkpoint_dir(spark)
+    return ds.temporal_roles(_rows(spark, root, include_index), holdout_year).checkpoint()
 
 
 class Prepared:
@@ -100,7 +105,7 @@ def scale_features(spark: SparkSession, root: str) -> DataFrame:
 def tfidf_features(spark: SparkSession, root: str, min_df: int = MIN_DF,
                    max_features: int = MAX_FEATURES) -> DataFrame:
     r = roles(spark, root)
-    counts = fx.term_counts(r, KEYS, _stop_words(spark))
+    counts = fx.term_counts(r, KEYS, _stop_words(spark)).checkpoint()
     vocab = fx.vocabulary(counts, KEYS, min_df, max_features)
     w = fx.tfidf_weights(counts, vocab, KEYS)
     dates = r.select("symbol", "row_key", "date")

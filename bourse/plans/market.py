@@ -103,6 +103,43 @@ def symbol_name(spark: SparkSession, root: str) -> DataFrame:
     return reports.symbol_names(bronze_bars(spark, root), read_landed(spark, root, "securities"))
 
 
+# The same reports in plain SQL over views of the landed tables, as an
+# independent statement of what they return.
+RECENT_DIVIDENDS_SQL = """
+SELECT symbol, CAST(position AS INTEGER) AS position, ex_date, amount FROM (
+  SELECT act_symbol AS symbol, ex_date, amount,
+         row_number() OVER (PARTITION BY act_symbol ORDER BY ex_date DESC) AS position
+  FROM dividends
+) WHERE position <= 6
+"""
+
+RECENT_EARNINGS_SQL = """
+SELECT symbol, CAST(position AS INTEGER) AS position, date, moment FROM (
+  SELECT act_symbol AS symbol, date, "when" AS moment,
+         row_number() OVER (PARTITION BY act_symbol ORDER BY date DESC) AS position
+  FROM earnings_calendar
+) WHERE position <= 8
+"""
+
+LATEST_CHAIN_COUNT_SQL = """
+WITH latest AS (
+  SELECT act_symbol, max(date) AS latest_date FROM option_chain GROUP BY act_symbol
+), counted AS (
+  SELECT l.act_symbol, l.latest_date, count(*) AS contracts
+  FROM latest l JOIN option_chain o ON o.act_symbol = l.act_symbol AND o.date = l.latest_date
+  GROUP BY l.act_symbol, l.latest_date
+)
+SELECT s.act_symbol AS symbol, c.latest_date, CAST(coalesce(c.contracts, 0) AS BIGINT) AS contracts
+FROM (SELECT DISTINCT act_symbol FROM securities) s LEFT JOIN counted c ON c.act_symbol = s.act_symbol
+"""
+
+SYMBOL_NAME_SQL = """
+SELECT b.symbol, coalesce(s.security_name, b.symbol) AS name
+FROM (SELECT DISTINCT upper(trim(ticker)) AS symbol FROM day_aggs WHERE window_start IS NOT NULL) b
+LEFT JOIN securities s ON s.act_symbol = b.symbol
+"""
+
+
 MISSING_DAYS_RANGE = (_dt.date(2023, 1, 2), _dt.date(2025, 12, 31))
 
 

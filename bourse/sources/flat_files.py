@@ -94,3 +94,31 @@ def bronze_bars_from_pages(bar_pages: DataFrame) -> DataFrame:
                           ["open", "high", "low", "close", "volume"])
     return (best.withColumn("adj_close", F.col("close"))
             .select(*schemas.BAR_COLUMNS).orderBy("symbol", "date"))
+
+
+# One bronze bar per (symbol, UTC day of window_start) from the flat-file
+# rows, latest landing winning, in plain SQL over a ``day_aggs`` view; used
+# as an independent statement of the rule above.
+BRONZE_BARS_SQL = """
+WITH rows AS (
+  SELECT upper(trim(ticker)) AS symbol,
+         DATE '1970-01-01' + CAST(floor(window_start / 86400000000000) AS INTEGER) AS date,
+         CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+         CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+         CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+         CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+         CASE WHEN isnan(volume) THEN NULL ELSE CAST(trunc(volume) AS BIGINT) END AS volume,
+         landed_at, source_file, ticker
+  FROM day_aggs
+  WHERE window_start IS NOT NULL
+), ranked AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY symbol, date
+           ORDER BY landed_at DESC NULLS LAST, source_file DESC NULLS LAST, ticker DESC NULLS LAST,
+                    open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST,
+                    close DESC NULLS LAST, volume DESC NULLS LAST) AS rn
+  FROM rows
+)
+SELECT symbol, date, open, high, low, close, volume, close AS adj_close
+FROM ranked WHERE rn = 1
+"""
