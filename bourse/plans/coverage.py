@@ -51,6 +51,35 @@ COUNTED_TABLES = {
     "securities": "act_symbol", "posts": None, "trade_messages": "subscription",
 }
 
+# The same counts in plain SQL over views of the landed tables.
+TABLE_COUNTS_SQL = """
+WITH per_symbol AS (
+  SELECT 'day_aggs' AS table_name, upper(ticker) AS symbol, count(*) AS row_count FROM day_aggs GROUP BY 2
+  UNION ALL SELECT 'splits', act_symbol, count(*) FROM splits GROUP BY 2
+  UNION ALL SELECT 'dividends', act_symbol, count(*) FROM dividends GROUP BY 2
+  UNION ALL SELECT 'earnings_calendar', act_symbol, count(*) FROM earnings_calendar GROUP BY 2
+  UNION ALL SELECT 'securities', act_symbol, count(*) FROM securities GROUP BY 2
+  UNION ALL SELECT 'trade_messages', subscription, count(*) FROM trade_messages GROUP BY 2
+  UNION ALL SELECT 'option_chain', o.act_symbol, count(*)
+    FROM option_chain o
+    JOIN (SELECT act_symbol, max(date) AS d FROM option_chain GROUP BY act_symbol) l
+      ON o.act_symbol = l.act_symbol AND o.date = l.d
+    GROUP BY 2
+), totals AS (
+  SELECT 'day_aggs' AS table_name, count(*) AS row_count FROM day_aggs
+  UNION ALL SELECT 'splits', count(*) FROM splits
+  UNION ALL SELECT 'dividends', count(*) FROM dividends
+  UNION ALL SELECT 'earnings_calendar', count(*) FROM earnings_calendar
+  UNION ALL SELECT 'option_chain', count(*) FROM option_chain
+  UNION ALL SELECT 'securities', count(*) FROM securities
+  UNION ALL SELECT 'posts', count(*) FROM posts
+  UNION ALL SELECT 'trade_messages', count(*) FROM trade_messages
+)
+SELECT table_name, symbol, CAST(row_count AS BIGINT) AS row_count FROM per_symbol
+UNION ALL SELECT table_name, CAST(NULL AS VARCHAR), CAST(row_count AS BIGINT) FROM totals
+UNION ALL SELECT CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), CAST(sum(row_count) AS BIGINT) FROM totals
+"""
+
 
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
     """Exact row counts per table and symbol, table totals (symbol null) and

@@ -139,6 +139,21 @@ FROM (SELECT DISTINCT upper(trim(ticker)) AS symbol FROM day_aggs WHERE window_s
 LEFT JOIN securities s ON s.act_symbol = b.symbol
 """
 
+# Weekdays of 2023-01-02 .. 2025-12-31 without a bar, per symbol with bars.
+MISSING_BAR_DAYS_SQL = """
+WITH bars AS (
+  SELECT DISTINCT upper(trim(ticker)) AS symbol,
+         DATE '1970-01-01' + CAST(floor(window_start / 86400000000000) AS INTEGER) AS date
+  FROM day_aggs WHERE window_start IS NOT NULL
+), grid AS (
+  SELECT symbol, CAST(unnest(generate_series(DATE '2023-01-02', DATE '2025-12-31', INTERVAL 1 DAY)) AS DATE) AS date
+  FROM (SELECT DISTINCT symbol FROM bars)
+)
+SELECT g.symbol, g.date FROM grid g
+WHERE isodow(g.date) <= 5
+  AND NOT EXISTS (SELECT 1 FROM bars b WHERE b.symbol = g.symbol AND b.date = g.date)
+"""
+
 
 MISSING_DAYS_RANGE = (_dt.date(2023, 1, 2), _dt.date(2025, 12, 31))
 

@@ -10,7 +10,7 @@ import pytest
 from conftest import duck_views
 from helpers import first_difference, same_rows
 
-from bourse.plans import layers, market
+from bourse.plans import coverage, layers, market
 from bourse.sources.flat_files import BRONZE_BARS_SQL
 
 CASES = {
@@ -19,6 +19,8 @@ CASES = {
     "recent_earnings": (market.recent_earnings, market.RECENT_EARNINGS_SQL),
     "latest_chain_count": (market.latest_chain_count, market.LATEST_CHAIN_COUNT_SQL),
     "symbol_name": (market.symbol_name, market.SYMBOL_NAME_SQL),
+    "missing_bar_days": (market.missing_bar_days, market.MISSING_BAR_DAYS_SQL),
+    "table_counts": (coverage.table_counts, coverage.TABLE_COUNTS_SQL),
 }
 
 
