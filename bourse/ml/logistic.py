@@ -38,6 +38,10 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, w: np.ndarray, c: float,
         s = xa @ b
         return float(np.sum(w * (np.logaddexp(0.0, s) - y * s)) + 0.5 * np.sum(reg * b * b))
 
+    # With fewer rows than features the Newton system is solved through an
+    # n x n system (Woodbury identity, intercept by block elimination); the
+    # row Gram matrix is formed once per fit.
+    gram = x @ x.T if n < d else None
     f = objective(beta)
     for _ in range(max_iter):
         s = xa @ beta
@@ -46,8 +50,10 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, w: np.ndarray, c: float,
         if np.max(np.abs(grad)) < tol * max(1.0, np.sum(w)):
             break
         h = w * p * (1.0 - p)
-        hess = (xa.T * h) @ xa + np.diag(reg)
-        step = np.linalg.solve(hess, grad)
+        step = _dual_step(x, gram, h, grad, c) if gram is not None else None
+        if step is None:
+            hess = (xa.T * h) @ xa + np.diag(reg)
+            step = np.linalg.solve(hess, grad)
         t, slope = 1.0, float(grad @ step)
         while True:
             cand = beta - t * step
@@ -59,6 +65,28 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, w: np.ndarray, c: float,
     return beta[:-1], float(beta[-1])
 
 
+def _dual_step(x: np.ndarray, gram: np.ndarray, h: np.ndarray, grad: np.ndarray,
+               c: float) -> np.ndarray | None:
+    """Newton step H^-1 grad for H = [[X'DX + I/c, X'h], [h'X, sum h]] using
+    only n x n solves: (X'DX + I/c)^-1 v = c v - c^2 X' D^1/2 S^-1 D^1/2 X v
+    with S = I + c D^1/2 X X' D^1/2, then the intercept by its Schur
+    complement.  None when that complement is not positive (fall back)."""
+    n, d = x.shape
+    sq = np.sqrt(h)
+    smat = np.eye(n) + c * (sq[:, None] * gram * sq[None, :])
+    g, g0 = grad[:d], grad[d]
+    b = x.T @ h
+    rhs = np.column_stack([g, b])
+    z = np.linalg.solve(smat, sq[:, None] * (x @ rhs))
+    m_inv = c * rhs - (c * c) * (x.T @ (sq[:, None] * z))
+    mg, mb = m_inv[:, 0], m_inv[:, 1]
+    schur = float(np.sum(h) - b @ mb)
+    if not np.isfinite(schur) or schur <= 1e-12 * max(1.0, float(np.sum(h))):
+        return None
+    s0 = (g0 - float(b @ mg)) / schur
+    return np.concatenate([mg - mb * s0, [s0]])
+
+
 def dense_features(z: np.ndarray, idx_lists, weight_lists, vocab_size: int) -> np.ndarray:
     """Rows of [4 scaled numerics | vocab_size TF-IDF weights]."""
     n = len(z)

@@ -83,3 +83,18 @@ def test_time_series_folds_expand_and_validate_on_the_next_block(spark):
         first = 23 - (5 - k) * t
         assert train == list(range(1, first + 1))
         assert valid == list(range(first + 1, first + t + 1))
+
+
+def test_logistic_fit_with_more_features_than_rows_is_the_optimum():
+    rng = np.random.default_rng(5)
+    n, d = 60, 150
+    x = np.zeros((n, d))
+    x[:, :4] = rng.normal(size=(n, 4))
+    x[:, 4:] = (rng.random((n, d - 4)) < 0.1) * rng.random((n, d - 4))
+    y = (x[:, 0] + rng.normal(scale=1.0, size=n) > 0).astype(float)
+    w = balanced_weights(y)
+    for c in (0.01, 0.5):
+        beta, b0 = fit_logistic(x, y, w, c)
+        p = 1.0 / (1.0 + np.exp(-(x @ beta + b0)))
+        assert np.max(np.abs(x.T @ (w * (p - y)) + beta / c)) < 1e-6
+        assert abs(float(np.sum(w * (p - y)))) < 1e-6
