@@ -111,6 +111,16 @@ def vocabulary(counts: DataFrame, keys: list[str], min_df: int = 3,
             .select(*vkeys, "term", "df", "idf", F.col("_rank").alias("term_index")))
 
 
+def tfidf_raw(counts: DataFrame, vocab: DataFrame, keys: list[str],
+              join_keys: list[str] | None = None) -> DataFrame:
+    """(keys, row_key, role, term, weight): sublinear tf times idf, before
+    the per-row length normalisation."""
+    join_keys = join_keys or keys
+    return (counts.join(vocab.select(*keys, "term", "idf"), [*join_keys, "term"], "inner")
+            .select(*keys, "row_key", "role", "term",
+                    ((1.0 + F.log(F.col("tf").cast("double"))) * F.col("idf")).alias("weight")))
+
+
 def tfidf_weights(counts: DataFrame, vocab: DataFrame, keys: list[str],
                   join_keys: list[str] | None = None) -> DataFrame:
     """(keys, row_key, role, term, weight): sublinear tf times idf, each row

@@ -58,7 +58,8 @@ class Prepared:
 
     def __init__(self, rows: DataFrame, keys: list[str], stop_words: list[str],
                  min_df: int = MIN_DF, max_features: int = MAX_FEATURES,
-                 count_keys: list[str] | None = None, settings: list[tuple[int, int]] | None = None):
+                 count_keys: list[str] | None = None, settings: list[tuple[int, int]] | None = None,
+                 normalise: bool = True):
         ensure_checkpoint_dir(rows.sparkSession)
         count_keys = count_keys or keys
         self.keys = keys
@@ -75,7 +76,8 @@ class Prepared:
                                           for mf, md in settings])).alias("_s")
             self.scaled = self.scaled.select("*", setting).select("*", "_s.*").drop("_s")
         self.vocab = fx.vocabulary(self.counts, count_keys, min_df, max_features, settings).checkpoint()
-        self.weights = fx.tfidf_weights(self.counts, self.vocab, keys, count_keys)
+        weigh = fx.tfidf_weights if normalise else fx.tfidf_raw
+        self.weights = weigh(self.counts, self.vocab, keys, count_keys)
         self.design = mdl.design_rows(self.scaled, self.weights, self.vocab, keys).checkpoint()
 
 
@@ -182,17 +184,21 @@ def grid_search_scores(spark: SparkSession, r: DataFrame, min_rows: int = TUNE_M
     train = r.where(F.col("role") == TRAIN).drop("role")
     n_train = train.groupBy("symbol").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows)
     folds = ds.time_series_folds(train.join(n_train.select("symbol"), "symbol", "left_semi"), N_SPLITS)
-    settings = [(mf, md) for mf in GRID_MAX_FEATURES for md in GRID_MIN_DF]
+    # Vocabularies of every size are the top of the largest one, so only the
+    # largest is built per minimum document frequency; the grouped fit cuts
+    # it down to each size (see nested_vocabulary_f1).
+    settings = [(max(GRID_MAX_FEATURES), md) for md in GRID_MIN_DF]
     keys = ["symbol", "fold", "max_features", "min_df"]
-    prep = Prepared(folds, keys, _stop_words(spark), count_keys=["symbol", "fold"], settings=settings)
-    coefs = mdl.fit_models(prep.design, keys, GRID_C, min_rows=1, require_vocab=True).checkpoint()
-    pred = mdl.score(prep.design, coefs, keys).where(F.col("role") == VALIDATE)
-    f1 = mdl.classification_metrics(pred, [*keys, "c"])
+    prep = Prepared(folds, keys, _stop_words(spark), count_keys=["symbol", "fold"], settings=settings,
+                    normalise=False)
+    group = ["symbol", "fold", "min_df"]
+    f1 = mdl.nested_vocabulary_f1(prep.design.drop("max_features"), group, GRID_MAX_FEATURES, GRID_C)
     grid = (n_train.select("symbol")
             .select("symbol", F.explode(F.array(*[F.struct(F.lit(mf).alias("max_features"),
                                                            F.lit(md).alias("min_df"),
                                                            F.lit(float(c)).alias("c"))
-                                                  for mf, md in settings for c in GRID_C])).alias("_g"))
+                                                  for mf in GRID_MAX_FEATURES for md in GRID_MIN_DF
+                                                  for c in GRID_C])).alias("_g"))
             .select("symbol", "_g.*")
             .select("*", F.explode(F.sequence(F.lit(0), F.lit(N_SPLITS - 1))).alias("fold")))
     scored = grid.join(f1.select(*keys, "c", "f1"), [*keys, "c"], "left")

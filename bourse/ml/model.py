@@ -133,3 +133,60 @@ def classification_metrics(pred: DataFrame, group: list[str]) -> DataFrame:
                       F.round(F.col("_ok") / F.col("rows"), 4).alias("accuracy"),
                       F.round("_p", 4).alias("precision"), F.round("_r", 4).alias("recall"),
                       F.round(f1, 4).alias("f1"))
+
+
+def nested_vocabulary_f1(design: DataFrame, keys: list[str], max_features: list[int],
+                         cs: list[float], threshold: float = THRESHOLD) -> DataFrame:
+    """Validation F1 of class 1 for every vocabulary size and C of each task.
+
+    ``design`` holds un-normalised TF-IDF weights over the largest vocabulary
+    of each task, indexed by term rank.  Because a smaller vocabulary is the
+    top of the larger one (same ranking), every size is fitted from the same
+    rows inside one group: keep ranks <= size, scale each row to unit length,
+    fit on train rows for every C (warm-started) and score validate rows.  A
+    task with one class or no vocabulary terms gets no row (scored 0 by the
+    caller).  F1 is rounded to 4 places as in the metrics table."""
+    key_fields = [f for f in design.schema.fields if f.name in keys]
+    out_schema = T.StructType(key_fields + [
+        T.StructField("max_features", T.IntegerType()), T.StructField("c", T.DoubleType()),
+        T.StructField("f1", T.DoubleType())])
+
+    def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("row_key")
+        train = (pdf["role"] == TRAIN).to_numpy()
+        valid = (pdf["role"] == "validate").to_numpy()
+        y = pdf["label"].to_numpy(dtype=float)
+        z = pdf[Z_COLUMNS].to_numpy(dtype=float)
+        full = int(pdf["vocab_size"].max()) if len(pdf) else 0
+        frames = []
+        if train.sum() == 0 or y[train].min() == y[train].max():
+            return pd.DataFrame({f.name: [] for f in out_schema.fields})
+        text = dense_features(np.zeros((len(pdf), 0)), pdf["idx"], pdf["wts"], full)
+        w = balanced_weights(y[train])
+        for size in sorted(max_features):
+            k = min(size, full)
+            if k == 0:
+                continue
+            part = text[:, :k]
+            norm = np.sqrt((part * part).sum(axis=1))
+            part = np.divide(part, norm[:, None], out=np.zeros_like(part), where=norm[:, None] > 0)
+            x = np.hstack([z, part])
+            start = None
+            for c in sorted(cs):
+                beta, b0 = fit_logistic(x[train], y[train], w, c, start=start)
+                start = np.concatenate([beta, [b0]])
+                prob = 1.0 / (1.0 + np.exp(-(x[valid] @ beta + b0)))
+                pred = (prob >= threshold).astype(int)
+                truth = y[valid].astype(int)
+                tp = int(((pred == 1) & (truth == 1)).sum())
+                pp, ap = int((pred == 1).sum()), int((truth == 1).sum())
+                prec = tp / pp if pp else 0.0
+                rec = tp / ap if ap else 0.0
+                f1 = 2 * prec * rec / (prec + rec) if prec + rec > 0 else 0.0
+                row = {k_: pdf[k_].iloc[0] for k_ in keys}
+                row.update({"max_features": int(size), "c": float(c), "f1": round(f1, 4)})
+                frames.append(row)
+        return pd.DataFrame(frames, columns=[f.name for f in out_schema.fields])
+
+    slots = int(design.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return design.repartition(slots, *keys).groupBy(*keys).applyInPandas(fit_group, out_schema)
