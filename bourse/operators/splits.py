@@ -69,7 +69,10 @@ def split_events(bars: DataFrame, splits: DataFrame, aliases=None) -> DataFrame:
     session is used instead."""
     events = symbol_splits(bars, splits, aliases)
     wc = Window.partitionBy("symbol").orderBy("date")
-    closes = (bars.where(F.col("date").isNotNull() & F.col("close").isNotNull())
+    # Only symbols with a split need their sessions scanned.
+    split_symbols = events.select("symbol").distinct()
+    closes = (bars.join(split_symbols, "symbol", "left_semi")
+              .where(F.col("date").isNotNull() & F.col("close").isNotNull())
               .select("symbol", "date", "close")
               .withColumn("next_date", F.lead("date").over(wc))
               .withColumn("next_close", F.lead("close").over(wc)))

@@ -29,7 +29,12 @@ def split_adjusted_bars(spark: SparkSession, root: str, aliases=None) -> DataFra
 def price_panel(spark: SparkSession, root: str, symbols: list[str] | None = None,
                 as_of: _dt.date = AS_OF, lookback_days: int = LOOKBACK_DAYS,
                 start: _dt.date | None = None, end: _dt.date | None = None) -> DataFrame:
-    return indicators.price_panel(split_adjusted_bars(spark, root), symbols, as_of,
+    bars = bronze_bars(spark, root)
+    events = splits.split_events(bars, read_landed(spark, root, "splits"))
+    # A bar's factor depends only on the splits after it, so the panel's
+    # symbol and date filters apply to the bars before the adjustment.
+    wanted = indicators.price_panel(bars, symbols, as_of, lookback_days, start, end)
+    return indicators.price_panel(splits.adjust_for_splits(wanted, events), symbols, as_of,
                                   lookback_days, start, end)
 
 
