@@ -105,7 +105,8 @@ def market_carpet(members: DataFrame, panel: DataFrame, measure: str = "performa
         measure = "performance"
     member_panel = panel.join(members.select("symbol"), "symbol", "left_semi")
     snap = symbol_snapshot(member_panel, measure, period)
-    panel_rows = member_panel.agg(F.count(F.lit(1))).scalar()
+    # One row is enough to know the panel is not empty (no full count).
+    empty = F.lit(member_panel.isEmpty())
     joined = members.join(snap, "symbol", "left")
     if size_mode == "price":
         size = F.greatest(F.coalesce(F.col("last_close"), F.lit(1.0)), F.lit(1.0))
@@ -120,7 +121,6 @@ def market_carpet(members: DataFrame, panel: DataFrame, measure: str = "performa
     else:
         band = (F.when(F.col("metric") > 0, "up").when(F.col("metric") < 0, "down")
                 .otherwise("flat"))
-    empty = panel_rows == 0
     out = (joined
            .where(empty | F.col("metric").isNotNull())
            .withColumn("size", F.when(empty, F.col("market_cap_b")).otherwise(size))
