@@ -98,3 +98,21 @@ def test_logistic_fit_with_more_features_than_rows_is_the_optimum():
         p = 1.0 / (1.0 + np.exp(-(x @ beta + b0)))
         assert np.max(np.abs(x.T @ (w * (p - y)) + beta / c)) < 1e-6
         assert abs(float(np.sum(w * (p - y)))) < 1e-6
+
+
+def test_walk_forward_scores_each_qualifying_year_once(spark, small):
+    from collections import Counter as _Counter
+
+    from bourse.ml import jobs
+    rows = jobs.ds.training_set_symbol(spark, small).select("symbol", "date").collect()
+    per_year = _Counter((r["symbol"], r["date"].year) for r in rows)
+    pred = jobs.walk_forward(spark, small).collect()
+    keys = [(r["symbol"], r["date"]) for r in pred]
+    assert len(keys) == len(set(keys))
+    for r in pred:
+        assert r["holdout_year"] == r["date"].year
+        earlier = sum(n for (s, y), n in per_year.items() if s == r["symbol"] and y < r["holdout_year"])
+        assert earlier >= jobs.WALK_FORWARD_MIN_ROWS
+        assert 0.0 <= r["probability_up"] <= 1.0
+        assert r["predicted_label"] == int(r["probability_up"] >= 0.5)
+        assert r["correct"] == (r["predicted_label"] == r["label"])
