@@ -116,3 +116,23 @@ def test_walk_forward_scores_each_qualifying_year_once(spark, small):
         assert 0.0 <= r["probability_up"] <= 1.0
         assert r["predicted_label"] == int(r["probability_up"] >= 0.5)
         assert r["correct"] == (r["predicted_label"] == r["label"])
+
+
+def test_holdout_scores_equal_the_fitted_model_applied_by_hand(spark, small):
+    from bourse.ml import jobs
+    coefs = {}
+    for r in jobs.direction_fit(spark, small).collect():
+        coefs.setdefault(r["symbol"], {})[r["feature"]] = r["coefficient"]
+    z = {(r["symbol"], r["date"]): r for r in jobs.scale_features(spark, small).collect()}
+    text = {}
+    for r in jobs.tfidf_features(spark, small).collect():
+        text.setdefault((r["symbol"], r["date"]), {})[r["term"]] = r["weight"]
+    scored = jobs.direction_score(spark, small).collect()
+    assert scored
+    for r in scored:
+        beta = coefs[r["symbol"]]
+        row = z[(r["symbol"], r["date"])]
+        s = beta["intercept"] + sum(beta[c] * row[c] for c in
+                                    ("z_return", "z_volatility", "z_news_count", "z_finance_ratio"))
+        s += sum(beta.get(t, 0.0) * w for t, w in text.get((r["symbol"], r["date"]), {}).items())
+        assert math.isclose(r["probability_up"], 1.0 / (1.0 + math.exp(-s)), rel_tol=1e-9, abs_tol=1e-12)
