@@ -246,7 +246,8 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
 
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
     placed = manifest.withColumn("before", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)))
-    return placed.repartition("file").mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
+    # The manifest is small, what its rows stand for is not: a task for each file or so.
+    return placed.repartition(max(1, manifest.count()), "file").mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def token_digests(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
