@@ -180,7 +180,9 @@ def read_archive(index: DataFrame) -> DataFrame:
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found), kinds)], names)
 
-    by_frame = index.repartition("bundle", "frame").sortWithinPartitions("bundle", "frame", "offset")
+    # The index is small, what its rows stand for is not: spread them over all tasks.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_frame = index.repartition(tasks, "bundle", "frame").sortWithinPartitions("bundle", "frame", "offset")
     return by_frame.mapInArrow(read, RECORD)
 
 
