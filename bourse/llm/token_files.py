@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -85,7 +86,7 @@ class Encoder:
         splits = (parts["pre_tokenizer"] or {}).get("pretokenizers") or [{}]
         self.in_pieces = ((parts["normalizer"] or {}).get("normalizers") == self.NORMALIZERS
                           and splits[0].get("pattern") == {"Regex": self.PATTERN})
-        self.special = [token["content"].encode() for token in parts["added_tokens"]]
+        self.special = [token["content"] for token in parts["added_tokens"]]
         self.keys = np.zeros(self.SLOTS, dtype=np.uint64)
         self.starts = np.zeros(self.SLOTS, dtype=np.int64)
         self.lengths = np.zeros(self.SLOTS, dtype=np.int32)
@@ -111,6 +112,18 @@ class Encoder:
         if not self.in_pieces:
             found = self.whole(column.fill_null("").to_pylist())
             return np.array([i for ids in found for i in ids], dtype=np.uint32), np.array([*map(len, found)], dtype=np.int64)
+        special = np.zeros(len(column), dtype=bool)
+        for token in self.special:
+            special |= pc.match_substring(column, token).fill_null(False).to_numpy(zero_copy_only=False)
+        if not special.any():
+            return self._in_pieces(column)
+        ids, counts = self._in_pieces(pc.if_else(pa.array(special), "", column))
+        parts = np.split(ids, np.cumsum(counts)[:-1])
+        for row, found in zip(np.flatnonzero(special), self.whole(column.filter(pa.array(special)).to_pylist())):
+            parts[row], counts[row] = np.array(found, dtype=np.uint32), len(found)
+        return np.concatenate(parts), counts
+
+    def _in_pieces(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words(column, self.CLASSES, self.CUTS)
         slots = (words.hashes % np.uint64(self.SLOTS)).astype(np.int64)
         new = np.flatnonzero(self.keys[slots] != words.hashes)
@@ -122,7 +135,7 @@ class Encoder:
         if self.used + len(flat) > len(self.pool):
             self.keys[:], self.used = 0, 0
             self.pool = np.zeros(max(self.POOL, 4 * len(data)), dtype=np.uint32)
-            return self.encode(column)
+            return self._in_pieces(column)
         starts = self.used + np.cumsum(lengths) - lengths
         self.pool[self.used:self.used + len(flat)] = flat
         self.used += len(flat)
