@@ -81,10 +81,11 @@ def term_counts(rows: DataFrame, keys: list[str], stop_words: list[str]) -> Data
             .join(tt, "text_key", "inner").drop("text_key"))
 
 
-def vocabulary(counts: DataFrame, keys: list[str], min_df: int = 3,
+def vocabulary(counts: DataFrame, rows: DataFrame, keys: list[str], min_df: int = 3,
                max_features: int = 300, settings: list[tuple[int, int]] | None = None) -> DataFrame:
     """Per task: terms in at least ``min_df`` train rows, the ``max_features``
-    most frequent (ties by term), with idf = ln((1 + n) / (1 + df)) + 1.
+    most frequent (ties by term), with idf = ln((1 + n) / (1 + df)) + 1,
+    where n counts the task's train rows in ``rows``, those without any term too.
 
     When ``min_df`` / ``max_features`` are task key columns their per-task
     values are used instead of the arguments.  ``settings`` lists
@@ -92,7 +93,7 @@ def vocabulary(counts: DataFrame, keys: list[str], min_df: int = 3,
     and each setting selects its own vocabulary from them; the result then
     carries ``max_features`` and ``min_df`` columns."""
     train = counts.where(F.col("role") == TRAIN)
-    n_rows = train.select(*keys, "row_key").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    n_rows = rows.where(F.col("role") == TRAIN).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     stats = (train.groupBy(*keys, "term")
              .agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("_total"))
              .join(n_rows, keys, "inner"))

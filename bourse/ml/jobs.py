@@ -75,7 +75,7 @@ class Prepared:
             setting = F.explode(F.array(*[F.struct(F.lit(mf).alias("max_features"), F.lit(md).alias("min_df"))
                                           for mf, md in settings])).alias("_s")
             self.scaled = self.scaled.select("*", setting).select("*", "_s.*").drop("_s")
-        self.vocab = fx.vocabulary(self.counts, count_keys, min_df, max_features, settings).checkpoint()
+        self.vocab = fx.vocabulary(self.counts, rows, count_keys, min_df, max_features, settings).checkpoint()
         weigh = fx.tfidf_weights if normalise else fx.tfidf_raw
         self.weights = weigh(self.counts, self.vocab, keys, count_keys)
         self.design = mdl.design_rows(self.scaled, self.weights, self.vocab, keys).checkpoint()
@@ -108,7 +108,7 @@ def tfidf_features(spark: SparkSession, root: str, min_df: int = MIN_DF,
                    max_features: int = MAX_FEATURES) -> DataFrame:
     r = roles(spark, root)
     counts = fx.term_counts(r, KEYS, _stop_words(spark)).checkpoint()
-    vocab = fx.vocabulary(counts, KEYS, min_df, max_features)
+    vocab = fx.vocabulary(counts, r, KEYS, min_df, max_features)
     w = fx.tfidf_weights(counts, vocab, KEYS)
     dates = r.select("symbol", "row_key", "date")
     return w.join(dates, ["symbol", "row_key"]).select("symbol", "date", "term", "weight")

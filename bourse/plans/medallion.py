@@ -98,7 +98,7 @@ class MedallionRun:
     def report(self, history_path: str | None = None) -> DataFrame:
         """Write the JSON report and append the history; returns the metrics."""
         metrics = self.metrics_frame()
-        mon.write_report(self.spark, metrics, os.path.join(self.out_dir, "reports", self.batch_id),
+        mon.write_report(self.spark, metrics, mon.report_path(self.out_dir, self.batch_id),
                          self.batch_id)
         mon.append_history(self.spark, metrics, history_path or os.path.join(self.out_dir, "history"),
                            self.batch_id)

@@ -127,6 +127,16 @@ def layer_gate(metrics: DataFrame, gold_exists: bool) -> DataFrame:
     return layers.join(per, "layer", "left").select("layer", passed.alias("passed"))
 
 
+def report_path(out_dir: str, batch_id: str) -> str:
+    """Folder of one batch's report; runs without a batch id share one of their own."""
+    return os.path.join(out_dir, "reports", f"batch_id={batch_id}")
+
+
+def read_reports(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All stored reports of an output folder, one row per table and batch."""
+    return spark.read.option("recursiveFileLookup", "true").json(os.path.join(out_dir, "reports"))
+
+
 def write_report(spark: SparkSession, metrics: DataFrame, path: str, batch_id: str) -> None:
     """Write the run's report as JSON: one record per table plus the batch id."""
     (metrics.withColumn("batch_id", F.lit(batch_id))
@@ -141,7 +151,7 @@ def append_history(spark: SparkSession, metrics: DataFrame, history_path: str,
     Only the partition of ``batch_id`` is written (dynamic partition
     overwrite): earlier batches are never rewritten, and rerunning a batch id
     replaces that batch's rows only."""
-    stamp = recorded_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    stamp = recorded_at or _dt.datetime.now(_dt.timezone.utc)
     rows = (metrics.withColumn("recorded_at", F.lit(stamp).cast("timestamp"))
             .withColumn("batch_id", F.lit(batch_id)))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

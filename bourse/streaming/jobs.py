@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bourse import schemas
 from bourse.session import scratch_path
+from bourse.sources.tables import read_landed, table_path
 from bourse.streaming.candles import daily_candles, minute_candles
 from bourse.streaming.sinks import VersionedTableSink, read_latest
 from bourse.streaming.trades import flatten_trades
@@ -52,8 +53,10 @@ def _stream_to_table(spark: SparkSession, root: str, mode: str, keys: list[str],
                      bucket_sec: int = 60) -> DataFrame:
     run_dir = scratch_path(spark, f"candles-{mode}-{uuid.uuid4().hex}")
     table = os.path.join(run_dir, "table")
-    run_candle_stream(spark, root, table, os.path.join(run_dir, "checkpoint"), mode,
-                      bucket_sec, file_glob="trade_messages.parquet")
+    source, name = table_path(root, "trade_messages"), None
+    if [os.path.basename(f) for f in read_landed(spark, root, "trade_messages").inputFiles()] == [os.path.basename(source)]:
+        source, name = root, os.path.basename(source)  # a stream reads folders: take the one file in this one
+    run_candle_stream(spark, source, table, os.path.join(run_dir, "checkpoint"), mode, bucket_sec, file_glob=name)
     return read_latest(spark, table, keys)
 
 
@@ -73,5 +76,4 @@ def stream_daily_candles(spark: SparkSession, root: str) -> DataFrame:
 
 def trades_flatten(spark: SparkSession, root: str) -> DataFrame:
     """Batch read of the landed messages, flattened to trades."""
-    from bourse.sources.tables import read_landed
     return flatten_trades(read_landed(spark, root, "trade_messages"))

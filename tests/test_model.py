@@ -47,7 +47,7 @@ def test_tfidf_weights_match_direct_computation(spark):
         "symbol string, row_key int, role string, text string")
     stops = ["on", "for"]
     counts = fx.term_counts(rows, ["symbol"], stops)
-    vocab = fx.vocabulary(counts, ["symbol"], min_df=2, max_features=3)
+    vocab = fx.vocabulary(counts, rows, ["symbol"], min_df=2, max_features=3)
     got = {(r["row_key"], r["term"]): r["weight"]
            for r in fx.tfidf_weights(counts, vocab, ["symbol"]).collect()}
     # Direct: vocabulary from train rows (df >= 2, top 3 by total count, ties by term).
@@ -136,3 +136,10 @@ def test_holdout_scores_equal_the_fitted_model_applied_by_hand(spark, small):
                                     ("z_return", "z_volatility", "z_news_count", "z_finance_ratio"))
         s += sum(beta.get(t, 0.0) * w for t, w in text.get((r["symbol"], r["date"]), {}).items())
         assert math.isclose(r["probability_up"], 1.0 / (1.0 + math.exp(-s)), rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_idf_counts_train_rows_without_terms(spark):
+    rows = spark.createDataFrame([("A", 1, "train", "rally"), ("A", 2, "train", "rally"), ("A", 3, "train", "rally"),
+                                  ("A", 4, "train", "the on")], "symbol string, row_key int, role string, text string")
+    counts = fx.term_counts(rows, ["symbol"], ["the", "on"])
+    assert math.isclose(fx.vocabulary(counts, rows, ["symbol"]).first()["idf"], math.log(5 / 4) + 1)

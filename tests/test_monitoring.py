@@ -45,3 +45,10 @@ def test_history_appends_batches_and_replaces_only_a_rerun_batch(spark):
     latest = [(r["batch_id"], r["silver_bar_rows"], r["position"])
               for r in mon.latest_reports(mon.read_history(spark, path)).orderBy("position").collect()]
     assert latest == [("run-1", 30, 1), ("run-2", 20, 2)]
+
+
+def test_a_report_without_a_batch_id_leaves_the_others(spark, tmp_path):
+    metrics = spark.createDataFrame([("silver", "stock_prices", 3)], "layer string, table_name string, row_count long")
+    for batch_id in ("run-1", "", "run-2"):
+        mon.write_report(spark, metrics, mon.report_path(str(tmp_path), batch_id), batch_id)
+    assert {r.batch_id for r in mon.read_reports(spark, str(tmp_path)).collect()} == {"run-1", "", "run-2"}

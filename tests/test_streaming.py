@@ -62,3 +62,12 @@ def test_streaming_candles_equal_batch_candles(spark, small):
     b_rows = [tuple(r) for r in batch.select(*cols).collect()]
     assert len(s_rows) > 0
     assert same_rows(s_rows, b_rows)
+
+
+def test_stream_reads_every_file_of_a_table_folder(spark, small, tmp_path):
+    landed = spark.read.parquet(f"{small}/trade_messages.parquet")
+    landed.repartition(5).write.parquet(str(tmp_path / "trade_messages.parquet"))
+    columns = ["symbol", "bucket_start", "open", "high", "low", "close", "volume", "trades"]
+    streamed = jobs.stream_minute_candles(spark, str(tmp_path)).select(columns)
+    single = jobs.stream_minute_candles(spark, small).select(columns)
+    assert streamed.count() > 0 and same_rows(streamed.collect(), single.collect())
