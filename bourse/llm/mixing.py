@@ -22,6 +22,8 @@ from bourse.sources.tables import read_landed
 BUCKETS = 4096
 #: Documents looked at to fill what the last whole document leaves of a target.
 FILLERS = 64
+#: Columns that `mixed` adds.
+ADDED = ("_size", "_source_size", "_target", "_moments")
 
 
 def word_count(text: Column) -> Column:
@@ -61,7 +63,8 @@ def mixed(docs: DataFrame, weights: Sequence[float] = (5, 2, 1),
           most_repeats: int = 3) -> DataFrame:
     """`docs` (doc_id, source, text and any others) with _size, _source_size,
     _target and _moments, the times between 0 and 1 at which the document is due:
-    none if the mix leaves it out, several if it is repeated.
+    none if the mix leaves it out, several if it is repeated.  They replace columns
+    of the same names.
 
     A ramp holds a source's relative weight when training opens and closes.
     Whole documents are taken.  A null source is a source of its own.  A document
@@ -84,7 +87,7 @@ def mixed(docs: DataFrame, weights: Sequence[float] = (5, 2, 1),
                            ).join(targets, "_source")
 
     within = Window.partitionBy("_source", "_bucket").orderBy("_place", "doc_id", "_size")
-    counted = lambda rows: rows.withColumn(
+    counted = lambda rows, starts: rows.withColumn(
         "_start", F.sum("_size").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_size")
     ).join(starts, ["_source", "_bucket"]).withColumns({
         "_start": F.col("_before") + F.col("_start"),
@@ -94,7 +97,7 @@ def mixed(docs: DataFrame, weights: Sequence[float] = (5, 2, 1),
     # The first document that doesn't fit into the rest, and those after it, may leave
     # room for smaller ones: of the next few, each is taken that still fits.
     fits = F.col("_start") + F.col("_size") <= F.col("_rest")
-    narrow = counted(sized.select("_source", "_bucket", "_place", "doc_id", "_size"))
+    narrow = counted(sized.select("_source", "_bucket", "_place", "doc_id", "_size"), starts)
     after = narrow.filter(~fits & (F.col("_size") > 0)).withColumn(
         "_next", F.row_number().over(Window.partitionBy("_source").orderBy("_start"))).filter(F.col("_next") <= FILLERS)
     fillers = after.groupBy("_source").agg(
@@ -119,9 +122,11 @@ def mixed(docs: DataFrame, weights: Sequence[float] = (5, 2, 1),
     moment = lambda turn: both * share(turn) / (opening + F.sqrt(
         opening * opening + (F.col("closing") - opening) * both * share(turn)))
     turns = F.when(times > 0, F.sequence(F.lit(0), times - 1)).otherwise(F.array().cast("array<int>"))
-    return counted(sized).join(fillers, "_source", "left").select(
-        *(F.col(column).alias(name) for column, name in zip(columns, names)), "_size", F.col("source_size").alias("_source_size"), F.col("target").alias("_target"),
-        F.transform(turns, moment).alias("_moments"))
+    # The fillers come with the buckets' starts, so that no text moves by its source.
+    found = counted(sized, starts.join(fillers, "_source", "left")).select(
+        *columns, "_size", "source_size", "target", F.transform(turns, moment))
+    found = found.toDF(*columns, *ADDED)
+    return found.select(*(F.col(column).alias(name) for column, name in zip(columns, names) if name not in ADDED), *ADDED)
 
 
 def training_order(docs: DataFrame, **mix) -> DataFrame:
