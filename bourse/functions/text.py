@@ -88,9 +88,3 @@ def unwrap_headline(col: Column) -> Column:
         .otherwise(t)
     )
     return collapse_ws(unwrapped)
-
-
-def is_usable_headline(col: Column) -> Column:
-    """Non-empty after trimming and not the literal text ``nan`` (any case)."""
-    t = F.trim(col)
-    return t.isNotNull() & (F.length(t) > 0) & (F.lower(t) != "nan")

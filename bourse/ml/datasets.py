@@ -41,8 +41,14 @@ def daily_text(spark: SparkSession, root: str, n: int = 25) -> DataFrame:
 
 def training_set_symbol(spark: SparkSession, root: str, symbols: list[str] | None = None,
                         exclude: tuple[str, ...] = (INDEX_SYMBOL,)) -> DataFrame:
+    """Per symbol and day with headlines: the features of ``symbol_features``."""
+    return symbol_features(spark, root, symbols, exclude).where(F.col("text").isNotNull())
+
+
+def symbol_features(spark: SparkSession, root: str, symbols: list[str] | None = None,
+                    exclude: tuple[str, ...] = (INDEX_SYMBOL,)) -> DataFrame:
     """Per symbol and day: next-open label, return, 5-row volatility of
-    returns, the day's headline text (all headlines) and news features."""
+    returns, the day's headline text (null without headlines) and news features."""
     bars = market.split_adjusted_bars(spark, root).where(F.col("date").isNotNull())
     if symbols is not None:
         bars = bars.where(F.col("symbol").isin([s.strip().upper() for s in symbols]))
@@ -55,7 +61,7 @@ def training_set_symbol(spark: SparkSession, root: str, symbols: list[str] | Non
             .withColumn("daily_return_pct", F.when(prev != 0, (F.col("close") - prev) / prev * 100.0))
             .withColumn("volatility_5d", F.stddev_samp("daily_return_pct").over(w.rowsBetween(-4, 0))))
     kpis = layers.daily_news_kpis(spark, root).select("date", "news_count", "finance_news_ratio")
-    return (rows.join(daily_text(spark, root), "date", "inner")
+    return (rows.join(daily_text(spark, root), "date", "left")
             .join(kpis, "date", "left")
             .select("symbol", "date", "label", "text", "daily_return_pct", "volatility_5d",
                     F.coalesce("news_count", F.lit(0)).cast("bigint").alias("news_count"),

@@ -7,6 +7,7 @@ and ``all_training_rows`` (the index through its digest) for the full run.
 from __future__ import annotations
 
 import datetime as _dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,9 @@ from bourse.ml import features as fx
 from bourse.ml import model as mdl
 from bourse.ml.datasets import TEST, TRAIN, VALIDATE
 from bourse.ml.logistic import MIN_TRAIN_ROWS
-from bourse.session import ensure_checkpoint_dir
+from bourse.operators import returns
+from bourse.plans import market
+from bourse.session import ensure_checkpoint_dir, fresh_scratch
 
 MAX_FEATURES = 300
 MIN_DF = 3
@@ -178,6 +181,58 @@ def walk_forward(spark: SparkSession, root: str, include_index: bool = False) ->
     return pred.join(dates, ["symbol", "holdout_year", "row_key"]).select(*PREDICTION_COLUMNS)
 
 
+def walk_forward_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """How well the walk-forward predictions of each scored year did."""
+    scores = mdl.classification_metrics(walk_forward(spark, root), ["symbol", "holdout_year"])
+    return scores.select("symbol", "holdout_year", "rows", "accuracy", "f1")
+
+
+def signal_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """What following the walk-forward predictions would have returned."""
+    return returns.signal_backtest(walk_forward(spark, root), market.split_adjusted_bars(spark, root))
+
+
+def forecast_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Each symbol's latest bar as the row to forecast, with all earlier training
+    rows; symbols with too few of these, or with one class in them, are left out."""
+    ensure_checkpoint_dir(spark)
+    by_symbol = Window.partitionBy("symbol")
+    latest = F.col("date") == F.max("date").over(by_symbol)
+    rows = (ds.symbol_features(spark, root).withColumn("role", F.when(latest, TEST).otherwise(TRAIN))
+            .where((F.col("role") == TEST) | F.col("text").isNotNull()).na.fill("", ["text"]))
+    past = F.when(F.col("role") == TRAIN, F.col("label"))
+    fit = (rows.withColumn("train_rows", F.count(past).over(by_symbol)).withColumn("_ups", F.sum(past).over(by_symbol))
+           .where((F.col("train_rows") >= MIN_TRAIN_ROWS) & (F.col("_ups") > 0) & (F.col("_ups") < F.col("train_rows"))))
+    return ds.with_row_key(fit.drop("_ups")).checkpoint()
+
+
+def save_models(prep: Prepared, coefs: DataFrame, model_dir: str) -> None:
+    """Store what a forecast needs: coefficients, vocabulary and scaling."""
+    for name, table in (("coefficients", coefs), ("vocabulary", prep.vocab),
+                        ("scaling", fx.scaling_stats(prep.rows, prep.keys))):
+        table.write.mode("overwrite").parquet(os.path.join(model_dir, name))
+
+
+def score_with_saved(spark: SparkSession, model_dir: str, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Score rows with the stored models of their tasks."""
+    coefs, vocab, scaling = [spark.read.parquet(os.path.join(model_dir, name))
+                             for name in ("coefficients", "vocabulary", "scaling")]
+    weights = fx.tfidf_weights(fx.term_counts(rows, keys, _stop_words(spark)), vocab, keys)
+    return mdl.score(mdl.design_rows(fx.scale(rows, keys, scaling), weights, vocab, keys), coefs, keys)
+
+
+def direction_forecast(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    """Refit every symbol on all its history, save the models and forecast with
+    them whether the session after the latest bar opens higher."""
+    model_dir = model_dir or fresh_scratch(spark, "models")
+    rows = forecast_rows(spark, root)
+    save_models(*_fit(spark, rows), model_dir)
+    latest = rows.where(F.col("role") == TEST)
+    return (score_with_saved(spark, model_dir, latest, KEYS)
+            .join(latest.select("symbol", "date", "train_rows"), "symbol")
+            .select("symbol", "date", "train_rows", "probability_up", "predicted_label"))
+
+
 def grid_search_scores(spark: SparkSession, r: DataFrame, min_rows: int = TUNE_MIN_ROWS) -> DataFrame:
     """Mean validation F1 of every grid setting per symbol with enough train
     rows; a fold without a fit (one class, empty vocabulary) scores 0."""
@@ -323,13 +378,9 @@ class TrainingRun:
     def save(self, out_dir: str, batch_id: str) -> dict[str, str]:
         """Write model coefficients, vocabulary, scaling statistics, metrics
         and predictions (walk-forward where available, else holdout)."""
-        import os
-        paths = {}
-        stats = fx.scaling_stats(self.prep.rows, self.keys)
+        paths = {name: os.path.join(out_dir, name) for name in ("coefficients", "vocabulary", "scaling")}
+        save_models(self.prep, self.coefficients(), out_dir)
         tables = {
-            "coefficients": self.coefficients(),
-            "vocabulary": self.prep.vocab,
-            "scaling": stats,
             "params": self.params,
             "metrics": self.summary().withColumn("_batch_id", F.lit(batch_id)),
         }

@@ -114,18 +114,17 @@ def merge_forum_tables(tables: list[DataFrame], ranking: list[str] | None = None
     return best.select("date", "headline", "subreddit").orderBy("date", "headline")
 
 
-def incremental_load(existing: DataFrame, incoming: DataFrame, start: _dt.date,
-                     end: _dt.date) -> DataFrame:
+def incremental_load(existing: DataFrame, incoming: DataFrame, start: _dt.date | None = None,
+                     end: _dt.date | None = None) -> DataFrame:
     """Rows to append: incoming rows dated after the existing table's latest
-    day and inside [start, end].  Earlier gaps are not refilled.
+    day and inside [start, end], where given.  Earlier gaps are not refilled.
 
     The latest day is a scalar subquery: Spark evaluates it once and inlines
     it, so nothing is joined or pulled to the driver."""
     latest = existing.agg(F.max("date")).scalar()
-    return incoming.where(F.col("date").between(F.lit(start), F.lit(end))
-                          & (latest.isNull() | (F.col("date") > latest)))
-
-
-def append_rows(existing: DataFrame, increment: DataFrame) -> DataFrame:
-    """The table after an incremental load: existing rows plus the increment."""
-    return existing.unionByName(increment.select(*existing.columns))
+    new = incoming.where(latest.isNull() | (F.col("date") > latest))
+    if start is not None:
+        new = new.where(F.col("date") >= F.lit(start))
+    if end is not None:
+        new = new.where(F.col("date") <= F.lit(end))
+    return new

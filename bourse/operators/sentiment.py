@@ -20,6 +20,13 @@ def headline_sentiment(silver: DataFrame) -> DataFrame:
             .withColumn("sentiment_rank", sentiment_rank(F.col("sentiment"))))
 
 
+def daily_sentiment_counts(classified: DataFrame) -> DataFrame:
+    """Headlines of each class per day that has any."""
+    classes = ("positive", "neutral", "negative")
+    return (classified.groupBy("date")
+            .agg(*[F.count_if(F.col("sentiment") == name).alias(name) for name in classes]))
+
+
 def symbol_lengths(symbols: DataFrame) -> list[int]:
     """Distinct code lengths of the symbols: a handful of small integers, bounded
     by the longest code, never by the number of symbols or headlines."""

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse import schemas
 from bourse.operators import bars as bar_ops
 from bourse.operators import kpis, news
 from bourse.sources import flat_files, posts
@@ -27,6 +26,11 @@ def bronze_bars_rest(spark: SparkSession, root: str) -> DataFrame:
     return flat_files.bronze_bars_from_pages(read_landed(spark, root, "bar_pages"))
 
 
+def rejected_bar_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Pages that landed no bars, with the days to be fetched again."""
+    return flat_files.rejected_pages(read_landed(spark, root, "bar_pages"))
+
+
 def bronze_news_full(spark: SparkSession, root: str) -> DataFrame:
     """Bronze headlines with the fetch position of their first occurrence."""
     return posts.bronze_news(read_landed(spark, root, "posts"))
@@ -89,7 +93,3 @@ def digest_from(bars: DataFrame, headlines: DataFrame, symbol: str = DEFAULT_SYM
     if check_empty and out.isEmpty():
         raise ValueError(f"digest for {symbol} is empty: no day has both a bar and a headline")
     return out.select("date", "label", *[f"top{i + 1}" for i in range(n)])
-
-
-def bars_columns(df: DataFrame) -> DataFrame:
-    return df.select(*schemas.BAR_COLUMNS)

@@ -6,7 +6,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bourse.operators import carpet, indicators, reports, splits
+from bourse.operators import carpet, indicators, reports, returns, splits
 from bourse.plans.layers import bronze_bars
 from bourse.sources.tables import read_landed
 
@@ -26,6 +26,16 @@ def split_adjusted_bars(spark: SparkSession, root: str, aliases=None) -> DataFra
     return splits.adjust_for_splits(bars, events)
 
 
+def total_return_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Daily closes adjusted for splits and dividends."""
+    return returns.total_return_bars(split_adjusted_bars(spark, root), read_landed(spark, root, "dividends"))
+
+
+def earnings_reaction(spark: SparkSession, root: str) -> DataFrame:
+    """How far each earnings report moved the price."""
+    return returns.earnings_reaction(split_adjusted_bars(spark, root), read_landed(spark, root, "earnings_calendar"))
+
+
 def price_panel(spark: SparkSession, root: str, symbols: list[str] | None = None,
                 as_of: _dt.date = AS_OF, lookback_days: int = LOOKBACK_DAYS,
                 start: _dt.date | None = None, end: _dt.date | None = None) -> DataFrame:

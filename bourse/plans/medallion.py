@@ -24,6 +24,8 @@ from bourse.plans import layers
 from bourse.plans import monitoring as mon
 from bourse.plans.warehouse import publish_tables
 from bourse.session import fresh_scratch
+from bourse.sources.lake import export_csv, layer_path, path_exists, read_layer
+from bourse.sources.tables import read_landed
 
 # Written table name per stage; bronze and silver share the names.
 BARS, HEADLINES, DIGEST, GOLD = "stock_prices", "news_reddit", "news_combined", "daily_market_kpis"
@@ -41,39 +43,37 @@ class MedallionRun:
         self.metrics: list[dict] = []
 
     def path(self, layer: str, table_name: str) -> str:
-        return mon.table_path(self.out_dir, layer, table_name)
+        return layer_path(self.out_dir, layer, table_name)
 
     def stored(self, layer: str, table_name: str) -> DataFrame:
-        """A written table without its batch stamp."""
-        return self.spark.read.parquet(self.path(layer, table_name)).drop(mon.BATCH_COLUMN)
+        """A written table without its lineage stamps."""
+        return read_layer(self.spark, self.out_dir, layer, table_name)
 
-    def _write(self, layer: str, table_name: str, df: DataFrame) -> None:
-        self.metrics.append(mon.write_and_measure(self.spark, df, self.path(layer, table_name),
-                                                  layer, table_name, self.batch_id))
+    def _write(self, layer: str, table_name: str, df: DataFrame, source: str | None = None) -> None:
+        self.metrics.append(mon.write_and_measure(self.spark, df, self.out_dir, layer, table_name,
+                                                  self.batch_id, source))
 
     def bronze(self, refresh: bool = False) -> None:
         """Land bronze bars, headlines (with their fetch position, which
         silver uses to pick the surviving forum) and the index digest.
         Without ``refresh`` existing bronze tables are reused as they are."""
-        have = all(mon.path_exists(self.spark, self.path("bronze", t)) for t in (BARS, HEADLINES, DIGEST))
+        have = all(path_exists(self.spark, self.path("bronze", t)) for t in (BARS, HEADLINES, DIGEST))
         if have and not refresh:
             for t in (BARS, HEADLINES, DIGEST):
                 self.metrics.append(mon.measure_stored(self.spark, self.path("bronze", t), "bronze", t))
             return
-        self._write("bronze", BARS, layers.bronze_bars(self.spark, self.root))
-        self._write("bronze", HEADLINES, layers.bronze_news_full(self.spark, self.root))
+        self._write("bronze", BARS, layers.bronze_bars(self.spark, self.root), "flat_files")
+        self._write("bronze", HEADLINES, layers.bronze_news_full(self.spark, self.root), "forum_posts")
+        export_csv(self.stored("bronze", HEADLINES).select(*layers.NEWS_COLUMNS),
+                   os.path.join(self.out_dir, "exports", HEADLINES))
         self._write("bronze", DIGEST, layers.digest_from(self.stored("bronze", BARS),
-                                                         self.stored("bronze", HEADLINES)))
+                                                         self.stored("bronze", HEADLINES)), "bronze")
 
     def silver(self) -> None:
         self._write("silver", BARS, bar_ops.silver_bars(self.stored("bronze", BARS)))
         self._write("silver", HEADLINES, news_ops.silver_headlines(self.stored("bronze", HEADLINES))
                     .select(*layers.SILVER_NEWS_COLUMNS))
-        self._write("silver", DIGEST, news_ops.silver_digests(self.landed_digests()))
-
-    def landed_digests(self) -> DataFrame:
-        from bourse.sources.tables import read_landed
-        return read_landed(self.spark, self.root, "news_digests")
+        self._write("silver", DIGEST, news_ops.silver_digests(read_landed(self.spark, self.root, "news_digests")))
 
     def gold(self) -> None:
         self._write("gold", GOLD, kpis.gold_daily_kpis(self.stored("silver", BARS),
@@ -86,10 +86,8 @@ class MedallionRun:
         return run.save(os.path.join(self.out_dir, "models"), self.batch_id)
 
     def publish(self, warehouse=None) -> DataFrame:
-        tables = {"stock_prices": self.stored("silver", BARS),
-                  "news_reddit": self.stored("silver", HEADLINES),
-                  "news_combined": self.stored("silver", DIGEST),
-                  "daily_market_kpis": self.stored("gold", GOLD)}
+        tables = {f"{layer}_{name}": self.stored(layer, name)
+                  for layer, name in (("silver", BARS), ("silver", HEADLINES), ("silver", DIGEST), ("gold", GOLD))}
         return publish_tables(self.spark, tables, warehouse)
 
     def metrics_frame(self) -> DataFrame:
@@ -153,4 +151,4 @@ def layer_gate(spark: SparkSession, root: str) -> DataFrame:
     out_dir = fresh_scratch(spark, "lake")
     run = run_layers(spark, root, out_dir, "gate")
     return mon.layer_gate(run.metrics_frame(),
-                          mon.path_exists(spark, run.path("gold", GOLD)))
+                          path_exists(spark, run.path("gold", GOLD)))

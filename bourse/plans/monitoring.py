@@ -19,14 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from bourse.sources.lake import path_exists, write_layer
+
 LAYERS = ("bronze", "silver", "gold")
 # Kind of data each table holds, as shown in the report.
 DATA_TYPES = {"stock_prices": "structured", "news_reddit": "unstructured",
-              "news_combined": "hybrid", "daily_market_kpis": "hybrid"}
+              "news_combined": "hybrid"}
 # Storage cost per GiB and month, used to price the stored layers.
 COST_USD_PER_GIB = 0.023
 PASS_SCORE = 0.8
-BATCH_COLUMN = "_batch_id"
 
 METRIC_SCHEMA = T.StructType([
     T.StructField("layer", T.StringType()), T.StructField("table_name", T.StringType()),
@@ -48,12 +49,6 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(hpath).getLength())
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
-
-
 def quality_of(layer: str, table: DataFrame) -> tuple[int, float]:
     """(rows, score) of a stored table: bronze 1.0 when it has rows, silver
     the mean row ``quality_score``, gold the share of rows with a close."""
@@ -70,12 +65,12 @@ def quality_of(layer: str, table: DataFrame) -> tuple[int, float]:
     return rows, float(mean) if mean is not None else 0.0
 
 
-def write_and_measure(spark: SparkSession, df: DataFrame, path: str, layer: str,
-                      table_name: str, batch_id: str) -> dict:
-    """Overwrite ``path`` with ``df`` stamped with the batch id and measure
-    it: write latency, stored size, cost, rows and quality."""
+def write_and_measure(spark: SparkSession, df: DataFrame, lake: str, layer: str,
+                      table_name: str, batch_id: str, source: str | None = None) -> dict:
+    """Replace a layer table with ``df``, stamped, and measure it: write
+    latency, stored size, cost, rows and quality."""
     start = time.perf_counter()
-    df.withColumn(BATCH_COLUMN, F.lit(batch_id)).write.mode("overwrite").parquet(path)
+    path = write_layer(df, lake, layer, table_name, batch_id, source)
     latency_ms = round((time.perf_counter() - start) * 1000.0, 2)
     return measure_stored(spark, path, layer, table_name, latency_ms)
 
@@ -140,7 +135,7 @@ def read_reports(spark: SparkSession, out_dir: str) -> DataFrame:
 def write_report(spark: SparkSession, metrics: DataFrame, path: str, batch_id: str) -> None:
     """Write the run's report as JSON: one record per table plus the batch id."""
     (metrics.withColumn("batch_id", F.lit(batch_id))
-     .withColumn("generated_at", F.lit(_dt.datetime.now(_dt.timezone.utc)).cast("timestamp"))
+     .withColumn("generated_at", F.current_timestamp())
      .coalesce(1).write.mode("overwrite").json(path))
 
 
@@ -151,8 +146,8 @@ def append_history(spark: SparkSession, metrics: DataFrame, history_path: str,
     Only the partition of ``batch_id`` is written (dynamic partition
     overwrite): earlier batches are never rewritten, and rerunning a batch id
     replaces that batch's rows only."""
-    stamp = recorded_at or _dt.datetime.now(_dt.timezone.utc)
-    rows = (metrics.withColumn("recorded_at", F.lit(stamp).cast("timestamp"))
+    stamp = F.lit(recorded_at) if recorded_at else F.current_timestamp()
+    rows = (metrics.withColumn("recorded_at", stamp.cast("timestamp"))
             .withColumn("batch_id", F.lit(batch_id)))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(history_path))
@@ -185,7 +180,3 @@ def latest_reports(history: DataFrame, layer: str = "silver",
                          F.coalesce(F.col("silver_bar_rows"), F.lit(0)).cast("bigint")
                          .alias("silver_bar_rows"),
                          F.row_number().over(w).cast("int").alias("position"))
-
-
-def table_path(out_dir: str, layer: str, table_name: str) -> str:
-    return os.path.join(out_dir, layer, table_name)

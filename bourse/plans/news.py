@@ -18,6 +18,11 @@ def headline_sentiment(spark: SparkSession, root: str) -> DataFrame:
     return sent.headline_sentiment(layers.silver_news(spark, root))
 
 
+def daily_sentiment_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, how many cleaned headlines are positive, neutral and negative."""
+    return sent.daily_sentiment_counts(headline_sentiment(spark, root))
+
+
 def security_symbols(spark: SparkSession, root: str) -> DataFrame:
     return read_landed(spark, root, "securities").select(F.col("act_symbol").alias("symbol"))
 
@@ -58,7 +63,3 @@ def date_bounds(spark: SparkSession, root: str) -> DataFrame:
     env = per.agg(F.lit("all").alias("dataset"), F.min("first_date").alias("first_date"),
                   F.max("last_date").alias("last_date"))
     return per.unionByName(env)
-
-
-def news_merge_tables(tables: list[DataFrame]) -> DataFrame:
-    return news_ops.merge_forum_tables(tables)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourse.plans import layers
-from bourse.session import scratch_path
+from bourse.session import fresh_scratch
 from bourse.sources.tables import read_landed
 from bourse.sources.warehouse import ParquetWarehouse, configured_warehouse
 
@@ -17,12 +17,13 @@ IMPORT_SCHEMAS = {
     "splits": "stocks", "dividends": "stocks", "securities": "stocks",
     "earnings_calendar": "earnings", "option_chain": "options",
 }
+SWITCHED_OFF = "off"
 # Layer tables published to the warehouse: table name -> layer job.
 PUBLISHED = {
-    "stock_prices": layers.silver_bars,
-    "news_reddit": layers.silver_news,
-    "news_combined": layers.silver_digests,
-    "daily_market_kpis": layers.gold_daily_kpis,
+    "silver_stock_prices": layers.silver_bars,
+    "silver_news_reddit": layers.silver_news,
+    "silver_news_combined": layers.silver_digests,
+    "gold_daily_market_kpis": layers.gold_daily_kpis,
 }
 
 
@@ -37,7 +38,7 @@ def import_exports(spark: SparkSession, root: str, warehouse=None) -> DataFrame:
 
     Without a configured warehouse the tables land in a Parquet warehouse
     under the session's shared scratch folder."""
-    wh = warehouse or configured_warehouse(spark) or ParquetWarehouse(scratch_path(spark, "warehouse"))
+    wh = warehouse or configured_warehouse(spark) or ParquetWarehouse(fresh_scratch(spark, "warehouse"))
     results = []
     for table, schema in IMPORT_SCHEMAS.items():
         df = read_landed(spark, root, table).withColumnRenamed("act_symbol", "symbol")
@@ -45,25 +46,27 @@ def import_exports(spark: SparkSession, root: str, warehouse=None) -> DataFrame:
             loaded = df.limit(0).agg(F.count(F.lit(1)).alias("rows_loaded"))
         else:
             wh.write(df, schema, table)
-            loaded = wh.read(spark, schema, table).agg(F.count(F.lit(1)).alias("rows_loaded"))
+            loaded = wh.row_count(spark, schema, table).withColumnRenamed("rows_written", "rows_loaded")
         results.append(loaded.select(F.lit(schema).alias("schema_name"), F.lit(table).alias("table_name"),
                                      F.col("rows_loaded").cast("bigint")))
     return reduce(lambda a, b: a.unionByName(b), results)
 
 
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], warehouse=None) -> DataFrame:
-    """Replace each warehouse table with the given DataFrame.  With no
-    warehouse every table is reported as skipped with 0 rows."""
-    wh = warehouse if warehouse is not None else configured_warehouse(spark)
+    """Replace each warehouse table with the given DataFrame and count what it
+    then holds.  ``warehouse`` defaults to the configured database, else to a new
+    folder of Parquet tables; with ``SWITCHED_OFF`` nothing is written and every
+    table is reported as skipped with 0 rows."""
+    wh = warehouse or configured_warehouse(spark) or ParquetWarehouse(fresh_scratch(spark, "warehouse"))
     rows = []
     for name, df in tables.items():
-        if wh is None:
+        if wh == SWITCHED_OFF:
             rows.append(spark.range(1).select(F.lit(name).alias("table_name"),
                                               F.lit(0).cast("bigint").alias("rows_written"),
                                               F.lit("skipped").alias("status")))
             continue
         wh.write(df, None, name)
-        written = wh.read(spark, None, name).agg(F.count(F.lit(1)).alias("rows_written"))
+        written = wh.row_count(spark, None, name)
         rows.append(written.select(F.lit(name).alias("table_name"), F.col("rows_written").cast("bigint"),
                                    F.lit("written").alias("status")))
     return reduce(lambda a, b: a.unionByName(b), rows)

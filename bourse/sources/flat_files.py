@@ -47,16 +47,24 @@ def latest_per_key(rows: DataFrame, keys: list[str], order: list[str],
     return rows.groupBy(*keys).agg(winner.alias("_w")).select(*keys, *[F.col(f"_w.{v}").alias(v) for v in values])
 
 
+# What orders the versions of a bar.  Values themselves close the ordering so
+# that the winner is deterministic even if two raw tickers normalise to one
+# symbol inside a file.
+BAR_VERSION = ["landed_at", "source_file", "ticker", "open", "high", "low", "close", "volume"]
+
+
+def versioned_bars(day_aggs: DataFrame) -> DataFrame:
+    """One bronze bar per (symbol, date) with the columns that say how recent it
+    is; the latest landed file wins, then the greater file name.  Prices stay
+    unadjusted; adj_close = close."""
+    best = latest_per_key(day_agg_rows(day_aggs), ["symbol", "date"], BAR_VERSION, BAR_VERSION)
+    return (best.withColumn("adj_close", F.col("close"))
+            .select(*schemas.BAR_COLUMNS, "landed_at", "source_file", "ticker"))
+
+
 def bronze_bars_from_day_aggs(day_aggs: DataFrame) -> DataFrame:
-    """One bronze bar per (symbol, date); the latest landed file wins, then
-    the greater file name.  Prices stay unadjusted; adj_close = close."""
-    rows = day_agg_rows(day_aggs)
-    # Values themselves close the ordering so that the winner is deterministic
-    # even if two raw tickers normalise to one symbol inside a file.
-    order = ["landed_at", "source_file", "ticker", "open", "high", "low", "close", "volume"]
-    best = latest_per_key(rows, ["symbol", "date"], order,
-                          ["open", "high", "low", "close", "volume"])
-    return best.withColumn("adj_close", F.col("close")).select(*schemas.BAR_COLUMNS)
+    """The bronze bars alone."""
+    return versioned_bars(day_aggs).select(*schemas.BAR_COLUMNS)
 
 
 def parse_bar_pages(bar_pages: DataFrame) -> DataFrame:
@@ -68,16 +76,34 @@ def page_accepted(status) -> "F.Column":
     return status.isNull() | status.isin(*ACCEPTED_PAGE_STATUS)
 
 
+def readable_page() -> "F.Column":
+    """Whether a body is one whole JSON object."""
+    return F.coalesce(F.try_variant_get(F.try_parse_json("body"), "$", "map<string, variant>").isNotNull(), F.lit(False))
+
+
 def rejected_pages(bar_pages: DataFrame) -> DataFrame:
-    """Pages whose status is neither absent, OK nor DELAYED."""
-    parsed = parse_bar_pages(bar_pages)
-    return (parsed.where(~page_accepted(F.col("_body.status")))
-            .select("request_id", "page_no", "ticker", F.col("_body.status").alias("status")))
+    """Pages that can't be read as a JSON object, or whose status is neither
+    absent, OK nor DELAYED, with the days that each leaves without a bar."""
+    keys = ["request_id", "page_no"]
+    parsed = parse_bar_pages(bar_pages).withColumn("_readable", readable_page())
+    rejected = (parsed.where(~F.col("_readable") | ~page_accepted(F.col("_body.status")))
+                .select(*keys, normalise_symbol(F.col("ticker")).alias("symbol"),
+                        F.when(F.col("_readable"), F.col("_body.status")).alias("status"),
+                        F.when(F.col("_readable"), F.col("_body.results")).alias("_results"))
+                .dropDuplicates(keys))
+    days = rejected.select(*keys, "symbol", "status", F.coalesce(F.size("_results"), F.lit(0)).alias("_bars"),
+                           F.explode_outer(F.array_distinct(F.transform(
+                               "_results", lambda r: epoch_ms_to_date(r["t"])))).alias("date"))
+    landed = bronze_bars_from_pages(bar_pages).select("symbol", "date", F.lit(True).alias("_landed"))
+    return (days.join(landed, ["symbol", "date"], "left").groupBy(*keys, "symbol", "status")
+            .agg(F.greatest(F.max("_bars"), F.lit(0)).cast("bigint").alias("bars"),
+                 F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+                 F.count_if(F.col("date").isNotNull() & F.col("_landed").isNull()).alias("missing_days")))
 
 
 def bronze_bars_from_pages(bar_pages: DataFrame) -> DataFrame:
     """Flatten accepted pages to daily bars; the highest page_no wins a date."""
-    parsed = parse_bar_pages(bar_pages).where(page_accepted(F.col("_body.status")))
+    parsed = parse_bar_pages(bar_pages).where(readable_page() & page_accepted(F.col("_body.status")))
     flat = parsed.select(
         normalise_symbol(F.col("ticker")).alias("symbol"),
         F.col("page_no"), F.col("request_id"),

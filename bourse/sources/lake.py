@@ -1,85 +1,64 @@
-"""Layer tables on a lake root: stamped writes, reads and SQL over them.
+"""Layer tables of a lake folder: stamped writes, current rows, SQL and CSV.
 
-A layer table lives at ``<root>/<layer>/<table>`` as a Parquet directory.
-Writes stamp four lineage columns; reads can drop them again.
+A layer table lives at ``<lake>/<layer>/<table>`` as a Parquet folder.  Each
+row carries four lineage columns that name the batch which wrote it.  A table
+is either replaced as a whole or grows by appended versions: an append never
+touches stored files, and readers take the last version of each key.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LINEAGE_COLUMNS = ["_batch_id", "_layer", "_processed_at", "_source"]
+from bourse.sources.flat_files import latest_per_key
 
+LINEAGE_COLUMNS = ["_batch_id", "_layer", "_processed_at", "_source"]
 
-def layer_path(root: str, layer: str, table: str) -> str:
-    return os.path.join(root, layer, table)
-
-
-def stamp(df: DataFrame, batch_id: str, layer: str, source_label: str | None = None,
-          processed_at: _dt.datetime | None = None, keep_existing: bool = False) -> DataFrame:
-    """Add lineage columns.  With ``keep_existing`` rows that already carry
-    stamps keep them (an upsert does not restamp untouched rows)."""
-    ts = F.lit(processed_at) if processed_at else F.current_timestamp()
-    values = {
-        "_batch_id": F.lit(batch_id).cast("string"),
-        "_layer": F.lit(layer).cast("string"),
-        "_processed_at": ts.cast("timestamp"),
-        "_source": F.lit(source_label).cast("string"),
-    }
-    if keep_existing:
-        values = {k: (F.coalesce(F.col(k), v) if k in df.columns else v) for k, v in values.items()}
-    return df.withColumns(values)
-
-
-def write_layer(df: DataFrame, root: str, layer: str, table: str, batch_id: str,
-                source_label: str | None = None, partition_by: list[str] | None = None,
-                sort_within: list[str] | None = None, keep_existing: bool = False) -> str:
-    """Replace a layer table with ``df`` stamped with lineage; returns the path."""
-    out = stamp(df, batch_id, layer, source_label, keep_existing=keep_existing)
-    if sort_within:
-        out = out.sortWithinPartitions(*sort_within)
-    path = layer_path(root, layer, table)
-    writer = out.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
 
+def layer_path(lake: str, layer: str, table: str) -> str:
+    return os.path.join(lake, layer, table)
 
-def read_layer(spark: SparkSession, root: str, layer: str, table: str,
-               with_lineage: bool = False) -> DataFrame:
-    df = spark.read.parquet(layer_path(root, layer, table))
-    if not with_lineage:
-        df = df.drop(*[c for c in LINEAGE_COLUMNS if c in df.columns])
-    return df
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
-def layer_exists(spark: SparkSession, root: str, layer: str, table: str) -> bool:
-    path = layer_path(root, layer, table)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
 
+def write_layer(df: DataFrame, lake: str, layer: str, table: str, batch_id: str,
+                source: str | None = None, append: bool = False) -> str:
+    """Store rows stamped with batch, layer, time and source; returns the path.
 
-def read_news_layer(spark: SparkSession, root: str, table: str = "news_reddit") -> DataFrame:
-    """Headlines from silver, falling back to bronze when silver is missing."""
-    for layer in ("silver", "bronze"):
-        if layer_exists(spark, root, layer, table):
-            return read_layer(spark, root, layer, table)
-    raise FileNotFoundError(f"no {table} table under {root}")
+    Without ``append`` they replace the table, so ``df`` must not read it."""
+    path = layer_path(lake, layer, table)
+    stamped = df.withColumns({
+        "_batch_id": F.lit(batch_id), "_layer": F.lit(layer),
+        "_processed_at": F.current_timestamp(), "_source": F.lit(source).cast("string")})
+    stamped.write.mode("append" if append else "overwrite").parquet(path)
+    return path
 
 
-def layer_sql(spark: SparkSession, sql: str, tables: dict[str, DataFrame],
-              args: dict | None = None) -> DataFrame:
-    """Run SQL over DataFrames registered under the given names."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(sql, args=args or {})
+def read_layer(spark: SparkSession, lake: str, layer: str, table: str,
+               keys: list[str] | None = None, lineage: bool = False) -> DataFrame:
+    """A stored table; with ``keys`` only the last appended version of each."""
+    rows = spark.read.parquet(layer_path(lake, layer, table))
+    if keys:
+        rows = latest_per_key(rows, keys, ["_processed_at"], [c for c in rows.columns if c not in keys])
+    return rows if lineage else rows.drop(*LINEAGE_COLUMNS)
+
+
+def layer_sql(spark: SparkSession, lake: str, statement: str, aliases: dict[str, tuple[str, str]]) -> DataFrame:
+    """Answer an SQL statement over stored tables, ``aliases`` naming each one's
+    (layer, table).  The names are views of this session only while it is planned."""
+    for alias, (layer, table) in aliases.items():
+        read_layer(spark, lake, layer, table, lineage=True).createOrReplaceTempView(alias)
+    try:
+        return spark.sql(statement)
+    finally:
+        for alias in aliases:
+            spark.catalog.dropTempView(alias)
 
 
 def export_csv(df: DataFrame, path: str) -> str:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Session settings naming a JDBC warehouse; when the URL is unset, no
 # warehouse is configured.
@@ -38,6 +39,12 @@ class JdbcWarehouse:
                                    properties=self.properties)
         return spark.read.jdbc(self.url, name, properties=self.properties)
 
+    def row_count(self, spark: SparkSession, schema: str | None, table: str) -> DataFrame:
+        """Counted by the database, so that no row travels for it."""
+        name = f"{schema}.{table}" if schema else table
+        return spark.read.jdbc(self.url, f"(SELECT count(*) AS rows_written FROM {name}) AS counted",
+                               properties=self.properties)
+
 
 class ParquetWarehouse:
     """Warehouse tables as Parquet folders ``<root>/<schema>/<table>``."""
@@ -54,6 +61,9 @@ class ParquetWarehouse:
     def read(self, spark: SparkSession, schema: str | None, table: str, **_) -> DataFrame:
         return spark.read.parquet(self.path(schema, table))
 
+    def row_count(self, spark: SparkSession, schema: str | None, table: str) -> DataFrame:
+        return self.read(spark, schema, table).agg(F.count(F.lit(1)).alias("rows_written"))
+
 
 def configured_warehouse(spark: SparkSession):
     """The JDBC warehouse named in the session settings, or None."""

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bourse import schemas
-from bourse.session import scratch_path
+from bourse.plans import layers, updates
+from bourse.session import fresh_scratch
+from bourse.sources.lake import layer_path, path_exists, read_layer
 from bourse.sources.tables import read_landed, table_path
 from bourse.streaming.candles import daily_candles, minute_candles
 from bourse.streaming.sinks import VersionedTableSink, read_latest
@@ -16,6 +18,7 @@ from bourse.streaming.trades import flatten_trades
 
 MINUTE_KEYS = ["symbol", "bucket_start"]
 DAILY_KEYS = ["symbol", "trade_date"]
+LIVE_VALUES = ["open", "high", "low", "close", "volume", "adj_close"]
 
 
 def read_message_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -32,30 +35,37 @@ def read_message_stream(spark: SparkSession, folder: str, file_glob: str | None
 
 def run_candle_stream(spark: SparkSession, source_folder: str, table_path_: str,
                       checkpoint: str, mode: str = "minute", bucket_sec: int = 60,
-                      csv_path: str | None = None, file_glob: str | None = None) -> None:
+                      csv_path: str | None = None, file_glob: str | None = None, sink=None) -> None:
     """Fold the landed messages into candles and upsert them into the table.
 
     ``availableNow`` processes what has landed and stops; rerunning with the
     same checkpoint resumes where the last run ended.  Update mode emits every
     changed candle, including the still-open one at the end of a bounded run.
+    ``sink`` takes each batch of candles and its number in place of the table.
     """
     trades = flatten_trades(read_message_stream(spark, source_folder, file_glob))
     out = daily_candles(trades) if mode == "day" else minute_candles(trades, bucket_sec)
     query = (out.writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint)
-             .foreachBatch(VersionedTableSink(table_path_, csv_path))
+             .foreachBatch(sink or VersionedTableSink(table_path_, csv_path))
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
 
 
+def message_folder(spark: SparkSession, root: str) -> tuple[str, str | None]:
+    """The folder to stream messages from and, for a table of one file, its name."""
+    source = table_path(root, "trade_messages")
+    if [os.path.basename(f) for f in read_landed(spark, root, "trade_messages").inputFiles()] == [os.path.basename(source)]:
+        return root, os.path.basename(source)
+    return source, None
+
+
 def _stream_to_table(spark: SparkSession, root: str, mode: str, keys: list[str],
                      bucket_sec: int = 60) -> DataFrame:
-    run_dir = scratch_path(spark, f"candles-{mode}-{uuid.uuid4().hex}")
+    run_dir = fresh_scratch(spark, f"candles-{mode}")
     table = os.path.join(run_dir, "table")
-    source, name = table_path(root, "trade_messages"), None
-    if [os.path.basename(f) for f in read_landed(spark, root, "trade_messages").inputFiles()] == [os.path.basename(source)]:
-        source, name = root, os.path.basename(source)  # a stream reads folders: take the one file in this one
+    source, name = message_folder(spark, root)
     run_candle_stream(spark, source, table, os.path.join(run_dir, "checkpoint"), mode, bucket_sec, file_glob=name)
     return read_latest(spark, table, keys)
 
@@ -74,6 +84,30 @@ def stream_daily_candles(spark: SparkSession, root: str) -> DataFrame:
                      "volume", "trades", "adj_close")
 
 
+def merge_candles(spark: SparkSession, root: str, lake: str, checkpoint: str) -> None:
+    """Upsert the exchange-day candles of newly landed messages into the stored
+    daily bars.  A candle replaces the whole bar of its day; a batch that is run
+    again after a failure appends the same candles, which changes nothing."""
+    def merge(candles: DataFrame, batch: int) -> None:
+        updates.upsert_bars(candles.select("symbol", F.col("trade_date").alias("date"), *LIVE_VALUES),
+                            lake, f"stream-{batch}", "trade_stream")
+
+    source, name = message_folder(spark, root)
+    run_candle_stream(spark, source, lake, checkpoint, "day", file_glob=name, sink=merge)
+
+
+def daily_bars_live(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """The vendor's daily bars kept current by the trade stream.  A ``lake`` that
+    holds them already only takes in the messages that landed since."""
+    lake = lake or fresh_scratch(spark, "live-bars")
+    if not path_exists(spark, os.path.join(layer_path(lake, "bronze", updates.BARS), "_SUCCESS")):
+        vendor = layers.bronze_bars(spark, root).withColumn("volume", F.col("volume").cast("double"))
+        updates.upsert_bars(vendor, lake, "vendor", "flat_files")
+    merge_candles(spark, root, lake, os.path.join(lake, "checkpoints", "daily_candles"))
+    bars = read_layer(spark, lake, "bronze", updates.BARS, updates.BAR_KEYS, lineage=True)
+    return bars.select("symbol", "date", *LIVE_VALUES, F.col("_source").alias("source"))
+
+
 def trades_flatten(spark: SparkSession, root: str) -> DataFrame:
     """Batch read of the landed messages, flattened to trades."""
     return flatten_trades(read_landed(spark, root, "trade_messages"))

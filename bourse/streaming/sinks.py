@@ -2,8 +2,7 @@
 
 Plain Parquet has no MERGE, so every micro-batch writes its rows to its own
 folder ``epoch=<id>``, overwriting that folder on replay (idempotent).  The
-table is read as the latest version per key.  A compaction writes that view
-to a new location, never to the one being read.
+table is read as the latest version per key.
 """
 
 from __future__ import annotations
@@ -12,7 +11,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 
 class VersionedTableSink:
@@ -44,19 +42,3 @@ def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
               .agg(F.max_by(F.struct(*value_cols), F.col("epoch")).alias("_v"))
               .select(*keys, "_v.*"))
     return latest
-
-
-def compact(spark: SparkSession, path: str, keys: list[str], out_path: str) -> str:
-    """Write the latest-version view to ``out_path`` (a new location)."""
-    if os.path.abspath(out_path) == os.path.abspath(path):
-        raise ValueError("compaction must write to a new location")
-    read_latest(spark, path, keys).write.mode("overwrite").parquet(out_path)
-    return out_path
-
-
-def upsert_into(existing: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:
-    """Batch upsert: incoming rows win per key over existing rows."""
-    tagged = (existing.withColumn("_rank", F.lit(0))
-              .unionByName(incoming.withColumn("_rank", F.lit(1)), allowMissingColumns=True))
-    w = Window.partitionBy(*keys).orderBy(F.col("_rank").desc())
-    return tagged.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_rank")
