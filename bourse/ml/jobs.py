@@ -323,6 +323,7 @@ class TrainingRun:
                  holdout_year: int = ds.HOLDOUT_YEAR, tune: bool = True):
         from bourse.plans import layers
         self.spark = spark
+        self.root = root
         bars = layers.bronze_bars(spark, root).select("symbol").distinct()
         if symbols is not None:
             bars = bars.where(F.col("symbol").isin([s.strip().upper() for s in symbols]))
@@ -388,13 +389,21 @@ class TrainingRun:
             path = os.path.join(out_dir, name)
             df.write.mode("overwrite").parquet(path)
             paths[name] = path
-        holdout = (self.predictions.where(F.col("role") == TEST)
-                   .select(*PREDICTION_COLUMNS).withColumn("_split", F.lit("holdout")))
-        wf_path = os.path.join(out_dir, "predictions")
-        holdout.withColumn("_batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(wf_path)
-        paths["predictions"] = wf_path
+        trained = self.status.where(F.col("reason").isNull()).select("symbol")
+        walked = (walk_forward(self.spark, self.root, include_index=True).join(trained, "symbol", "left_semi")
+                  .withColumn("_split", F.lit("walk_forward")).checkpoint())
+        holdout = (self.predictions.where(F.col("role") == TEST).select(*PREDICTION_COLUMNS)
+                   .join(walked.select("symbol").distinct(), "symbol", "left_anti")
+                   .withColumn("_split", F.lit("holdout")))
+        paths["predictions"] = os.path.join(out_dir, "predictions")
+        (walked.unionByName(holdout).withColumn("_batch_id", F.lit(batch_id))
+         .write.mode("overwrite").parquet(paths["predictions"]))
         return paths
 
 
-def train_all_symbols(spark: SparkSession, root: str) -> DataFrame:
-    return TrainingRun(spark, root).summary()
+def train_all_symbols(spark: SparkSession, root: str, out_dir: str | None = None,
+                      batch_id: str = "training") -> DataFrame:
+    """Train every symbol, save the run and return each symbol's outcome."""
+    run = TrainingRun(spark, root)
+    run.save(out_dir or fresh_scratch(spark, "models"), batch_id)
+    return run.summary()
