@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from bourse.ml.datasets import NUMERIC_FEATURES, TRAIN
+from bourse.session import ensure_checkpoint_dir
 
 Z_NAMES = {"daily_return_pct": "z_return", "volatility_5d": "z_volatility",
            "news_count": "z_news_count", "finance_news_ratio": "z_finance_ratio"}
@@ -55,9 +56,9 @@ def text_key(col) -> "F.Column":
 
 
 def text_terms(texts: DataFrame, stop_words: list[str]) -> DataFrame:
-    """(text_key, term, tf) for each distinct text: unigrams and adjacent
-    bigrams of the lower-cased word runs of 2+ characters, stop words removed
-    before the bigrams are formed."""
+    """(text_key, terms) for each distinct text that has any: (term, tf) of the
+    unigrams and adjacent bigrams of the lower-cased word runs of 2+ characters,
+    stop words removed before the bigrams are formed."""
     toks = F.regexp_extract_all(F.lower(F.col("text")), F.lit(TOKEN_PATTERN), 0)
     stops = sorted(set(stop_words or []))
     kept = F.filter(toks, lambda t: ~t.isin(stops)) if stops else toks
@@ -69,16 +70,19 @@ def text_terms(texts: DataFrame, stop_words: list[str]) -> DataFrame:
              .select("text_key", F.when(n >= 2, F.concat("_k", bigrams))
                      .otherwise(F.col("_k")).alias("_terms")))
     return (terms.select("text_key", F.explode("_terms").alias("term"))
-            .groupBy("text_key", "term").agg(F.count(F.lit(1)).alias("tf")))
+            .groupBy("text_key", "term").agg(F.count(F.lit(1)).alias("tf"))
+            .groupBy("text_key").agg(F.collect_list(F.struct("term", "tf")).alias("terms")))
 
 
 def term_counts(rows: DataFrame, keys: list[str], stop_words: list[str]) -> DataFrame:
-    """(keys, row_key, role, term, tf).  Each distinct text is tokenised once
-    (a day's headlines serve every symbol and every task) and joined back on
-    its compact key."""
-    tt = text_terms(rows.select("text").distinct(), stop_words)
+    """(keys, row_key, role, term, tf).  Each distinct text is tokenised and
+    stored once (a day's headlines serve every symbol and every task).  Its terms
+    are spread over the rows only while they are read, so nothing that is stored
+    grows with the number of symbols."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    terms = text_terms(rows.select("text").distinct(), stop_words).checkpoint()
     return (rows.select(*keys, "row_key", "role", text_key(F.col("text")).alias("text_key"))
-            .join(tt, "text_key", "inner").drop("text_key"))
+            .join(terms, "text_key", "inner").select(*keys, "row_key", "role", F.inline("terms")))
 
 
 def vocabulary(counts: DataFrame, rows: DataFrame, keys: list[str], min_df: int = 3,
@@ -127,10 +131,8 @@ def tfidf_weights(counts: DataFrame, vocab: DataFrame, keys: list[str],
     """(keys, row_key, role, term, weight): sublinear tf times idf, each row
     scaled to unit Euclidean length over its vocabulary terms.  ``join_keys``
     (default ``keys``) are the task columns the counts carry."""
-    join_keys = join_keys or keys
-    raw = (counts.join(vocab.select(*keys, "term", "idf"), [*join_keys, "term"], "inner")
-           .withColumn("_w", (1.0 + F.log(F.col("tf").cast("double"))) * F.col("idf")))
-    norm = raw.groupBy(*keys, "row_key").agg(F.sqrt(F.sum(F.col("_w") * F.col("_w"))).alias("_norm"))
-    return (raw.join(norm, [*keys, "row_key"], "inner")
-            .where(F.col("_norm") > 0)
-            .select(*keys, "row_key", "role", "term", (F.col("_w") / F.col("_norm")).alias("weight")))
+    of_row = Window.partitionBy(*keys, "row_key")
+    length = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(of_row))
+    return (tfidf_raw(counts, vocab, keys, join_keys).withColumn("_length", length)
+            .where(F.col("_length") > 0)
+            .select(*keys, "row_key", "role", "term", (F.col("weight") / F.col("_length")).alias("weight")))

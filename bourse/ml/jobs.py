@@ -50,10 +50,10 @@ def roles(spark: SparkSession, root: str, holdout_year: int = ds.HOLDOUT_YEAR,
 
 
 class Prepared:
-    """Scaled rows, term counts, vocabulary, TF-IDF weights and the design
-    rows of a set of tasks.
+    """Scaled rows, vocabulary, TF-IDF weights and the design rows of a set
+    of tasks.
 
-    The task rows, the term counts and the design are checkpointed to the
+    The task rows, the vocabulary and the design are checkpointed to the
     cluster's checkpoint folder: each is read by several later steps (fit,
     score, naming), and cutting the lineage keeps those steps from
     recomputing the text pipeline and survives lost executors.
@@ -72,15 +72,14 @@ class Prepared:
         rows = rows.repartition(slots, *count_keys).checkpoint()
         self.rows = rows
         self.scaled = fx.scale(rows, count_keys)
-        self.counts = (fx.term_counts(rows, count_keys, stop_words)
-                       .repartition(slots, *count_keys).checkpoint())
+        counts = fx.term_counts(rows, count_keys, stop_words)
         if settings:
             setting = F.explode(F.array(*[F.struct(F.lit(mf).alias("max_features"), F.lit(md).alias("min_df"))
                                           for mf, md in settings])).alias("_s")
             self.scaled = self.scaled.select("*", setting).select("*", "_s.*").drop("_s")
-        self.vocab = fx.vocabulary(self.counts, rows, count_keys, min_df, max_features, settings).checkpoint()
+        self.vocab = fx.vocabulary(counts, rows, count_keys, min_df, max_features, settings).checkpoint()
         weigh = fx.tfidf_weights if normalise else fx.tfidf_raw
-        self.weights = weigh(self.counts, self.vocab, keys, count_keys)
+        self.weights = weigh(counts, self.vocab, keys, count_keys)
         self.design = mdl.design_rows(self.scaled, self.weights, self.vocab, keys).checkpoint()
 
 
@@ -110,8 +109,8 @@ def scale_features(spark: SparkSession, root: str) -> DataFrame:
 def tfidf_features(spark: SparkSession, root: str, min_df: int = MIN_DF,
                    max_features: int = MAX_FEATURES) -> DataFrame:
     r = roles(spark, root)
-    counts = fx.term_counts(r, KEYS, _stop_words(spark)).checkpoint()
-    vocab = fx.vocabulary(counts, r, KEYS, min_df, max_features)
+    counts = fx.term_counts(r, KEYS, _stop_words(spark))
+    vocab = fx.vocabulary(counts, r, KEYS, min_df, max_features).checkpoint()
     w = fx.tfidf_weights(counts, vocab, KEYS)
     dates = r.select("symbol", "row_key", "date")
     return w.join(dates, ["symbol", "row_key"]).select("symbol", "date", "term", "weight")

@@ -105,9 +105,10 @@ def market_carpet(members: DataFrame, panel: DataFrame, measure: str = "performa
         measure = "performance"
     member_panel = panel.join(members.select("symbol"), "symbol", "left_semi")
     snap = symbol_snapshot(member_panel, measure, period)
-    # One row is enough to know the panel is not empty (no full count).
-    empty = F.lit(member_panel.isEmpty())
-    joined = members.join(snap, "symbol", "left")
+    # One row for each member of the group goes through this window.
+    joined = (members.join(snap, "symbol", "left")
+              .withColumn("_with_bars", F.count("last_date").over(Window.partitionBy())))
+    empty = F.col("_with_bars") == 0
     if size_mode == "price":
         size = F.greatest(F.coalesce(F.col("last_close"), F.lit(1.0)), F.lit(1.0))
     elif size_mode == "cap":
@@ -148,14 +149,9 @@ def sector_summary(carpet: DataFrame) -> DataFrame:
 
 
 def carpet_coverage(members: DataFrame, panel: DataFrame, group_key: str) -> DataFrame:
-    """Members, members with panel rows and the panel's date range (one row).
-
-    The panel figures are scalar subqueries over the members' panel rows."""
-    member_panel = panel.join(members.select("symbol"), "symbol", "left_semi")
-    with_bars = member_panel.agg(F.count_distinct("symbol")).scalar()
-    first = member_panel.agg(F.min("date")).scalar()
-    last = member_panel.agg(F.max("date")).scalar()
-    return members.agg(F.count(F.lit(1)).alias("members")).select(
-        F.lit(group_key).alias("group_key"), "members",
-        with_bars.cast("bigint").alias("with_bars"),
-        first.alias("first_date"), last.alias("last_date"))
+    """Members, members with panel rows and the panel's date range (one row)."""
+    spans = panel.groupBy("symbol").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
+    return members.join(spans, "symbol", "left").agg(
+        F.count(F.lit(1)).alias("members"), F.count("_first").alias("with_bars"),
+        F.min("_first").alias("first_date"), F.max("_last").alias("last_date")
+    ).select(F.lit(group_key).alias("group_key"), "members", "with_bars", "first_date", "last_date")

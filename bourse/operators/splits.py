@@ -47,37 +47,38 @@ def clean_splits(splits: DataFrame) -> DataFrame:
             .where((F.col("ratio") != 1.0) & (F.col("ratio") > 0)))
 
 
-def symbol_splits(bars: DataFrame, splits: DataFrame, aliases=None) -> DataFrame:
-    """Splits of every symbol with bars, including those filed under an alias;
-    repeats of one ratio collapse to the latest ex-date."""
-    spark = bars.sparkSession
+def symbol_splits(splits: DataFrame, aliases=None) -> DataFrame:
+    """Splits of every symbol, including those filed under an alias; repeats
+    of one ratio collapse to the latest ex-date."""
     clean = clean_splits(splits)
-    symbols = bars.select("symbol").distinct()
-    links = alias_table(spark, aliases)
+    links = alias_table(splits.sparkSession, aliases)
     own = clean.withColumn("symbol", F.col("filed_under"))
     via_alias = clean.join(F.broadcast(links), "filed_under")
-    events = own.unionByName(via_alias).join(symbols, "symbol", "left_semi")
-    return events.groupBy("symbol", "ratio").agg(F.max("ex_date").alias("ex_date"))
+    return own.unionByName(via_alias).groupBy("symbol", "ratio").agg(F.max("ex_date").alias("ex_date"))
 
 
 def split_events(bars: DataFrame, splits: DataFrame, aliases=None) -> DataFrame:
-    """Each split snapped to the session where prices actually change.
+    """Each split of a symbol with bars, snapped to the session where prices
+    actually change.
 
     effective_date is the first bar on or after ex_date with a close (ex_date
     itself when there is none); when that close and the next session's close
     are positive and their ratio matches the split within 8%, the next
     session is used instead."""
-    events = symbol_splits(bars, splits, aliases)
-    wc = Window.partitionBy("symbol").orderBy("date")
+    events = symbol_splits(splits, aliases)
+    # Bars without a date or close only tell that the symbol has bars: they
+    # come last and carry nothing.
+    usable = F.col("date").isNotNull() & F.col("close").isNotNull()
+    wc = Window.partitionBy("symbol").orderBy(F.col("date").asc_nulls_last())
     # Only symbols with a split need their sessions scanned.
-    split_symbols = events.select("symbol").distinct()
-    closes = (bars.join(split_symbols, "symbol", "left_semi")
-              .where(F.col("date").isNotNull() & F.col("close").isNotNull())
-              .select("symbol", "date", "close")
+    closes = (bars.join(events.select("symbol").distinct(), "symbol", "left_semi")
+              .select("symbol", F.when(usable, F.col("date")).alias("date"),
+                      F.when(usable, F.col("close")).alias("close"))
               .withColumn("next_date", F.lead("date").over(wc))
               .withColumn("next_close", F.lead("close").over(wc)))
+    bar = F.struct("date", "close", "next_date", "next_close")
     rows = (closes.select("symbol", "date", F.lit(0).alias("_kind"),
-                          F.struct("date", "close", "next_date", "next_close").alias("_bar"),
+                          F.when(F.col("date").isNotNull(), bar).alias("_bar"),
                           F.lit(None).cast("double").alias("ratio"),
                           F.lit(None).cast("date").alias("ex_date"))
             .unionByName(events.select("symbol", F.col("ex_date").alias("date"),
@@ -88,8 +89,9 @@ def split_events(bars: DataFrame, splits: DataFrame, aliases=None) -> DataFrame:
     # date; at equal dates the bar comes first so that it counts.
     w = (Window.partitionBy("symbol").orderBy(F.col("date").desc(), F.col("_kind"))
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    nearest = rows.withColumn("_at", F.last("_bar", ignorenulls=True).over(w))
-    ev = nearest.where(F.col("_kind") == 1)
+    nearest = (rows.withColumn("_at", F.last("_bar", ignorenulls=True).over(w))
+               .withColumn("_first_kind", F.min("_kind").over(Window.partitionBy("symbol"))))
+    ev = nearest.where((F.col("_kind") == 1) & (F.col("_first_kind") == 0))
     c, n = F.col("_at.close"), F.col("_at.next_close")
     jump_matches = ((c > 0) & (n > 0)
                     & (F.abs(c / n - F.col("ratio")) / F.col("ratio") < SNAP_TOLERANCE))
@@ -109,17 +111,16 @@ def adjust_for_splits(bars: DataFrame, events: DataFrame) -> DataFrame:
     ev_rows = events.select("symbol", F.col("effective_date").alias("date"),
                             *[F.lit(None).cast(bars.schema[c].dataType).alias(c) for c in value_cols],
                             F.lit(1).alias("_kind"), F.col("ratio").alias("_ratio"))
-    dated = bar_rows.where(F.col("date").isNotNull()).unionByName(ev_rows)
     # Descending time, bars before splits of the same date: the running
     # product covers exactly the splits effective strictly after the bar.
-    w = (Window.partitionBy("symbol").orderBy(F.col("date").desc(), F.col("_kind"))
+    # Undated bars come before every split.
+    w = (Window.partitionBy("symbol").orderBy(F.col("date").desc_nulls_first(), F.col("_kind"))
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    factored = (dated.withColumn("split_factor", F.product(F.coalesce("_ratio", F.lit(1.0))).over(w))
+    factored = (bar_rows.unionByName(ev_rows)
+                .withColumn("split_factor", F.product(F.coalesce("_ratio", F.lit(1.0))).over(w))
                 .where(F.col("_kind") == 0))
-    undated = bar_rows.where(F.col("date").isNull()).withColumn("split_factor", F.lit(1.0))
-    allbars = factored.unionByName(undated).drop("_kind", "_ratio")
     f = F.col("split_factor")
-    return allbars.select(
+    return factored.select(
         "symbol", "date",
         (F.col("open") / f).alias("open"), (F.col("high") / f).alias("high"),
         (F.col("low") / f).alias("low"), (F.col("close") / f).alias("close"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bourse.operators import bars as bar_ops
 from bourse.operators import kpis, news
+from bourse.session import ensure_checkpoint_dir
 from bourse.sources import flat_files, posts
 from bourse.sources.tables import read_landed
 
@@ -90,6 +91,9 @@ def digest_from(bars: DataFrame, headlines: DataFrame, symbol: str = DEFAULT_SYM
     labels = next_open_labels(bars).select("date", "label")
     tops = news.daily_top_headlines(headlines.select(*NEWS_COLUMNS), n=n)
     out = news.tops_to_columns(labels.join(tops, "date", "inner"), n=n)
-    if check_empty and out.isEmpty():
-        raise ValueError(f"digest for {symbol} is empty: no day has both a bar and a headline")
+    if check_empty:
+        ensure_checkpoint_dir(bars.sparkSession)
+        out = out.checkpoint()  # the check and the caller read the same rows
+        if out.isEmpty():
+            raise ValueError(f"digest for {symbol} is empty: no day has both a bar and a headline")
     return out.select("date", "label", *[f"top{i + 1}" for i in range(n)])

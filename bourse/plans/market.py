@@ -38,8 +38,12 @@ def earnings_reaction(spark: SparkSession, root: str) -> DataFrame:
 
 def price_panel(spark: SparkSession, root: str, symbols: list[str] | None = None,
                 as_of: _dt.date = AS_OF, lookback_days: int = LOOKBACK_DAYS,
-                start: _dt.date | None = None, end: _dt.date | None = None) -> DataFrame:
+                start: _dt.date | None = None, end: _dt.date | None = None,
+                members: DataFrame | None = None) -> DataFrame:
+    """Adjusted bars with a close, of the listed symbols or of a group's members."""
     bars = bronze_bars(spark, root)
+    if members is not None:
+        bars = bars.join(members.select("symbol"), "symbol", "left_semi")
     events = splits.split_events(bars, read_landed(spark, root, "splits"))
     # A bar's factor depends only on the splits after it, so the panel's
     # symbol and date filters apply to the bars before the adjustment.
@@ -69,7 +73,7 @@ def market_carpet(spark: SparkSession, root: str, group_key: str = DEFAULT_GROUP
                   measure: str = "performance", period: str = "5D", size_mode: str = "equal",
                   as_of: _dt.date = AS_OF, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     members = universe_members(spark, root, group_key)
-    panel = price_panel(spark, root, None, as_of, lookback_days)
+    panel = price_panel(spark, root, None, as_of, lookback_days, members=members)
     return carpet.market_carpet(members, panel, measure, period, size_mode)
 
 
@@ -80,7 +84,7 @@ def sector_summary(spark: SparkSession, root: str) -> DataFrame:
 def carpet_coverage(spark: SparkSession, root: str, group_key: str = DEFAULT_GROUP,
                     as_of: _dt.date = AS_OF, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     members = universe_members(spark, root, group_key)
-    panel = price_panel(spark, root, None, as_of, lookback_days)
+    panel = price_panel(spark, root, None, as_of, lookback_days, members=members)
     return carpet.carpet_coverage(members, panel, group_key)
 
 
