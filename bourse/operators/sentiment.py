@@ -40,27 +40,28 @@ def symbol_mentions(symbols: DataFrame, headlines: DataFrame,
     symbol as a substring; the default symbol takes every headline.
 
     Instead of testing every (headline, symbol) pair, each headline emits its
-    substrings of the lengths symbols actually have, and those are matched to
-    symbols with an equi join.  The work grows with headline text, not with
-    headlines x symbols, and the join is exact.
+    distinct substrings of the lengths symbols actually have, and those are
+    matched to symbols with an equi join.  The work grows with headline text,
+    not with headlines x symbols, and the join is exact.  Substrings carry a
+    compact key; only those that are symbols get their headline back.
     """
     syms = symbols.select("symbol").where(F.col("symbol").isNotNull()).distinct()
-    text = headlines.where(F.col("headline").isNotNull() & (F.trim("headline") != ""))
-    lengths = symbol_lengths(syms)
-    up = F.upper(F.col("headline"))
-    grams = (text.select("date", "headline", up.alias("_up"),
-                         F.explode(F.array(*[F.lit(n) for n in lengths] or [F.lit(0)])).alias("_n"))
-             .where((F.col("_n") > 0) & (F.length("_up") >= F.col("_n")))
-             .select("date", "headline", F.explode(F.expr(
-                 "transform(sequence(1, length(_up) - _n + 1), i -> substring(_up, i, _n))"
-             )).alias("symbol")))
-    matched = grams.join(syms, "symbol", "inner").select("symbol", "date", "headline")
+    text = (headlines.where(F.col("headline").isNotNull() & (F.trim("headline") != ""))
+            .select("date", "headline").distinct()
+            .withColumn("_key", F.sha2(F.to_json(F.struct("date", "headline")), 256)))
+    lengths = F.array(*map(F.lit, symbol_lengths(syms))).cast("array<int>")
+    up = F.col("_up")
+    of_length = lambda n: F.transform(F.sequence(F.lit(1), F.length(up) - n + 1), lambda i: F.substring(up, i, n))
+    parts = F.flatten(F.transform(F.filter(lengths, lambda n: n <= F.length(up)), of_length))
+    # A plain explode would first build every array once more, to filter empty ones.
+    found = (text.select("_key", F.upper("headline").alias("_up"))
+             .select("_key", F.explode_outer(F.array_distinct(parts)).alias("symbol")).join(syms, "symbol"))
     if default_symbol:
         listed = syms.where(F.col("symbol") == default_symbol).exists()
-        everything = text.where(listed).select(F.lit(default_symbol).alias("symbol"),
-                                               "date", "headline")
-        matched = matched.where(F.col("symbol") != default_symbol).unionByName(everything)
-    return matched.distinct()
+        everything = text.where(listed).select(F.lit(default_symbol).alias("symbol"), "date", "headline")
+        found = found.where(F.col("symbol") != default_symbol)
+    matched = found.join(text, "_key").select("symbol", "date", "headline")
+    return matched.unionByName(everything) if default_symbol else matched
 
 
 def sentiment_distribution(mentions: DataFrame) -> DataFrame:

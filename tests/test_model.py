@@ -11,6 +11,7 @@ import numpy as np
 
 from bourse.ml import datasets as ds
 from bourse.ml import features as fx
+from bourse.ml import model
 from bourse.ml.logistic import balanced_weights, fit_logistic
 
 
@@ -143,3 +144,11 @@ def test_idf_counts_train_rows_without_terms(spark):
                                   ("A", 4, "train", "the on")], "symbol string, row_key int, role string, text string")
     counts = fx.term_counts(rows, ["symbol"], ["the", "on"])
     assert math.isclose(fx.vocabulary(counts, rows, ["symbol"]).first()["idf"], math.log(5 / 4) + 1)
+
+
+def test_classification_metrics_match_counts_by_hand(spark):
+    pairs = [(1, 1), (1, 0), (0, 1), (0, 0), (1, 1)]
+    pred = spark.createDataFrame([("A", y, p, y == p) for y, p in pairs] + [("B", 0, 0, True)],
+                                 "symbol string, label int, predicted_label int, correct boolean")
+    got = {tuple(r) for r in model.classification_metrics(pred, ["symbol"]).collect()}
+    assert got == {("A", 5, 0.6, 0.6667, 0.6667, 0.6667), ("B", 1, 1.0, 0.0, 0.0, 0.0)}
