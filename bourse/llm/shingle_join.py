@@ -55,7 +55,7 @@ class Leaves:
     def __init__(self, percent: int):
         share = percent / 100
         # Sets below this size are equal or not similar enough.
-        self.least = math.ceil(share / (1 - share)) if share < 1 else math.inf
+        self.least = -(-percent // (100 - percent)) if share < 1 else math.inf
         self.count = math.ceil(math.log(1e-9) / math.log(1 - share ** DEPTH)) if share < 1 else 0
         parts = self.count * DEPTH
         self.edges = (np.arange(1, parts) * (2 ** 64 // max(1, parts))).astype(np.uint64)

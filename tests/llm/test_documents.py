@@ -31,7 +31,8 @@ def texts():
         words = text.split()
         words[rng.randrange(len(words))] = "changed"
         near.append("\t".join(words).upper())
-    return [None, "", " \n", *some, *near, *some[:9], " ".join(rng.choices(WORDS, k=30_000))]
+    few = " ".join(WORDS[:8])  # with a ninth word it shares 4 of 5 shingles of 5 words: 80 percent
+    return [None, "", " \n", *some, *near, *some[:9], " ".join(rng.choices(WORDS, k=30_000)), few, f"{few} {WORDS[8]}"]
 
 
 @pytest.fixture(scope="module")
