@@ -129,12 +129,17 @@ def mixed(docs: DataFrame, weights: Sequence[float] = (5, 2, 1),
     return found.select(*(F.col(column).alias(name) for column, name in zip(columns, names) if name not in ADDED), *ADDED)
 
 
-def training_order(docs: DataFrame, **mix) -> DataFrame:
+def training_order(docs: DataFrame, moment: str | None = None, **mix) -> DataFrame:
     """`docs` once for each time that the mix (options of `mixed`) wants them, sorted by
-    that time over all partitions."""
+    that time over all partitions.  `moment` names a column to add that holds the time, for
+    steps that move rows; it replaces one of the same name."""
+    if moment:
+        docs = docs.drop(moment)
     plain = plain_names(docs, "doc_id", "source", "text")
     due = mixed(plain, **mix).withColumn("_moment", F.explode("_moments"))
     due = due.repartitionByRange("_moment", "doc_id").sortWithinPartitions("_moment", "doc_id")
+    if moment:
+        return due.select(*plain.columns, "_moment").toDF(*docs.columns, moment)
     return due.select(*plain.columns).toDF(*docs.columns)
 
 

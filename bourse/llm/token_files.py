@@ -3,7 +3,7 @@
 Ids are ranked by how often the whole corpus uses them, and each rank is
 stored in as few bytes as it needs (one to four).  The byte counts, two bits
 each, stand apart from the bytes, so numpy decodes a block by table lookup
-instead of a loop.  Files follow the order of document ids.
+instead of a loop.  Files follow the order of document ids, or of other columns.
 
 A file is a sequence of blocks: a header (documents, tokens, bytes of data),
 then for each document its id, whether the id is set, and its number of
@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import os
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -155,8 +155,10 @@ def _binaries(flat: np.ndarray, counts: np.ndarray) -> pa.Array:
         None, pa.py_buffer(offsets.astype(np.int64).tobytes()), pa.py_buffer(flat.tobytes())]).cast(pa.binary())
 
 
-def tokenized(docs: DataFrame, tokenizer: str, end_id: int, item: str) -> DataFrame:
-    """`TOKENS` of every whole text, `end_id` last; ids are items of numpy type `item`."""
+def tokenized(docs: DataFrame, tokenizer: str, end_id: int, item: str, order: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """`TOKENS` of every whole text, `end_id` last, and the columns in `order` as _order;
+    ids are items of numpy type `item`."""
+    docs = docs.select("doc_id", "text", F.struct(*(F.col(name).alias(f"_{i}") for i, name in enumerate(order))).alias("_order"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder.of(tokenizer)
@@ -164,9 +166,10 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int, item: str) -> DataFr
             ids, counts = encoder.encode(batch.column("text"))
             ids = np.insert(ids, np.cumsum(counts), end_id).astype(item)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts + 1), _binaries(ids, counts + 1)], ["doc_id", "n_tokens", "ids"])
+                [batch.column("doc_id"), pa.array(counts + 1), _binaries(ids, counts + 1), batch.column("_order")],
+                ["doc_id", "n_tokens", "ids", "_order"])
 
-    return docs.select("doc_id", "text").mapInArrow(encode, TOKENS)
+    return docs.mapInArrow(encode, f"{TOKENS}, _order {docs.schema['_order'].dataType.simpleString()}")
 
 
 def by_frequency(tokens: DataFrame, item: str) -> np.ndarray:
@@ -186,15 +189,17 @@ def by_frequency(tokens: DataFrame, item: str) -> np.ndarray:
     return np.array([row.id for row in uses.orderBy(F.desc("uses"), "id").select("id").collect()], dtype=np.uint32)
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> DataFrame:
+def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
+                      order: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Encode `docs` (doc_id, text) into files under `folder` and return the `MANIFEST`.
 
+    Documents are written sorted by the columns in `order`, nulls first.
+
     `tokenizer` is a file that every executor has at this path.  A null or empty
-    text is the end id alone.  A null doc_id comes first; rows that share an id are
-    neighbours.  Other columns are ignored.  No documents give no files.
+    text is the end id alone.  Other columns are ignored.  No documents give no files.
     """
     item = "<u2" if max(Tokenizer.from_file(tokenizer).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
-    tokens = stored(tokenized(docs, tokenizer, end_id, item), "token-ids")
+    tokens = stored(tokenized(docs, tokenizer, end_id, item, order), "token-ids")
     ids = by_frequency(tokens, item)
     ranks = np.zeros(int(ids.max(initial=0)) + 1, dtype=np.uint32)
     ranks[ids] = np.arange(len(ids))
@@ -233,7 +238,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
             yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([TaskContext.get().partitionId()], pa.int32()),
                                               pa.array([total])], ["file", "part", "tokens"])
 
-    ordered = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    by = [f"_order._{i}" for i in range(len(order))]
+    ordered = tokens.repartitionByRange(*by).sortWithinPartitions(*by).drop("_order")
     return stored(ordered.mapInArrow(write, MANIFEST), "token-manifest")
 
 
@@ -263,10 +269,10 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
     return placed.repartition(max(1, manifest.count()), "file").mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def token_digests(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Write the token files of `docs` and report every document as read back."""
+def token_digests(docs: DataFrame, tokenizer: str | None = None, order: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Write the token files of `docs`, sorted by `order`, and report every document as read back."""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    manifest = write_token_files(docs, fresh_scratch(docs.sparkSession, "token-files"), tokenizer, end_id=2)
+    manifest = write_token_files(docs, fresh_scratch(docs.sparkSession, "token-files"), tokenizer, end_id=2, order=order)
     return read_token_files(manifest).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

@@ -14,6 +14,9 @@ from bourse.llm.token_files import token_digests
 from bourse.llm.toxicity import without_toxic
 from bourse.sources.tables import read_landed
 
+#: Column that carries the training order from the mix to the token files.
+MOMENT = "_moment"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that a model of the labelled ones doesn't find toxic."""
@@ -31,13 +34,14 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents in training order, repeated or left out as their source's weight asks."""
-    return training_order(docs)
+    """Documents in training order, repeated or left out as their source's weight asks,
+    and the moment of training at which each is due."""
+    return training_order(docs, moment=MOMENT)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token files of the documents, and each document's place in them."""
-    return token_digests(docs)
+    """Token files of the documents in training order, and each document's place in them."""
+    return token_digests(docs, order=(MOMENT, "doc_id"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from bourse.llm import decontamination, mixing, quality, sharding, shingle_join, token_files, toxicity
+from bourse.llm.storage import stored
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, target string, _size string"
 WORDS = [a + b + c for a in "bdfklmnt" for b in "aeiou" for c in ("n", "r", "st", "é")]
@@ -177,6 +178,15 @@ def test_training_order_keeps_columns_and_repeats(documents):
     assert out.columns == documents.columns and out.count() > 0
 
 
+def test_token_files_keep_the_training_order(spark, documents):
+    import corpus_pipeline
+    mix = stored(corpus_pipeline.mix_sources(spark, documents, ""), "mix")
+    want = [r.doc_id for r in sorted(mix.select("_moment", "doc_id").collect())]
+    files = corpus_pipeline.write_tokens(spark, mix.repartition(5), "").collect()
+    assert [r.doc_id for r in sorted(files, key=lambda r: r.start)] == want
+    assert want != sorted(want) and len(set(want)) < len(want)
+
+
 def test_pairs_of_terms_decide():
     """Made-up labels: term 1 is bad only together with term 2."""
     rng = np.random.default_rng(0)
