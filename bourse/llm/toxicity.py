@@ -21,8 +21,10 @@ from bourse.sources.tables import read_landed
 BUCKETS = 1 << 22
 #: Labelled documents to learn from, at most; they are drawn by a hash of their id.
 SAMPLE = 16_000
-#: Words that tell the labels apart best and enter the model.
-TERMS = 256
+#: Labelled documents that a term must be in for the model to learn about it.
+USES = 3
+#: Pairs of document and term that one step of learning looks at.
+PAIRS = 1 << 17
 STEMS = (4, 5, 6)
 
 _LOWER = np.arange(256, dtype=np.uint64)
@@ -65,42 +67,57 @@ class FactorizationMachine:
     def __init__(self, factors: int = 4, penalty: float = 2e-5, steps: int = 200, rate: float = 0.05):
         self.factors, self.penalty, self.steps, self.rate = factors, penalty, steps, rate
 
-    @staticmethod
-    def _sums(values: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
-        """Sum of values by group; groups are sorted."""
-        out = np.zeros((count, *values.shape[1:]))
-        if len(groups):
-            first = np.flatnonzero(np.diff(groups, prepend=-1))
-            out[groups[first]] = np.add.reduceat(values, first)
-        return out
-
     def fit(self, row: np.ndarray, bucket: np.ndarray, label: np.ndarray) -> FactorizationMachine:
-        """Learn from (row, bucket) pairs and a label of 0 or 1 for each row."""
+        """Learn from (row, bucket) pairs, sorted by row, and a label of 0 or 1 for each row.
+
+        Every term in at least `USES` rows enters the model.  Terms that tell the labels
+        apart by themselves move at the full rate, others slower: hundreds of them meet in
+        a text, and would drown the few that matter if all moved at once.
+        """
         share = np.clip(label.mean() if len(label) else 0.0, 1e-3, 1 - 1e-3)
-        uses = np.bincount(bucket, minlength=BUCKETS).astype(float)
-        positive = np.bincount(bucket, weights=label[row], minlength=BUCKETS)
-        strength = np.where(uses >= 3, (positive - share * uses) ** 2 / np.maximum(share * uses, 1), 0)
-        best = np.sort(np.argsort(-strength, kind="stable")[:TERMS])
-        self.terms = best[strength[best] > 0]
-        self.bias = float(np.log(share / (1 - share)))
-        generator = np.random.default_rng(1)
-        self.weights = np.zeros((len(self.terms), 1 + self.factors))
-        self.weights[:, 1:] = generator.normal(0, 0.05, (len(self.terms), self.factors))
+        uses = np.bincount(bucket, minlength=BUCKETS)
+        self.terms = np.flatnonzero(uses >= USES)
+        expected = share * uses[self.terms]
+        positive = np.bincount(bucket, weights=label[row], minlength=BUCKETS)[self.terms]
+        strength = ((positive - expected) ** 2 / np.maximum(expected, 1)) ** 2
         row, term = self._terms(row, bucket)
-        by_term = np.argsort(term, kind="stable")
-        first = second = np.zeros((len(self.terms) + 1, 1 + self.factors))
-        for step in range(1, self.steps + 1):  # Adam over all rows
-            score, total = self._raw(row, term, len(label))
-            error = (1 / (1 + np.exp(-score)) - label) / max(1, len(label))
-            slope = np.concatenate([np.ones((len(row), 1)), total[row] - self.weights[term, 1:]], axis=1) * error[row, None]
-            slope = self._sums(slope[by_term], term[by_term], len(self.terms)) + self.penalty * self.weights
-            slope = np.concatenate([slope, np.full((1, 1 + self.factors), error.sum())])
-            first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope ** 2
-            move = self.rate * first / (1 - 0.9 ** step) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
-            self.weights -= move[:-1]
-            self.bias -= move[-1, 0]
+        speed = np.maximum(len(label) / max(1, len(label), len(row)), strength / (strength + 400))
+        self.bias = float(np.log(share / (1 - share)))
+        self.weights = np.random.default_rng(1).normal(0, 0.05, (1 + self.factors, len(self.terms))) * speed
+        self.weights[0] = 0
+        parts = self._parts(row, term, label)
+        first, second = np.zeros_like(self.weights), np.zeros_like(self.weights)
+        bias_first = bias_second = 0.0
+        for step in range(1, self.steps + 1):  # Adam, on the terms of one part at a time
+            labels, row, term, used = parts[step % len(parts)]
+            weights = self.weights[:, used]
+            score, totals = self._raw(weights, row, term, len(labels))
+            error = (1 / (1 + np.exp(-score)) - labels) / max(1, len(labels))
+            slope = np.empty_like(weights)
+            slope[0] = np.bincount(term, error[row], len(used))
+            for k, total in enumerate(totals, 1):
+                slope[k] = np.bincount(term, (error * total)[row], len(used)) - weights[k] * slope[0]
+            slope += self.penalty * weights
+            first[:, used] = 0.9 * first[:, used] + 0.1 * slope
+            second[:, used] = 0.99 * second[:, used] + 0.01 * slope ** 2
+            bias_first, bias_second = 0.9 * bias_first + 0.1 * error.sum(), 0.99 * bias_second + 0.01 * error.sum() ** 2
+            move = lambda one, two: self.rate * one / (1 - 0.9 ** step) / (np.sqrt(two / (1 - 0.99 ** step)) + 1e-8)
+            self.weights[:, used] = weights - speed[used] * move(first[:, used], second[:, used])
+            self.bias -= float(move(bias_first, bias_second))
         return self
 
+    @staticmethod
+    def _parts(row: np.ndarray, term: np.ndarray, label: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+        """All rows in parts of about `PAIRS` pairs: labels, each pair's row and term within
+        the part, and the part's terms."""
+        count, parts = max(1, -(-len(row) // PAIRS)), []
+        dealt = (row % count).astype(np.min_scalar_type(count))
+        cuts = np.cumsum(np.bincount(dealt, minlength=count))[:-1]
+        for part, own in enumerate(np.split(np.argsort(dealt, kind="stable"), cuts)):
+            used, place = np.unique(term[own], return_inverse=True)
+            parts.append((label[part::count], (row[own] // count).astype(np.int32), place.astype(np.int32), used))
+        return parts
+
     def known(self) -> np.ndarray:
         """A flag for each bucket: whether it is in the model."""
         flags = np.zeros(BUCKETS, dtype=bool)
@@ -110,19 +127,20 @@ class FactorizationMachine:
     def _terms(self, row: np.ndarray, bucket: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not len(self.terms):
             return row[:0], bucket[:0]
-        slot = np.minimum(np.searchsorted(self.terms, bucket), len(self.terms) - 1)
+        slot = np.minimum(np.searchsorted(self.terms, bucket), len(self.terms) - 1).astype(np.int32)
         known = self.terms[slot] == bucket
         return row[known], slot[known]
 
-    def _raw(self, row: np.ndarray, term: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        weights = self.weights[term]
-        sums = self._sums(np.concatenate([weights, weights[:, 1:] ** 2], axis=1), row, count)
-        total, squares = sums[:, 1:1 + self.factors], sums[:, 1 + self.factors:]
-        return np.clip(self.bias + sums[:, 0] + (total ** 2 - squares).sum(1) / 2, -30, 30), total
+    def _raw(self, weights: np.ndarray, row: np.ndarray, term: np.ndarray, count: int) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Each row's log-odds, and its sum of each factor."""
+        alone = weights[0] - (weights[1:] ** 2).sum(0) / 2
+        totals = [np.bincount(row, factor[term], count) for factor in weights[1:]]
+        score = self.bias + np.bincount(row, alone[term], count) + sum(total ** 2 for total in totals) / 2
+        return np.clip(score, -30, 30), totals
 
     def score(self, row: np.ndarray, bucket: np.ndarray, count: int) -> np.ndarray:
         """Probability of label 1 for each of `count` rows."""
-        return 1 / (1 + np.exp(-self._raw(*self._terms(row, bucket), count)[0]))
+        return 1 / (1 + np.exp(-self._raw(self.weights, *self._terms(row, bucket), count)[0]))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> FactorizationMachine:
@@ -147,18 +165,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Fa
         rows = pa.Table.from_batches(batches, _LABELLED).sort_by("doc_id").combine_chunks()
         lists = rows["buckets"].combine_chunks() if rows.num_rows else pa.array([], pa.list_(pa.int32()))
         counts = np.diff(lists.offsets.to_numpy()) if rows.num_rows else np.zeros(0, dtype=int)
-        row = np.repeat(np.arange(rows.num_rows), counts)
-        model = FactorizationMachine().fit(row, lists.flatten().to_numpy().astype(np.int64), rows["toxic"].to_numpy())
-        yield pa.RecordBatch.from_arrays([pa.array([model.bias]), pa.array([model.terms.tolist()], pa.list_(pa.int64())),
-                                          pa.array([model.weights.ravel().tolist()], pa.list_(pa.float64()))],
-                                         ["bias", "terms", "weights"])
+        row = np.repeat(np.arange(rows.num_rows, dtype=np.int32), counts)
+        model = FactorizationMachine().fit(row, lists.flatten().to_numpy(), rows["toxic"].to_numpy())
+        yield pa.RecordBatch.from_arrays([pa.array([model.bias]), pa.array([model.terms.astype("<i8").tobytes()]),
+                                          pa.array([model.weights.astype("<f4").tobytes()])], ["bias", "terms", "weights"])
 
     rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("doc_id", "toxic", "text")
     rows = rows.mapInArrow(buckets, "doc_id long, toxic int, buckets array<int>").repartition(1)
-    found = rows.mapInArrow(fit, "bias double, terms array<long>, weights array<double>").first()
+    found = rows.mapInArrow(fit, "bias double, terms binary, weights binary").first()
     model = FactorizationMachine()
-    model.bias, model.terms = found.bias, np.array(found.terms, dtype=np.int64)
-    model.weights = np.array(found.weights).reshape(-1, 1 + model.factors)
+    model.bias, model.terms = found.bias, np.frombuffer(found.terms, dtype="<i8")
+    model.weights = np.frombuffer(found.weights, dtype="<f4").reshape(1 + model.factors, -1)
     return model
 
 

@@ -197,6 +197,14 @@ def test_pairs_of_terms_decide():
     assert ((score >= 0.5) == label).mean() > 0.99
 
 
+def test_every_term_in_use_is_learned():
+    """Made-up labels: each of 600 rare terms makes a row bad, 600 others don't."""
+    row = np.arange(12_000)
+    bucket, label = row % 1200, row % 2
+    score = toxicity.FactorizationMachine().fit(row, bucket, label).score(row, bucket, len(row))
+    assert ((score >= 0.5) == label).all()
+
+
 def test_toxicity_on_held_out_documents(spark):
     """Made-up insults stand for toxic words."""
     rng = random.Random(4)
