@@ -1,7 +1,7 @@
 """Word hashes of whole text columns, computed on the column's bytes.
 
 A word is a run of bytes outside a set of ASCII delimiters, so UTF-8 texts
-can be cut without decoding them.  A-Z count as a-z.  Each word becomes a
+can be cut without decoding them.  A-Z count as a-z unless asked otherwise.  Each word becomes a
 64-bit hash; equal words have equal hashes everywhere, and two different
 words share one with a chance of about 2^-64.
 """
@@ -18,7 +18,8 @@ SEGMENT = 1 << 20
 
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
-_BYTE_VALUES = np.random.default_rng(20250101).integers(1, 1 << 63, 256, dtype=np.uint64)
+_EXACT_VALUES = np.random.default_rng(20250101).integers(1, 1 << 63, 256, dtype=np.uint64)
+_BYTE_VALUES = _EXACT_VALUES.copy()
 _BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]
 
 
@@ -92,11 +93,16 @@ def _segments(inside: np.ndarray) -> Iterator[tuple[int, int]]:
 
 class Words:
     """All words of a text column: `hashes`, `first` and `last` byte in `data`,
-    and `rows`, where each row's words start (one more entry than rows)."""
-
-    def __init__(self, column: pa.Array | pa.ChunkedArray, classes: np.ndarray, cuts: np.ndarray | None = None):
-        """`cuts[a, b]` True also ends a word between bytes of classes a and b."""
+    `rows`, where each row's words start, and `bounds`, where its bytes do (one
+    more entry each than rows)."""
+
+    def __init__(self, column: pa.Array | pa.ChunkedArray, classes: np.ndarray, cuts: np.ndarray | None = None,
+                 exact: bool = False):
+        """`cuts[a, b]` True also ends a word between bytes of classes a and b.
+        `exact` tells A-Z from a-z."""
+        values = _EXACT_VALUES if exact else _BYTE_VALUES
         self.data, rows = text_bytes(column)
+        self.bounds = rows
         kinds = classes[self.data]
         inside = kinds > 0
         apart = ~inside[:-1] | ~inside[1:]
@@ -113,7 +119,7 @@ class Words:
             i, j = np.searchsorted(self.first, [start, stop])
             up, down = _Powers.upto(stop - start)
             sums = np.zeros(stop - start + 1, dtype=np.uint64)
-            np.cumsum(_BYTE_VALUES[self.data[start:stop]] * up[:stop - start], out=sums[1:])
+            np.cumsum(values[self.data[start:stop]] * up[:stop - start], out=sums[1:])
             first = self.first[i:j] - start
             self.hashes[i:j] = mix((sums[self.last[i:j] + 1 - start] - sums[first]) * down[first])
 
