@@ -82,12 +82,14 @@ def _hashes(table: pa.Table) -> list[np.ndarray]:
 def _seen_twice(table: pa.Table) -> pa.Table:
     """For each block of a bucket: those of its hashes that the bucket got twice or more."""
     parts = _hashes(table)
-    values, counts = np.unique(np.concatenate(parts), return_counts=True)
-    values = values[counts > 1]
-    found = [np.unique(part[np.isin(part, values)]) for part in parts]
-    kept = [i for i, part in enumerate(found) if len(part)]
-    return pa.table({"block": table.column("block").take(pa.array(kept, pa.int64())),
-                     "hashes": pa.array([found[i].tobytes() for i in kept], pa.binary())})
+    hashes, owner = np.concatenate(parts), np.repeat(np.arange(len(parts)), [len(part) for part in parts])
+    _, which, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    kept = counts[which] > 1
+    kept[1:] &= (np.diff(owner) > 0) | (hashes[1:] != hashes[:-1])  # a block's own repeats come back once
+    found = np.split(hashes[kept], np.searchsorted(owner[kept], np.arange(1, len(parts))))
+    some = [i for i, part in enumerate(found) if len(part)]
+    return pa.table({"block": table.column("block").take(pa.array(some, pa.int64())),
+                     "hashes": pa.array([found[i].tobytes() for i in some], pa.binary())})
 
 
 def _answers(table: pa.Table) -> np.ndarray:
