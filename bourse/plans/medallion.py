@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from bourse.operators import bars as bar_ops
 from bourse.operators import kpis
 from bourse.operators import news as news_ops
-from bourse.plans import layers
+from bourse.plans import layers, updates
 from bourse.plans import monitoring as mon
 from bourse.plans.warehouse import publish_tables
 from bourse.session import fresh_scratch
-from bourse.sources.lake import export_csv, layer_path, path_exists, read_layer
+from bourse.sources.lake import current_loads, export_csv, read_layer
 from bourse.sources.tables import read_landed
 
 # Written table name per stage; bronze and silver share the names.
@@ -42,12 +42,13 @@ class MedallionRun:
         self.batch_id = batch_id
         self.metrics: list[dict] = []
 
-    def path(self, layer: str, table_name: str) -> str:
-        return layer_path(self.out_dir, layer, table_name)
+    def exists(self, layer: str, table_name: str) -> bool:
+        return bool(current_loads(self.spark, self.out_dir, layer, table_name))
 
     def stored(self, layer: str, table_name: str) -> DataFrame:
         """A written table without its lineage stamps."""
-        return read_layer(self.spark, self.out_dir, layer, table_name)
+        table = read_layer(self.spark, self.out_dir, layer, table_name)
+        return updates.as_bars(table) if (layer, table_name) == ("bronze", BARS) else table
 
     def _write(self, layer: str, table_name: str, df: DataFrame, source: str | None = None) -> None:
         self.metrics.append(mon.write_and_measure(self.spark, df, self.out_dir, layer, table_name,
@@ -57,12 +58,13 @@ class MedallionRun:
         """Land bronze bars, headlines (with their fetch position, which
         silver uses to pick the surviving forum) and the index digest.
         Without ``refresh`` existing bronze tables are reused as they are."""
-        have = all(path_exists(self.spark, self.path("bronze", t)) for t in (BARS, HEADLINES, DIGEST))
+        have = all(self.exists("bronze", t) for t in (BARS, HEADLINES, DIGEST))
         if have and not refresh:
             for t in (BARS, HEADLINES, DIGEST):
-                self.metrics.append(mon.measure_stored(self.spark, self.path("bronze", t), "bronze", t))
+                self.metrics.append(mon.measure_stored(self.spark, self.out_dir, "bronze", t))
             return
-        self._write("bronze", BARS, layers.bronze_bars(self.spark, self.root), "flat_files")
+        day_aggs = read_landed(self.spark, self.root, "day_aggs")
+        self._write("bronze", BARS, updates.storable_bars(updates.vendor_bars(day_aggs)), "flat_files")
         self._write("bronze", HEADLINES, layers.bronze_news_full(self.spark, self.root), "forum_posts")
         export_csv(self.stored("bronze", HEADLINES).select(*layers.NEWS_COLUMNS),
                    os.path.join(self.out_dir, "exports", HEADLINES))
@@ -150,5 +152,4 @@ def layer_summary(spark: SparkSession, root: str) -> DataFrame:
 def layer_gate(spark: SparkSession, root: str) -> DataFrame:
     out_dir = fresh_scratch(spark, "lake")
     run = run_layers(spark, root, out_dir, "gate")
-    return mon.layer_gate(run.metrics_frame(),
-                          path_exists(spark, run.path("gold", GOLD)))
+    return mon.layer_gate(run.metrics_frame(), run.exists("gold", GOLD))

@@ -2,10 +2,8 @@
 of every bronze, silver and gold table, a per-layer gate and an append-only
 history keyed by batch id.
 
-The measured tables are written first and measured from what was written, so
-the numbers describe the stored table and not an in-memory plan.  Each
-measurement is one Spark aggregation over the written table; only the handful
-of per-table figures reach the driver.
+Rows and quality are observed while a table is written, and its size is what the
+file system says of the written files, so no table is read to be measured.
 """
 
 from __future__ import annotations
@@ -14,12 +12,12 @@ import datetime as _dt
 import os
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from bourse.sources.lake import path_exists, write_layer
+from bourse.sources.lake import current_loads, read_layer, stored_bytes, write_layer
 
 LAYERS = ("bronze", "silver", "gold")
 # Kind of data each table holds, as shown in the report.
@@ -38,55 +36,44 @@ METRIC_SCHEMA = T.StructType([
 REPORT_COLUMNS = ["layer", "table_name", "data_type", "row_count", "quality_score"]
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files under ``path`` (0 when it does not exist),
-    read from the file system's metadata, not from the data."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return 0
-    return int(fs.getContentSummary(hpath).getLength())
-
-
-def quality_of(layer: str, table: DataFrame) -> tuple[int, float]:
-    """(rows, score) of a stored table: bronze 1.0 when it has rows, silver
+def quality_of(layer: str) -> list[Column]:
+    """Aggregates for a layer's rows and score: bronze 1.0 when it has rows, silver
     the mean row ``quality_score``, gold the share of rows with a close."""
+    rows = F.count(F.lit(1))
     if layer == "silver":
-        agg = [F.count(F.lit(1)), F.avg("quality_score")]
+        score = F.avg("quality_score")
     elif layer == "gold":
-        agg = [F.count(F.lit(1)), F.avg(F.col("close").isNotNull().cast("double"))]
+        score = F.avg(F.col("close").isNotNull().cast("double"))
     else:
-        agg = [F.count(F.lit(1)), F.lit(None).cast("double")]
-    rows, mean = table.agg(*agg).first()
-    rows = int(rows or 0)
-    if layer == "bronze":
-        return rows, 1.0 if rows > 0 else 0.0
-    return rows, float(mean) if mean is not None else 0.0
+        score = (rows > 0).cast("double")
+    return [rows.alias("rows"), F.coalesce(score, F.lit(0.0)).alias("score")]
 
 
 def write_and_measure(spark: SparkSession, df: DataFrame, lake: str, layer: str,
                       table_name: str, batch_id: str, source: str | None = None) -> dict:
     """Replace a layer table with ``df``, stamped, and measure it: write
     latency, stored size, cost, rows and quality."""
+    seen = Observation()
     start = time.perf_counter()
-    path = write_layer(df, lake, layer, table_name, batch_id, source)
+    load = write_layer(df.observe(seen, *quality_of(layer)), lake, layer, table_name, batch_id, source)
     latency_ms = round((time.perf_counter() - start) * 1000.0, 2)
-    return measure_stored(spark, path, layer, table_name, latency_ms)
+    return _metrics(layer, table_name, seen.get, stored_bytes(spark, [load.folder]), latency_ms)
 
 
-def measure_stored(spark: SparkSession, path: str, layer: str, table_name: str,
-                   latency_ms: float = 0.0) -> dict:
-    """Metrics of an already written table; a missing table scores 0."""
-    size = stored_bytes(spark, path)
-    if path_exists(spark, path):
-        rows, score = quality_of(layer, spark.read.parquet(path))
-    else:
-        rows, score = 0, 0.0
+def measure_stored(spark: SparkSession, lake: str, layer: str, table_name: str) -> dict:
+    """Metrics of a table that an earlier run wrote; a missing table scores 0."""
+    loads = current_loads(spark, lake, layer, table_name)
+    found = {"rows": 0, "score": 0.0}
+    if loads:
+        found = read_layer(spark, lake, layer, table_name).agg(*quality_of(layer)).first().asDict()
+    return _metrics(layer, table_name, found, stored_bytes(spark, [load.folder for load in loads]), 0.0)
+
+
+def _metrics(layer: str, table_name: str, found: dict, size: int, latency_ms: float) -> dict:
     return {"layer": layer, "table_name": table_name,
             "data_type": DATA_TYPES.get(table_name, "aggregated"),
-            "row_count": rows, "quality_score": score,
-            "storage_mb": round(size / (1024 * 1024), 4), "latency_ms": float(latency_ms),
+            "row_count": found["rows"], "quality_score": found["score"],
+            "storage_mb": round(size / (1024 * 1024), 4), "latency_ms": latency_ms,
             "cost_usd": round(size / (1024 ** 3) * COST_USD_PER_GIB, 6)}
 
 

@@ -60,6 +60,9 @@ TRADE_MESSAGE_BODY = T.StructType([
 BARS = _struct(("symbol", S), ("date", DT), ("open", D), ("high", D), ("low", D),
                ("close", D), ("volume", L), ("adj_close", D))
 BAR_COLUMNS = [f.name for f in BARS.fields]
+# Which row of which vendor file a stored bar comes from.
+VENDOR_VERSION = _struct(("landed_at", TS), ("source_file", S), ("ticker", S), ("open", D), ("high", D),
+                         ("low", D), ("close", D), ("volume", L))
 GOLD_COLUMNS = ["symbol", "date", "open", "high", "low", "close", "volume",
                 "daily_return_pct", "volatility_5d", "news_count", "avg_headline_length",
                 "finance_news_ratio", "market_direction", "computed_at"]

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bourse import schemas
-from bourse.plans import layers, updates
+from bourse.plans import updates
 from bourse.session import fresh_scratch
-from bourse.sources.lake import layer_path, path_exists, read_layer
+from bourse.sources.lake import current_loads, read_layer
 from bourse.sources.tables import read_landed, table_path
 from bourse.streaming.candles import daily_candles, minute_candles
 from bourse.streaming.sinks import VersionedTableSink, read_latest
@@ -89,8 +89,8 @@ def merge_candles(spark: SparkSession, root: str, lake: str, checkpoint: str) ->
     daily bars.  A candle replaces the whole bar of its day; a batch that is run
     again after a failure appends the same candles, which changes nothing."""
     def merge(candles: DataFrame, batch: int) -> None:
-        updates.upsert_bars(candles.select("symbol", F.col("trade_date").alias("date"), *LIVE_VALUES),
-                            lake, f"stream-{batch}", "trade_stream")
+        updates.upsert_candles(candles.select("symbol", F.col("trade_date").alias("date"), *LIVE_VALUES),
+                               lake, f"stream-{batch}")
 
     source, name = message_folder(spark, root)
     run_candle_stream(spark, source, lake, checkpoint, "day", file_glob=name, sink=merge)
@@ -100,11 +100,10 @@ def daily_bars_live(spark: SparkSession, root: str, lake: str | None = None) ->
     """The vendor's daily bars kept current by the trade stream.  A ``lake`` that
     holds them already only takes in the messages that landed since."""
     lake = lake or fresh_scratch(spark, "live-bars")
-    if not path_exists(spark, os.path.join(layer_path(lake, "bronze", updates.BARS), "_SUCCESS")):
-        vendor = layers.bronze_bars(spark, root).withColumn("volume", F.col("volume").cast("double"))
-        updates.upsert_bars(vendor, lake, "vendor", "flat_files")
+    if not current_loads(spark, lake, "bronze", updates.BARS):
+        updates.store_vendor_bars(read_landed(spark, root, "day_aggs"), lake, "vendor")
     merge_candles(spark, root, lake, os.path.join(lake, "checkpoints", "daily_candles"))
-    bars = read_layer(spark, lake, "bronze", updates.BARS, updates.BAR_KEYS, lineage=True)
+    bars = read_layer(spark, lake, "bronze", updates.BARS, lineage=True)
     return bars.select("symbol", "date", *LIVE_VALUES, F.col("_source").alias("source"))
 
 
