@@ -57,14 +57,16 @@ def _arcs(codes: str, node: tuple[int, str]) -> list[tuple[str, int, object]]:
 def cheapest_edits(codes: str) -> tuple[int, str]:
     """Cost and letters of the cheapest edits.
 
-    Every node starts a path once, the last ones first.  Later paths find the prices
-    that earlier ones left, so the work grows with the number of messages.
+    Every node starts a path once, the last ones first.  A path is done where it meets
+    a node that started one before, whose price is final, so the work grows with the
+    number of messages.
     """
     arcs = {(at, last): _arcs(codes, (at, last)) for at in range(len(codes), -1, -1) for last in _NEXT}
     prices: dict[object, int] = dict.fromkeys([*arcs, _END], 0)
+    final = {_END}
     for start in arcs:
         path = [start]
-        while path[-1] != _END:
+        while path[-1] not in final:
             node = path[-1]
             price, follower = min(((cost + prices[to], to) for _, cost, to in arcs[node]), key=lambda found: found[0])
             if prices[node] < price:
@@ -73,6 +75,7 @@ def cheapest_edits(codes: str) -> tuple[int, str]:
                     path.pop()
             else:
                 path.append(follower)
+        final.add(start)
     node, letters = (0, ""), []
     while node != _END:
         letter, node = min((letter, to) for letter, cost, to in arcs[node] if cost + prices[to] == prices[node])
