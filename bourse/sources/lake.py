@@ -8,8 +8,8 @@ readers pass over all before it.  A load counts from the moment its
 or compacting a table may therefore read the very table it writes.  One job at a
 time may write a table.
 
-Rows are stored by year of their day, so readers of a date range open only the
-years in it.  Each row carries four lineage columns that name the batch which
+Rows are stored by the year of their day, those of some large tables by the day
+itself, so readers of a date range open only what lies in it.  Each row carries four lineage columns that name the batch which
 wrote it.  Folders that later loads made obsolete stay until the storage's own
 retention rules remove them; :func:`obsolete_folders` lists them.
 """
@@ -37,7 +37,9 @@ REPLACES = {
 REMOVED = "removed"
 LINEAGE_COLUMNS = ["_batch_id", "_layer", "_processed_at", "_source"]
 # Folder names that Spark reads back as columns.
-WHOLE, LOAD, YEAR = "_whole", "_load", "_year"
+WHOLE, LOAD, SPAN = "_whole", "_load", "_span"
+# Tables whose rows are stored by day instead of by year.
+DAILY_TABLES = {("bronze", "trades")}
 
 
 class Load(NamedTuple):
@@ -89,18 +91,19 @@ def _write(df: DataFrame, lake: str, layer: str, table: str, whole: bool, day: s
     spark, path = df.sparkSession, layer_path(lake, layer, table)
     number = 1 + max((load.number for load in _loads(spark, path, finished=False)), default=0)
     load = Load(number, whole, f"{path}/{WHOLE}={int(whole)}/{LOAD}={number}")
-    year = F.year(day) if day in df.columns else F.lit(0)
-    # Rows of a year go to as few files as their size asks for.
-    df.withColumn(YEAR, year).hint("rebalance", F.col(YEAR)).write.partitionBy(YEAR).parquet(load.folder)
+    span = F.year(day) if (layer, table) not in DAILY_TABLES else F.date_format(day, "yyyyMMdd").cast("int")
+    # Rows of a span go to as few files as their size asks for.
+    (df.withColumn(SPAN, span if day in df.columns else F.lit(0)).hint("rebalance", F.col(SPAN))
+     .write.partitionBy(SPAN).parquet(load.folder))
     files, folder = _file_system(spark, load.folder)
     if not any(status.isDirectory() for status in files.listStatus(folder)):  # no rows: keep at least the columns
-        spark.createDataFrame([], df.schema).write.parquet(f"{load.folder}/{YEAR}=0")
+        spark.createDataFrame([], df.schema).write.parquet(f"{load.folder}/{SPAN}=0")
     return load
 
 
 def write_layer(df: DataFrame, lake: str, layer: str, table: str, batch_id: str,
                 source: str | None = None, append: bool = False, day: str = "date") -> Load:
-    """Store rows stamped with batch, layer, time and source, by year of ``day``.
+    """Store rows stamped with batch, layer, time and source, by span of ``day``.
 
     Without ``append`` they replace the table, which ``df`` may read."""
     stamped = df.withColumns({
@@ -112,7 +115,7 @@ def write_layer(df: DataFrame, lake: str, layer: str, table: str, batch_id: str,
 def read_loads(spark: SparkSession, lake: str, layer: str, table: str, after: int = 0,
                since: _dt.date | None = None, until: _dt.date | None = None, day: str = "date") -> DataFrame:
     """All rows of the loads numbered above ``after``, with their load's number, from
-    ``since`` to ``until`` where given; only the years between them are opened."""
+    ``since`` to ``until`` where given; only the spans between them are opened."""
     loads = current_loads(spark, lake, layer, table)
     if not loads:
         raise FileNotFoundError(f"no finished load of {layer_path(lake, layer, table)}")
@@ -122,8 +125,9 @@ def read_loads(spark: SparkSession, lake: str, layer: str, table: str, after: in
         rows = rows.where(F.lit(False))
     for bound, is_in in ((since, lambda c, d: c >= d), (until, lambda c, d: c <= d)):
         if bound is not None:
-            rows = rows.where(is_in(F.col(YEAR), bound.year) & is_in(F.col(day), F.lit(bound)))
-    return rows.drop(WHOLE, YEAR)
+            span = int(f"{bound:%Y%m%d}") if (layer, table) in DAILY_TABLES else bound.year
+            rows = rows.where(is_in(F.col(SPAN), span) & is_in(F.col(day), F.lit(bound)))
+    return rows.drop(WHOLE, SPAN)
 
 
 def present_rows(rows: DataFrame, keys: list[str] | None) -> DataFrame:

@@ -13,6 +13,7 @@ from bourse.session import fresh_scratch
 from bourse.sources.lake import current_loads, read_layer
 from bourse.sources.tables import read_landed, table_path
 from bourse.streaming.candles import daily_candles, minute_candles
+from bourse.streaming.minute_bars import CLOSE_AFTER_SEC, MinuteBars, late_repairs, run_minute_bars
 from bourse.streaming.sinks import VersionedTableSink, read_latest
 from bourse.streaming.trades import flatten_trades
 
@@ -43,7 +44,7 @@ def run_candle_stream(spark: SparkSession, source_folder: str, table_path_: str,
     changed candle, including the still-open one at the end of a bounded run.
     ``sink`` takes each batch of candles and its number in place of the table.
     """
-    trades = flatten_trades(read_message_stream(spark, source_folder, file_glob))
+    trades = flatten_trades(read_message_stream(spark, source_folder, file_glob), dedupe=False)
     out = daily_candles(trades) if mode == "day" else minute_candles(trades, bucket_sec)
     query = (out.writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint)
@@ -107,6 +108,15 @@ def daily_bars_live(spark: SparkSession, root: str, lake: str | None = None) ->
     return bars.select("symbol", "date", *LIVE_VALUES, F.col("_source").alias("source"))
 
 
+def late_trade_repair(spark: SparkSession, root: str, wait_sec: int = CLOSE_AFTER_SEC) -> DataFrame:
+    """Minute candles that late trades corrected, after all landed messages were streamed."""
+    lake = fresh_scratch(spark, "minute-bars")
+    source, name = message_folder(spark, root)
+    run_minute_bars(spark, read_message_stream(spark, source, name), MinuteBars(spark, lake, wait_sec),
+                    os.path.join(lake, "checkpoints", "minute_bars"), every=None)
+    return late_repairs(spark, lake, wait_sec)
+
+
 def trades_flatten(spark: SparkSession, root: str) -> DataFrame:
     """Batch read of the landed messages, flattened to trades."""
     return flatten_trades(read_landed(spark, root, "trade_messages"))

@@ -24,12 +24,14 @@ class VersionedTableSink:
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         rows = batch.withColumn("_source", F.lit(self.source_label)).withColumn(
             "_processed_at", F.current_timestamp())
+        if not self.csv_path:
+            rows.write.mode("overwrite").parquet(os.path.join(self.path, f"epoch={int(epoch_id)}"))
+            return
         rows = rows.persist()
         try:
             rows.write.mode("overwrite").parquet(os.path.join(self.path, f"epoch={int(epoch_id)}"))
-            if self.csv_path:
-                (rows.drop("_source", "_processed_at").write.mode("overwrite")
-                 .option("header", True).csv(os.path.join(self.csv_path, f"epoch={int(epoch_id)}")))
+            (rows.drop("_source", "_processed_at").write.mode("overwrite")
+             .option("header", True).csv(os.path.join(self.csv_path, f"epoch={int(epoch_id)}")))
         finally:
             rows.unpersist()
 

@@ -16,27 +16,26 @@ from bourse import schemas
 LATENESS = "1 hour"
 
 
-def flatten_trades(messages: DataFrame, dedupe: bool = True) -> DataFrame:
+def flatten_trades(messages: DataFrame, dedupe: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Trades of ``type == "trade"`` messages: symbol (the subscription),
     msg_offset, pos (index in ``data``), ts (UTC, from epoch ms), price and size
-    (0 when missing).  A replayed msg_offset counts once.
-
-    On a stream the replay check needs an event-time watermark, which must be
-    the one the downstream aggregation uses; use :func:`dedupe_stream` there
-    (``dedupe`` applies to batch reads only)."""
-    msgs = messages
-    if dedupe and not messages.isStreaming:
-        msgs = messages.dropDuplicates(["msg_offset"])
+    (0 when missing), and the message's columns named in ``keep``.
+
+    A replayed msg_offset counts once; on a stream, if it comes within
+    ``LATENESS`` of the first.  Turn that off before :mod:`bourse.streaming.candles`,
+    which drops replays by the time column that its windows need."""
+    msgs = messages.dropDuplicates(["msg_offset"]) if dedupe and not messages.isStreaming else messages
     parsed = (msgs.withColumn("_m", F.from_json("message", schemas.TRADE_MESSAGE_BODY))
               .where(F.col("_m.type") == "trade"))
-    flat = parsed.select(F.col("subscription").alias("symbol"), "msg_offset",
+    flat = parsed.select(F.col("subscription").alias("symbol"), "msg_offset", *keep,
                          F.posexplode("_m.data").alias("pos", "_t"))
-    return flat.select(
+    trades = flat.select(
         "symbol", "msg_offset", F.col("pos").cast("int").alias("pos"),
         F.timestamp_millis(F.col("_t.t")).alias("ts"),
         F.col("_t.p").cast("double").alias("price"),
-        F.coalesce(F.col("_t.v"), F.lit(0.0)).cast("double").alias("size"),
+        F.coalesce(F.col("_t.v"), F.lit(0.0)).cast("double").alias("size"), *keep,
     ).where(F.col("ts").isNotNull())
+    return dedupe_stream(trades) if dedupe and messages.isStreaming else trades
 
 
 def dedupe_stream(trades: DataFrame, time_col: str = "ts", lateness: str = LATENESS) -> DataFrame:

@@ -181,7 +181,7 @@ def test_a_date_range_opens_only_its_years(spark, tmp_path, capsys):
     rows = read_layer(spark, str(tmp_path), "gold", "t", since=dt.date(2023, 7, 1), until=dt.date(2024, 12, 31))
     assert [r.n for r in rows.collect()] == [2024]
     rows.explain("formatted")
-    assert "PartitionFilters: [isnotnull(_year" in capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(_span" in capsys.readouterr().out
 
 
 def test_sql_values_are_passed_as_values(spark, tmp_path):
