@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from bourse.ml.datasets import NUMERIC_FEATURES, TRAIN
-from bourse.session import ensure_checkpoint_dir
+from bourse.ml.datasets import NUMERIC_FEATURES, TRAIN, text_key
 
 Z_NAMES = {"daily_return_pct": "z_return", "volatility_5d": "z_volatility",
            "news_count": "z_news_count", "finance_news_ratio": "z_finance_ratio"}
@@ -49,12 +48,6 @@ def scale(rows: DataFrame, keys: list[str], stats: DataFrame | None = None) -> D
     return joined.drop(*[f"_mean_{c}" for c in NUMERIC_FEATURES], *[f"_sd_{c}" for c in NUMERIC_FEATURES])
 
 
-def text_key(col) -> "F.Column":
-    """A compact join key standing for a whole text (SHA-256 of its UTF-8
-    bytes), so that long texts are not shuffled as join or grouping keys."""
-    return F.sha2(col, 256)
-
-
 def text_terms(texts: DataFrame, stop_words: list[str]) -> DataFrame:
     """(text_key, terms) for each distinct text that has any: (term, tf) of the
     unigrams and adjacent bigrams of the lower-cased word runs of 2+ characters,
@@ -74,15 +67,12 @@ def text_terms(texts: DataFrame, stop_words: list[str]) -> DataFrame:
             .groupBy("text_key").agg(F.collect_list(F.struct("term", "tf")).alias("terms")))
 
 
-def term_counts(rows: DataFrame, keys: list[str], stop_words: list[str]) -> DataFrame:
-    """(keys, row_key, role, term, tf).  Each distinct text is tokenised and
-    stored once (a day's headlines serve every symbol and every task).  Its terms
-    are spread over the rows only while they are read, so nothing that is stored
-    grows with the number of symbols."""
-    ensure_checkpoint_dir(rows.sparkSession)
-    terms = text_terms(rows.select("text").distinct(), stop_words).checkpoint()
-    return (rows.select(*keys, "row_key", "role", text_key(F.col("text")).alias("text_key"))
-            .join(terms, "text_key", "inner").select(*keys, "row_key", "role", F.inline("terms")))
+def term_counts(rows: DataFrame, keys: list[str], terms: DataFrame) -> DataFrame:
+    """(keys, row_key, role, term, tf), from the rows' text_key and the ``text_terms`` of
+    all texts.  Terms are spread over the rows only while they are read, so
+    nothing that is stored grows with the number of symbols."""
+    return (rows.select(*keys, "row_key", "role", "text_key").join(terms, "text_key", "inner")
+            .select(*keys, "row_key", "role", F.inline("terms")))
 
 
 def vocabulary(counts: DataFrame, rows: DataFrame, keys: list[str], min_df: int = 3,

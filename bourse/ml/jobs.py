@@ -1,7 +1,8 @@
 """Model jobs over a folder of landed tables.
 
-Row sets: ``training_set_symbol`` rows for every symbol except the index,
-and ``all_training_rows`` (the index through its digest) for the full run.
+Row sets: ``training_rows`` of every symbol except the index, and
+``all_training_rows`` (the index through its digest) for the full run.  Rows
+name their text by a key; each text is tokenised and stored once.
 """
 
 from __future__ import annotations
@@ -33,20 +34,21 @@ WALK_FORWARD_MIN_ROWS = 50
 KEYS = ["symbol"]
 
 
-def _rows(spark: SparkSession, root: str, include_index: bool = False) -> DataFrame:
-    if include_index:
-        return ds.all_training_rows(spark, root)
-    return ds.with_row_key(ds.training_set_symbol(spark, root))
-
-
-def roles(spark: SparkSession, root: str, holdout_year: int = ds.HOLDOUT_YEAR,
-          include_index: bool = False) -> DataFrame:
+def roles(tables: ds.TrainingTables, holdout_year: int = ds.HOLDOUT_YEAR) -> DataFrame:
     """Training rows with their role, checkpointed to the shared checkpoint
     folder: every model step reads them several times, and recomputing the
-    split adjustment and the daily text for each read would multiply the
-    work (and the plan) by the number of reads."""
+    split adjustment for each read would multiply the work (and the plan) by
+    the number of reads."""
+    ensure_checkpoint_dir(tables.bars.sparkSession)
+    return ds.temporal_roles(ds.training_rows(tables), holdout_year).checkpoint()
+
+
+def terms_of(tables: ds.TrainingTables, with_index: bool = False) -> DataFrame:
+    """Terms of every text of the training rows, stored once; ``with_index`` those of the
+    index too."""
+    spark = tables.bars.sparkSession
     ensure_checkpoint_dir(spark)
-    return ds.temporal_roles(_rows(spark, root, include_index), holdout_year).checkpoint()
+    return fx.text_terms(ds.all_texts(tables, with_index), fx.english_stop_words(spark)).checkpoint()
 
 
 class Prepared:
@@ -59,7 +61,7 @@ class Prepared:
     recomputing the text pipeline and survives lost executors.
     """
 
-    def __init__(self, rows: DataFrame, keys: list[str], stop_words: list[str],
+    def __init__(self, rows: DataFrame, keys: list[str], terms: DataFrame,
                  min_df: int = MIN_DF, max_features: int = MAX_FEATURES,
                  count_keys: list[str] | None = None, settings: list[tuple[int, int]] | None = None,
                  normalise: bool = True):
@@ -72,7 +74,7 @@ class Prepared:
         rows = rows.repartition(slots, *count_keys).checkpoint()
         self.rows = rows
         self.scaled = fx.scale(rows, count_keys)
-        counts = fx.term_counts(rows, count_keys, stop_words)
+        counts = fx.term_counts(rows, count_keys, terms)
         if settings:
             setting = F.explode(F.array(*[F.struct(F.lit(mf).alias("max_features"), F.lit(md).alias("min_df"))
                                           for mf, md in settings])).alias("_s")
@@ -83,60 +85,62 @@ class Prepared:
         self.design = mdl.design_rows(self.scaled, self.weights, self.vocab, keys).checkpoint()
 
 
-def _stop_words(spark: SparkSession) -> list[str]:
-    return fx.english_stop_words(spark)
-
-
 # ---- row sets -------------------------------------------------------------
 
 def training_set_gold(spark: SparkSession, root: str) -> DataFrame:
-    return ds.training_set_gold(spark, root)
+    return ds.training_set_gold(ds.landed_tables(spark, root))
 
 
 def training_set_symbol(spark: SparkSession, root: str) -> DataFrame:
-    return ds.training_set_symbol(spark, root)
+    return ds.training_set_symbol(ds.landed_tables(spark, root))
 
 
 def temporal_split(spark: SparkSession, root: str, holdout_year: int = ds.HOLDOUT_YEAR) -> DataFrame:
-    return roles(spark, root, holdout_year).select("symbol", "date", "role", "holdout_year")
+    return roles(ds.landed_tables(spark, root), holdout_year).select("symbol", "date", "role", "holdout_year")
 
 
 def scale_features(spark: SparkSession, root: str) -> DataFrame:
-    scaled = fx.scale(roles(spark, root), KEYS)
+    scaled = fx.scale(roles(ds.landed_tables(spark, root)), KEYS)
     return scaled.select("symbol", "date", "role", *mdl.Z_COLUMNS)
 
 
 def tfidf_features(spark: SparkSession, root: str, min_df: int = MIN_DF,
                    max_features: int = MAX_FEATURES) -> DataFrame:
-    r = roles(spark, root)
-    counts = fx.term_counts(r, KEYS, _stop_words(spark))
+    # A symbol has one row a day, so the date itself can stand for the row.
+    tables = ds.landed_tables(spark, root)
+    r = roles(tables).withColumn("row_key", F.col("date"))
+    counts = fx.term_counts(r, KEYS, terms_of(tables))
     vocab = fx.vocabulary(counts, r, KEYS, min_df, max_features).checkpoint()
-    w = fx.tfidf_weights(counts, vocab, KEYS)
-    dates = r.select("symbol", "row_key", "date")
-    return w.join(dates, ["symbol", "row_key"]).select("symbol", "date", "term", "weight")
+    return fx.tfidf_weights(counts, vocab, KEYS).select("symbol", F.col("row_key").alias("date"), "term", "weight")
 
 
 def time_series_folds(spark: SparkSession, root: str, n_splits: int = N_SPLITS) -> DataFrame:
-    train = roles(spark, root).where(F.col("role") == TRAIN).drop("role")
+    train = roles(ds.landed_tables(spark, root)).where(F.col("role") == TRAIN).drop("role")
     return ds.time_series_folds(train, n_splits).select("symbol", "fold", "date", "role")
 
 
 # ---- fits -----------------------------------------------------------------
 
-def _fit(spark: SparkSession, r: DataFrame):
-    prep = Prepared(r, KEYS, _stop_words(spark))
-    coefs = mdl.fit_models(prep.design, KEYS).checkpoint()
-    return prep, coefs
+def _rows_and_terms(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    tables = ds.landed_tables(spark, root)
+    return roles(tables), terms_of(tables)
+
 
+def _fit(r: DataFrame, terms: DataFrame):
+    prep = Prepared(r, KEYS, terms)
+    return prep, mdl.fit_models(prep.design, KEYS).checkpoint()
 
-def direction_fit(spark: SparkSession, root: str) -> DataFrame:
-    """Coefficients of one model per symbol (intercept included)."""
-    prep, coefs = _fit(spark, roles(spark, root))
+
+def direction_fit(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    """Coefficients of one model per symbol (intercept included), saved with what a
+    forecast needs besides."""
+    prep, coefs = _fit(*_rows_and_terms(spark, root))
+    save_models(prep, coefs, model_dir or fresh_scratch(spark, "models"))
     return mdl.coefficient_table(coefs, prep.vocab, KEYS).select("symbol", "feature", "coefficient")
 
 
-def _predictions(spark: SparkSession, r: DataFrame) -> DataFrame:
-    prep, coefs = _fit(spark, r)
+def _predictions(spark: SparkSession, root: str) -> DataFrame:
+    prep, coefs = _fit(*_rows_and_terms(spark, root))
     pred = mdl.score(prep.design, coefs, KEYS)
     meta = prep.rows.select("symbol", "row_key", "date", "holdout_year")
     return pred.join(meta, ["symbol", "row_key"])
@@ -146,14 +150,22 @@ PREDICTION_COLUMNS = ["symbol", "date", "label", "predicted_label", "probability
                       "holdout_year"]
 
 
-def direction_score(spark: SparkSession, root: str) -> DataFrame:
-    pred = _predictions(spark, roles(spark, root))
-    return pred.where(F.col("role") == TEST).select(*PREDICTION_COLUMNS)
+def save_predictions(predictions: DataFrame, path: str, batch_id: str, split: str | None = None) -> DataFrame:
+    """Write predictions with their batch and the kind of rows they are for; returns what was written."""
+    if split is not None:
+        predictions = predictions.withColumn("_split", F.lit(split))
+    predictions.withColumn("_batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(path)
+    return predictions.sparkSession.read.parquet(path)
+
+
+def direction_score(spark: SparkSession, root: str, path: str | None = None, batch_id: str = "holdout") -> DataFrame:
+    """Predictions for the holdout rows, stored under ``path``."""
+    pred = _predictions(spark, root).where(F.col("role") == TEST).select(*PREDICTION_COLUMNS)
+    return save_predictions(pred, path or fresh_scratch(spark, "predictions"), batch_id, "holdout").select(*PREDICTION_COLUMNS)
 
 
 def classification_metrics(spark: SparkSession, root: str) -> DataFrame:
-    pred = _predictions(spark, roles(spark, root))
-    return mdl.classification_metrics(pred, ["symbol", "role"])
+    return mdl.classification_metrics(_predictions(spark, root), ["symbol", "role"])
 
 
 def walk_forward_rows(r: DataFrame, min_rows: int = WALK_FORWARD_MIN_ROWS) -> DataFrame:
@@ -170,10 +182,19 @@ def walk_forward_rows(r: DataFrame, min_rows: int = WALK_FORWARD_MIN_ROWS) -> Da
     return tasks
 
 
-def walk_forward(spark: SparkSession, root: str, include_index: bool = False) -> DataFrame:
-    keys = ["symbol", "holdout_year"]
-    tasks = walk_forward_rows(_rows(spark, root, include_index))
-    prep = Prepared(tasks, keys, _stop_words(spark))
+def walk_forward(spark: SparkSession, root: str) -> DataFrame:
+    tables = ds.landed_tables(spark, root)
+    return walk_forward_predictions(ds.training_rows(tables), terms_of(tables))
+
+
+def walk_forward_predictions(rows: DataFrame, terms: DataFrame, params: DataFrame | None = None) -> DataFrame:
+    """Each qualifying year predicted from the rows before it.  ``params`` gives symbols
+    their own vocabulary size, minimum document frequency and C; chosen on all
+    train rows, they make the early years look somewhat better than they were."""
+    keys, tasks = ["symbol", "holdout_year"], walk_forward_rows(rows)
+    if params is not None:
+        keys, tasks = [*keys, "max_features", "min_df"], tasks.join(params, "symbol")
+    prep = Prepared(tasks, keys, terms)
     coefs = mdl.fit_models(prep.design, keys).checkpoint()
     pred = mdl.score(prep.design, coefs, keys).where(F.col("role") == TEST)
     dates = prep.rows.select("symbol", "holdout_year", "row_key", "date")
@@ -191,14 +212,13 @@ def signal_backtest(spark: SparkSession, root: str) -> DataFrame:
     return returns.signal_backtest(walk_forward(spark, root), market.split_adjusted_bars(spark, root))
 
 
-def forecast_rows(spark: SparkSession, root: str) -> DataFrame:
+def forecast_rows(tables: ds.TrainingTables) -> DataFrame:
     """Each symbol's latest bar as the row to forecast, with all earlier training
     rows; symbols with too few of these, or with one class in them, are left out."""
-    ensure_checkpoint_dir(spark)
     by_symbol = Window.partitionBy("symbol")
     latest = F.col("date") == F.max("date").over(by_symbol)
-    rows = (ds.symbol_features(spark, root).withColumn("role", F.when(latest, TEST).otherwise(TRAIN))
-            .where((F.col("role") == TEST) | F.col("text").isNotNull()).na.fill("", ["text"]))
+    rows = (ds.symbol_features(tables).withColumn("role", F.when(latest, TEST).otherwise(TRAIN))
+            .where((F.col("role") == TEST) | F.col("text_key").isNotNull()))
     past = F.when(F.col("role") == TRAIN, F.col("label"))
     fit = (rows.withColumn("train_rows", F.count(past).over(by_symbol)).withColumn("_ups", F.sum(past).over(by_symbol))
            .where((F.col("train_rows") >= MIN_TRAIN_ROWS) & (F.col("_ups") > 0) & (F.col("_ups") < F.col("train_rows"))))
@@ -212,11 +232,11 @@ def save_models(prep: Prepared, coefs: DataFrame, model_dir: str) -> None:
         table.write.mode("overwrite").parquet(os.path.join(model_dir, name))
 
 
-def score_with_saved(spark: SparkSession, model_dir: str, rows: DataFrame, keys: list[str]) -> DataFrame:
+def score_with_saved(spark: SparkSession, model_dir: str, rows: DataFrame, keys: list[str], terms: DataFrame) -> DataFrame:
     """Score rows with the stored models of their tasks."""
     coefs, vocab, scaling = [spark.read.parquet(os.path.join(model_dir, name))
                              for name in ("coefficients", "vocabulary", "scaling")]
-    weights = fx.tfidf_weights(fx.term_counts(rows, keys, _stop_words(spark)), vocab, keys)
+    weights = fx.tfidf_weights(fx.term_counts(rows, keys, terms), vocab, keys)
     return mdl.score(mdl.design_rows(fx.scale(rows, keys, scaling), weights, vocab, keys), coefs, keys)
 
 
@@ -224,15 +244,16 @@ def direction_forecast(spark: SparkSession, root: str, model_dir: str | None = N
     """Refit every symbol on all its history, save the models and forecast with
     them whether the session after the latest bar opens higher."""
     model_dir = model_dir or fresh_scratch(spark, "models")
-    rows = forecast_rows(spark, root)
-    save_models(*_fit(spark, rows), model_dir)
+    tables = ds.landed_tables(spark, root)
+    rows, terms = forecast_rows(tables), terms_of(tables)
+    save_models(*_fit(rows, terms), model_dir)
     latest = rows.where(F.col("role") == TEST)
-    return (score_with_saved(spark, model_dir, latest, KEYS)
+    return (score_with_saved(spark, model_dir, latest, KEYS, terms)
             .join(latest.select("symbol", "date", "train_rows"), "symbol")
             .select("symbol", "date", "train_rows", "probability_up", "predicted_label"))
 
 
-def grid_search_scores(spark: SparkSession, r: DataFrame, min_rows: int = TUNE_MIN_ROWS) -> DataFrame:
+def grid_search_scores(r: DataFrame, terms: DataFrame, min_rows: int = TUNE_MIN_ROWS) -> DataFrame:
     """Mean validation F1 of every grid setting per symbol with enough train
     rows; a fold without a fit (one class, empty vocabulary) scores 0."""
     train = r.where(F.col("role") == TRAIN).drop("role")
@@ -243,7 +264,7 @@ def grid_search_scores(spark: SparkSession, r: DataFrame, min_rows: int = TUNE_M
     # it down to each size (see nested_vocabulary_f1).
     settings = [(max(GRID_MAX_FEATURES), md) for md in GRID_MIN_DF]
     keys = ["symbol", "fold", "max_features", "min_df"]
-    prep = Prepared(folds, keys, _stop_words(spark), count_keys=["symbol", "fold"], settings=settings,
+    prep = Prepared(folds, keys, terms, count_keys=["symbol", "fold"], settings=settings,
                     normalise=False)
     group = ["symbol", "fold", "min_df"]
     f1 = mdl.nested_vocabulary_f1(prep.design.drop("max_features"), group, GRID_MAX_FEATURES, GRID_C)
@@ -270,7 +291,7 @@ def best_settings(scores: DataFrame) -> DataFrame:
 
 
 def grid_search(spark: SparkSession, root: str) -> DataFrame:
-    return best_settings(grid_search_scores(spark, roles(spark, root)))
+    return best_settings(grid_search_scores(*_rows_and_terms(spark, root)))
 
 
 def feature_importance(spark: SparkSession, root: str, top: int = 5) -> DataFrame:
@@ -316,18 +337,18 @@ class TrainingRun:
     recorded as skipped and does not stop the others.
 
     Symbols with enough train rows are tuned with the grid search, the others
-    use the default vocabulary size, minimum document frequency and C."""
-
-    def __init__(self, spark: SparkSession, root: str, symbols: list[str] | None = None,
-                 holdout_year: int = ds.HOLDOUT_YEAR, tune: bool = True):
-        from bourse.plans import layers
-        self.spark = spark
-        self.root = root
-        bars = layers.bronze_bars(spark, root).select("symbol").distinct()
+    use the default vocabulary size, minimum document frequency and C.  With
+    ``refit`` the saved models are fitted once more on all rows, those they were
+    evaluated on too; the metrics stay those of the evaluation."""
+
+    def __init__(self, tables: ds.TrainingTables, symbols: list[str] | None = None,
+                 holdout_year: int = ds.HOLDOUT_YEAR, tune: bool = True, refit: bool = False):
+        bars = tables.bars.select("symbol").distinct()
         if symbols is not None:
             bars = bars.where(F.col("symbol").isin([s.strip().upper() for s in symbols]))
-        rows = ds.all_training_rows(spark, root, symbols)
-        r = ds.temporal_roles(rows, holdout_year).join(bars, "symbol", "left_semi").checkpoint()
+        self.terms = terms_of(tables, with_index=True)
+        self.all_rows = ds.all_training_rows(tables, symbols).join(bars, "symbol", "left_semi").checkpoint()
+        r = ds.temporal_roles(self.all_rows, holdout_year).checkpoint()
         stats = r.groupBy("symbol").agg(
             F.count_if(F.col("role") == TRAIN).alias("train_rows"),
             F.count_if(F.col("role") == TEST).alias("test_rows"),
@@ -343,7 +364,7 @@ class TrainingRun:
         defaults = eligible.select("symbol", F.lit(MAX_FEATURES).alias("_mf0"), F.lit(MIN_DF).alias("_md0"),
                                    F.lit(mdl.DEFAULT_C).alias("_c0"))
         if tune:
-            best = best_settings(grid_search_scores(spark, r, TUNE_MIN_ROWS))
+            best = best_settings(grid_search_scores(r, self.terms, TUNE_MIN_ROWS))
             params = defaults.join(best, "symbol", "left")
         else:
             params = defaults.select("*", F.lit(None).cast("int").alias("max_features"),
@@ -355,11 +376,15 @@ class TrainingRun:
             F.coalesce("c", "_c0").cast("double").alias("c")).checkpoint()
         keys = ["symbol", "max_features", "min_df"]
         self.keys = keys
-        self.prep = Prepared(r.join(self.params, "symbol"), keys, _stop_words(spark))
+        self.prep = Prepared(r.join(self.params, "symbol"), keys, self.terms)
         self.coefs = mdl.fit_models(self.prep.design, keys).checkpoint()
         pred = mdl.score(self.prep.design, self.coefs, keys)
         meta = self.prep.rows.select("symbol", "row_key", "date", "holdout_year")
         self.predictions = pred.join(meta, ["symbol", "row_key"])
+        if refit:
+            everything = self.all_rows.withColumn("role", F.lit(TRAIN)).join(self.params, "symbol")
+            self.prep = Prepared(everything, keys, self.terms)
+            self.coefs = mdl.fit_models(self.prep.design, keys).checkpoint()
 
     def summary(self) -> DataFrame:
         test = mdl.classification_metrics(self.predictions.where(F.col("role") == TEST), ["symbol"])
@@ -388,21 +413,20 @@ class TrainingRun:
             path = os.path.join(out_dir, name)
             df.write.mode("overwrite").parquet(path)
             paths[name] = path
-        trained = self.status.where(F.col("reason").isNull()).select("symbol")
-        walked = (walk_forward(self.spark, self.root, include_index=True).join(trained, "symbol", "left_semi")
+        trained = self.all_rows.join(self.params.select("symbol"), "symbol", "left_semi")
+        walked = (walk_forward_predictions(trained, self.terms, self.params)
                   .withColumn("_split", F.lit("walk_forward")).checkpoint())
         holdout = (self.predictions.where(F.col("role") == TEST).select(*PREDICTION_COLUMNS)
                    .join(walked.select("symbol").distinct(), "symbol", "left_anti")
                    .withColumn("_split", F.lit("holdout")))
         paths["predictions"] = os.path.join(out_dir, "predictions")
-        (walked.unionByName(holdout).withColumn("_batch_id", F.lit(batch_id))
-         .write.mode("overwrite").parquet(paths["predictions"]))
+        save_predictions(walked.unionByName(holdout), paths["predictions"], batch_id)
         return paths
 
 
 def train_all_symbols(spark: SparkSession, root: str, out_dir: str | None = None,
-                      batch_id: str = "training") -> DataFrame:
+                      batch_id: str = "training", refit: bool = False) -> DataFrame:
     """Train every symbol, save the run and return each symbol's outcome."""
-    run = TrainingRun(spark, root)
+    run = TrainingRun(ds.landed_tables(spark, root), refit=refit)
     run.save(out_dir or fresh_scratch(spark, "models"), batch_id)
     return run.summary()

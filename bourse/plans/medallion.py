@@ -81,10 +81,12 @@ class MedallionRun:
         self._write("gold", GOLD, kpis.gold_daily_kpis(self.stored("silver", BARS),
                                                        self.stored("silver", HEADLINES)))
 
-    def train(self) -> dict[str, str]:
-        """Train and evaluate every symbol; save models, metrics and predictions."""
+    def train(self, **how) -> dict[str, str]:
+        """Train and evaluate every symbol on the stored layers; save models, metrics and
+        predictions.  ``how`` goes to the training run."""
+        from bourse.ml.datasets import stored_tables
         from bourse.ml.jobs import TrainingRun
-        run = TrainingRun(self.spark, self.root)
+        run = TrainingRun(stored_tables(self.spark, self.out_dir, read_landed(self.spark, self.root, "splits")), **how)
         return run.save(os.path.join(self.out_dir, "models"), self.batch_id)
 
     def publish(self, warehouse=None) -> DataFrame:

@@ -45,9 +45,9 @@ def test_tfidf_weights_match_direct_computation(spark):
     roles = ["train"] * 5 + ["test"]
     rows = spark.createDataFrame(
         [("A", i + 1, roles[i], t) for i, t in enumerate(texts)],
-        "symbol string, row_key int, role string, text string")
+        "symbol string, row_key int, role string, text string").withColumn("text_key", ds.text_key("text"))
     stops = ["on", "for"]
-    counts = fx.term_counts(rows, ["symbol"], stops)
+    counts = fx.term_counts(rows, ["symbol"], fx.text_terms(rows, stops))
     vocab = fx.vocabulary(counts, rows, ["symbol"], min_df=2, max_features=3)
     got = {(r["row_key"], r["term"]): r["weight"]
            for r in fx.tfidf_weights(counts, vocab, ["symbol"]).collect()}
@@ -105,7 +105,7 @@ def test_walk_forward_scores_each_qualifying_year_once(spark, small):
     from collections import Counter as _Counter
 
     from bourse.ml import jobs
-    rows = jobs.ds.training_set_symbol(spark, small).select("symbol", "date").collect()
+    rows = jobs.training_set_symbol(spark, small).select("symbol", "date").collect()
     per_year = _Counter((r["symbol"], r["date"].year) for r in rows)
     pred = jobs.walk_forward(spark, small).collect()
     keys = [(r["symbol"], r["date"]) for r in pred]
@@ -142,7 +142,8 @@ def test_holdout_scores_equal_the_fitted_model_applied_by_hand(spark, small):
 def test_idf_counts_train_rows_without_terms(spark):
     rows = spark.createDataFrame([("A", 1, "train", "rally"), ("A", 2, "train", "rally"), ("A", 3, "train", "rally"),
                                   ("A", 4, "train", "the on")], "symbol string, row_key int, role string, text string")
-    counts = fx.term_counts(rows, ["symbol"], ["the", "on"])
+    rows = rows.withColumn("text_key", ds.text_key("text"))
+    counts = fx.term_counts(rows, ["symbol"], fx.text_terms(rows, ["the", "on"]))
     assert math.isclose(fx.vocabulary(counts, rows, ["symbol"]).first()["idf"], math.log(5 / 4) + 1)
 
 

@@ -76,7 +76,8 @@ def test_sentiment_counts_add_up_to_the_headlines(spark, small):
 
 def test_saved_models_give_the_forecast_again(spark, small, tmp_path):
     first = ml_jobs.direction_forecast(spark, small, str(tmp_path)).collect()
-    latest = ml_jobs.forecast_rows(spark, small).where("role = 'test'")
-    again = ml_jobs.score_with_saved(spark, str(tmp_path), latest, ["symbol"]).collect()
+    tables = ml_jobs.ds.landed_tables(spark, small)
+    latest = ml_jobs.forecast_rows(tables).where("role = 'test'")
+    again = ml_jobs.score_with_saved(spark, str(tmp_path), latest, ["symbol"], ml_jobs.terms_of(tables)).collect()
     assert first and all(r.train_rows >= 50 for r in first)
     assert same_rows([(r.symbol, r.probability_up) for r in first], [(r.symbol, r.probability_up) for r in again])
