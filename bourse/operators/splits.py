@@ -47,25 +47,35 @@ def clean_splits(splits: DataFrame) -> DataFrame:
             .where((F.col("ratio") != 1.0) & (F.col("ratio") > 0)))
 
 
-def symbol_splits(splits: DataFrame, aliases=None) -> DataFrame:
+def symbol_splits(splits: DataFrame, aliases=None, within_days: int | None = None) -> DataFrame:
     """Splits of every symbol, including those filed under an alias; repeats
-    of one ratio collapse to the latest ex-date."""
+    of one ratio collapse to the latest ex-date.
+
+    With ``within_days`` only filings that follow the one before within so many days
+    are repeats, so that two equal splits years apart both count."""
     clean = clean_splits(splits)
     links = alias_table(splits.sparkSession, aliases)
     own = clean.withColumn("symbol", F.col("filed_under"))
-    via_alias = clean.join(F.broadcast(links), "filed_under")
-    return own.unionByName(via_alias).groupBy("symbol", "ratio").agg(F.max("ex_date").alias("ex_date"))
-
-
-def split_events(bars: DataFrame, splits: DataFrame, aliases=None) -> DataFrame:
+    filed = own.unionByName(clean.join(F.broadcast(links), "filed_under"))
+    keys = ["symbol", "ratio"]
+    if within_days is not None:
+        # Filings of one symbol and ratio are few; each gap that is too long starts a new split.
+        w = Window.partitionBy(*keys).orderBy("ex_date")
+        apart = F.coalesce(F.datediff("ex_date", F.lag("ex_date").over(w)) > within_days, F.lit(False)).cast("int")
+        filed = filed.withColumn("_apart", apart).withColumn("_split", F.sum("_apart").over(w))
+        keys.append("_split")
+    return filed.groupBy(*keys).agg(F.max("ex_date").alias("ex_date")).select("symbol", "ratio", "ex_date")
+
+
+def split_events(bars: DataFrame, splits: DataFrame, aliases=None, within_days: int | None = None) -> DataFrame:
     """Each split of a symbol with bars, snapped to the session where prices
     actually change.
 
     effective_date is the first bar on or after ex_date with a close (ex_date
     itself when there is none); when that close and the next session's close
     are positive and their ratio matches the split within 8%, the next
-    session is used instead."""
-    events = symbol_splits(splits, aliases)
+    session is used instead.  ``within_days``: see :func:`symbol_splits`."""
+    events = symbol_splits(splits, aliases, within_days)
     # Bars without a date or close only tell that the symbol has bars: they
     # come last and carry nothing.
     usable = F.col("date").isNotNull() & F.col("close").isNotNull()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bourse.operators import reports
 from bourse.plans import layers, news
+from bourse.plans.market import latest_chain_count
 from bourse.sources.tables import read_landed
 
 DAYS_PER_YEAR = 365.25
@@ -60,10 +61,10 @@ WITH per_symbol AS (
   UNION ALL SELECT 'earnings_calendar', act_symbol, count(*) FROM earnings_calendar GROUP BY 2
   UNION ALL SELECT 'securities', act_symbol, count(*) FROM securities GROUP BY 2
   UNION ALL SELECT 'trade_messages', subscription, count(*) FROM trade_messages GROUP BY 2
-  UNION ALL SELECT 'option_chain', o.act_symbol, count(*)
-    FROM option_chain o
-    JOIN (SELECT act_symbol, max(date) AS d FROM option_chain GROUP BY act_symbol) l
-      ON o.act_symbol = l.act_symbol AND o.date = l.d
+  UNION ALL SELECT 'option_chain', s.act_symbol, count(o.act_symbol)
+    FROM (SELECT DISTINCT act_symbol FROM securities) s
+    LEFT JOIN (SELECT *, max(date) OVER (PARTITION BY act_symbol) AS latest FROM option_chain) o
+      ON o.act_symbol = s.act_symbol AND o.date = o.latest
     GROUP BY 2
 ), totals AS (
   SELECT 'day_aggs' AS table_name, count(*) AS row_count FROM day_aggs
@@ -83,7 +84,8 @@ UNION ALL SELECT CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), CAST(sum(row_coun
 
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
     """Exact row counts per table and symbol, table totals (symbol null) and
-    a grand total (both null).  Options count the latest snapshot per symbol."""
+    a grand total (both null).  Options count each security's latest
+    snapshot, 0 without any."""
     per_symbol, totals = [], []
     for table, col in COUNTED_TABLES.items():
         df = read_landed(spark, root, table)
@@ -93,9 +95,7 @@ def table_counts(spark: SparkSession, root: str) -> DataFrame:
         if col is None:
             continue
         if table == "option_chain":
-            per = (df.groupBy("act_symbol", "date").agg(F.count(F.lit(1)).alias("_n"))
-                   .groupBy("act_symbol").agg(F.max_by("_n", "date").alias("row_count"))
-                   .select(F.col("act_symbol").alias("symbol"), "row_count"))
+            per = latest_chain_count(spark, root).select("symbol", F.col("contracts").alias("row_count"))
         else:
             sym = F.upper(F.col(col)) if table == "day_aggs" else F.col(col)
             per = df.groupBy(sym.alias("symbol")).agg(F.count(F.lit(1)).alias("row_count"))

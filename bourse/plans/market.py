@@ -15,14 +15,14 @@ LOOKBACK_DAYS = 400
 DEFAULT_GROUP = "core"
 
 
-def split_events(spark: SparkSession, root: str, aliases=None) -> DataFrame:
+def split_events(spark: SparkSession, root: str, aliases=None, within_days: int | None = None) -> DataFrame:
     """Clean split filings, snapped to the session where prices change."""
-    return splits.split_events(bronze_bars(spark, root), read_landed(spark, root, "splits"), aliases)
+    return splits.split_events(bronze_bars(spark, root), read_landed(spark, root, "splits"), aliases, within_days)
 
 
-def split_adjusted_bars(spark: SparkSession, root: str, aliases=None) -> DataFrame:
+def split_adjusted_bars(spark: SparkSession, root: str, aliases=None, within_days: int | None = None) -> DataFrame:
     bars = bronze_bars(spark, root)
-    events = splits.split_events(bars, read_landed(spark, root, "splits"), aliases)
+    events = splits.split_events(bars, read_landed(spark, root, "splits"), aliases, within_days)
     return splits.adjust_for_splits(bars, events)
 
 

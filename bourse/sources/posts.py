@@ -36,12 +36,11 @@ def valid_posts(posts: DataFrame) -> DataFrame:
               .where(F.col("created_utc").isNotNull() & (F.col("created_utc") != 0)
                      & F.col("headline").isNotNull() & (F.length("headline") > 0)
                      & (F.col("date") == F.col("fetched_day"))))
-    has_id = F.col("post_id").isNotNull() & (F.col("post_id") != "")
-    cols = usable.columns
-    keyed = (usable.where(has_id).groupBy("post_id")
-             .agg(F.min_by(F.struct(*cols), F.col("fetch_seq")).alias("_p"))
-             .select("_p.*"))
-    return keyed.unionByName(usable.where(~has_id))
+    # A post without an id stands for itself, by its place in the fetch.
+    post_id = F.nullif(F.col("post_id"), F.lit(""))
+    own = F.struct(post_id.alias("id"), F.when(post_id.isNull(), F.col("fetch_seq")).alias("seq"))
+    return (usable.groupBy(own.alias("_own"))
+            .agg(F.min_by(F.struct(*usable.columns), F.col("fetch_seq")).alias("_p")).select("_p.*"))
 
 
 def bronze_news(posts: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ import os
 import pandas as pd
 import pytest
 
-from bourse.operators.splits import DEFAULT_ALIASES, SNAP_TOLERANCE
+from bourse import schemas
+from bourse.operators.splits import DEFAULT_ALIASES, SNAP_TOLERANCE, adjust_for_splits, split_events
 from bourse.plans import layers, market
 from bourse.sources.tables import read_landed
 
@@ -84,3 +85,13 @@ def test_split_events_and_adjustment_match_direct_computation(spark, data_dir, f
             assert math.isclose(row["close"], b["close"] / factor, rel_tol=1e-12)
         if not pd.isna(b["volume"]):
             assert math.isclose(row["volume"], float(b["volume"]) * factor, rel_tol=1e-12)
+
+
+def test_equal_splits_years_apart_both_count_when_asked(spark):
+    filed = [("A", day, 2.0, 1.0) for day in ("2010-01-04", "2010-01-20", "2020-06-01")]
+    filings = spark.createDataFrame(filed, "act_symbol string, ex_date string, to_factor double, for_factor double")
+    days = [dt.date(2009, 1, 5), dt.date(2010, 1, 19), dt.date(2010, 1, 20), dt.date(2020, 6, 1)]
+    bars = spark.createDataFrame([("A", day, 8.0, 8.0, 8.0, 8.0, 10, 8.0) for day in days], schemas.BARS)
+    for within, want in ((None, [2.0, 2.0, 2.0, 1.0]), (30, [4.0, 4.0, 2.0, 1.0])):
+        events = split_events(bars, filings, within_days=within)
+        assert [r.split_factor for r in adjust_for_splits(bars, events).orderBy("date").collect()] == want
