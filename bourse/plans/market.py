@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bourse.operators import carpet, indicators, reports, returns, splits
 from bourse.plans.layers import bronze_bars
+from bourse.plans.updates import stored_bars
 from bourse.sources.tables import read_landed
 
 AS_OF = _dt.date(2025, 12, 31)
@@ -52,6 +54,19 @@ def price_panel(spark: SparkSession, root: str, symbols: list[str] | None = None
                                   lookback_days, start, end)
 
 
+def stored_price_panel(spark: SparkSession, lake: str, filings: DataFrame, symbols: list[str] | None = None,
+                       as_of: _dt.date = AS_OF, lookback_days: int = LOOKBACK_DAYS,
+                       start: _dt.date | None = None, end: _dt.date | None = None) -> DataFrame:
+    """:func:`price_panel` from the stored bars of a lake, of which only the panel's years
+    are read, and all years of the symbols that have split ``filings``."""
+    since = start or (None if end else as_of - _dt.timedelta(days=lookback_days))
+    until = end or (None if start else as_of)
+    events = splits.split_events(stored_bars(spark, lake), filings)
+    wanted = indicators.price_panel(stored_bars(spark, lake, since, until), symbols, start=since, end=until)
+    adjusted = splits.adjust_for_splits(wanted.withColumn("adj_close", F.col("close")), events)
+    return indicators.price_panel(adjusted, start=since, end=until)
+
+
 def full_panel(spark: SparkSession, root: str) -> DataFrame:
     """Adjusted bars with a close for all symbols over the whole span."""
     return indicators.price_panel(split_adjusted_bars(spark, root))
