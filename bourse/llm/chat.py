@@ -65,24 +65,31 @@ def _values(record: object, path: str) -> list:
     return found
 
 
-def read_turns(record: str, mappings: dict[str, tuple]) -> tuple[str, list[dict] | None]:
-    """Fingerprint of a JSON record and its canonical turns, or None if its layout is unknown."""
-    value = json.loads(record)
-    mark = fingerprint(field_paths(value))
-    if mark not in mappings:
-        return mark, None
+def read_turns(record: str, mappings: dict[str, tuple]) -> tuple[str | None, list[dict] | None]:
+    """Fingerprint of a JSON record and its canonical turns.  The turns are None if no
+    layout fits, an item lacks a field, or a role or text isn't one; the fingerprint
+    is None too if the record isn't JSON."""
+    try:
+        value = json.loads(record)
+        mark = fingerprint(field_paths(value))
+    except (ValueError, RecursionError):
+        return None, None
     turns = []
-    for role, text in mappings[mark]:
-        texts = _values(value, text)
-        roles = [role[1:]] * len(texts) if role.startswith("=") else _values(value, role)
-        turns += [{"role": ROLES.get(r, r) or "", "text": t or ""} for r, t in zip(roles, texts)]
-    return mark, turns
+    try:
+        for role, text in mappings.get(mark, ()):
+            texts = _values(value, text)
+            roles = [role[1:]] * len(texts) if role.startswith("=") else _values(value, role)
+            turns += [{"role": ROLES.get(r, r) or "", "text": t or ""} for r, t in zip(roles, texts, strict=True)]
+        "".join(part for turn in turns for part in turn.values()).encode()
+    except (KeyError, TypeError, ValueError):
+        return mark, None
+    return mark, turns if mark in mappings else None
 
 
 def canonical_turns(records: DataFrame, layouts: tuple = LAYOUTS) -> DataFrame:
     """`records` (record, a JSON text, and any others) with _layout, its fingerprint,
-    and _turns, `TURNS`: null where the record is null or no layout fits it, so that
-    such records can be counted and their layout added.  Null roles and texts are empty."""
+    and _turns, `TURNS`: null where the record is null or malformed or no layout fits it, so
+    that such records can be counted and their layout added.  Null roles and texts are empty."""
     mappings = {fingerprint(paths): turns for paths, turns in layouts}
     out = records.withColumns({"_layout": F.lit(None).cast("string"), "_turns": F.lit(None).cast(TURNS)})
 

@@ -32,6 +32,8 @@ RECORD = ("record_id long, url string, record_type string, refers_to long, paylo
 
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+#: Header of our own for URLs that hold escapes; other readers pass over it.
+_EXACT_URL = "X-Exact-URL"
 _URN = "urn:page:"
 
 
@@ -99,9 +101,11 @@ def format_record(page_id: int | None, url: str | None, payload: bytes, digest:
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     block = http if refers_to is not None else http + payload
     target = quote(url, safe="%/:?#[]@!$&'()*+,;=~-._") if url is not None else f"{_URN}{page_id}"
+    # Escapes that the URL itself has would be lost with those added here.
+    exact = f"{_EXACT_URL}: {quote(url, safe='/:')}\r\n" if url is not None and unquote(target) != url else ""
     revisit = f"WARC-Profile: {_PROFILE}\r\nWARC-Refers-To: <{_URN}{refers_to}>\r\n" if refers_to is not None else ""
     head = (f"WARC/1.1\r\nWARC-Type: {'revisit' if revisit else 'response'}\r\nWARC-Record-ID: <{_URN}{page_id}>\r\n"
-            f"WARC-Date: {captured_at}\r\nWARC-Target-URI: {target}\r\n{revisit}"
+            f"WARC-Date: {captured_at}\r\nWARC-Target-URI: {target}\r\n{exact}{revisit}"
             f"WARC-Payload-Digest: sha1:{base64.b32encode(digest).decode()}\r\n"
             f"Content-Type: application/http; msgtype=response\r\nContent-Length: {len(block)}\r\n\r\n")
     return head.encode() + block + b"\r\n\r\n"
@@ -114,7 +118,7 @@ def parse_record(record: bytes) -> tuple:
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
     number = lambda name: int(found[1]) if (found := re.fullmatch(f"<{_URN}(-?\\d+)>", fields.get(name, ""))) else None
-    url = unquote(fields["WARC-Target-URI"])
+    url = unquote(fields.get(_EXACT_URL, fields["WARC-Target-URI"]))
     url = None if url.startswith(_URN) else url
     digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
     if fields["WARC-Type"] == "revisit":
