@@ -78,23 +78,32 @@ def stream_minute_candles(spark: SparkSession, root: str, bucket_sec: int = 60)
                      "volume", "trades", "adj_close")
 
 
-def stream_daily_candles(spark: SparkSession, root: str) -> DataFrame:
-    """Daily candles (exchange calendar) as the final table of a bounded run."""
-    df = _stream_to_table(spark, root, "day", DAILY_KEYS)
-    return df.select("symbol", "trade_date", "label", "open", "high", "low", "close",
-                     "volume", "trades", "adj_close")
+def stream_daily_candles(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Daily candles (exchange calendar) as the final table of a bounded run, which also
+    upserts them into the daily bronze bars of ``lake``."""
+    lake = lake or fresh_scratch(spark, "candles-day")
+    table = os.path.join(lake, "candles", "day")
+    keep_versions = VersionedTableSink(table)
+
+    def store(candles: DataFrame, batch: int) -> None:
+        candles = candles.persist()
+        try:
+            keep_versions(candles, batch)
+            upsert_day_bars(candles, lake, batch)
+        finally:
+            candles.unpersist()
 
+    source, name = message_folder(spark, root)
+    run_candle_stream(spark, source, table, os.path.join(lake, "checkpoints", "daily_candles"), "day", file_glob=name, sink=store)
+    return read_latest(spark, table, DAILY_KEYS).select(
+        "symbol", "trade_date", "label", "open", "high", "low", "close", "volume", "trades", "adj_close")
 
-def merge_candles(spark: SparkSession, root: str, lake: str, checkpoint: str) -> None:
-    """Upsert the exchange-day candles of newly landed messages into the stored
-    daily bars.  A candle replaces the whole bar of its day; a batch that is run
-    again after a failure appends the same candles, which changes nothing."""
-    def merge(candles: DataFrame, batch: int) -> None:
-        updates.upsert_candles(candles.select("symbol", F.col("trade_date").alias("date"), *LIVE_VALUES),
-                               lake, f"stream-{batch}")
 
-    source, name = message_folder(spark, root)
-    run_candle_stream(spark, source, lake, checkpoint, "day", file_glob=name, sink=merge)
+def upsert_day_bars(candles: DataFrame, lake: str, batch: int) -> None:
+    """Exchange-day candles into the stored daily bars.  A candle replaces the whole bar of its
+    day; a batch that is run again after a failure appends the same candles, which
+    changes nothing."""
+    updates.upsert_candles(candles.select("symbol", F.col("trade_date").alias("date"), *LIVE_VALUES), lake, f"stream-{batch}")
 
 
 def daily_bars_live(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
@@ -103,7 +112,7 @@ def daily_bars_live(spark: SparkSession, root: str, lake: str | None = None) ->
     lake = lake or fresh_scratch(spark, "live-bars")
     if not current_loads(spark, lake, "bronze", updates.BARS):
         updates.store_vendor_bars(read_landed(spark, root, "day_aggs"), lake, "vendor")
-    merge_candles(spark, root, lake, os.path.join(lake, "checkpoints", "daily_candles"))
+    stream_daily_candles(spark, root, lake)
     bars = read_layer(spark, lake, "bronze", updates.BARS, lineage=True)
     return bars.select("symbol", "date", *LIVE_VALUES, F.col("_source").alias("source"))
 
