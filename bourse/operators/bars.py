@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bourse import schemas
-from bourse.sources.flat_files import bronze_bars_from_day_aggs, latest_per_key
+from bourse.sources.flat_files import latest_per_key
 
 
 def silver_bars(bronze: DataFrame) -> DataFrame:
@@ -43,9 +43,28 @@ def upsert_bars(existing: DataFrame, incoming: DataFrame,
     return latest_per_key(tagged, list(keys), ["_rank"], values).select(*cols)
 
 
-def reduce_day_aggs(day_aggs: DataFrame) -> DataFrame:
-    """Flat-file rows reduced to one bar per (symbol, date), latest landing first."""
-    return bronze_bars_from_day_aggs(day_aggs)
+def source_differences(flat: DataFrame, rest: DataFrame) -> DataFrame:
+    """Days on which two sources of bars disagree or one of them has none, for symbols
+    that both have.  Neither counts as the right one.
+
+    Prices have four decimals, so those closer than half the last one are equal; a
+    null equals only another null."""
+    prices = ("open", "high", "low", "close")
+    sides = {"flat": (flat, rest), "rest": (rest, flat)}
+    kept = [bars.where(F.col("date").isNotNull()).join(other.select("symbol").distinct(), "symbol", "left_semi")
+            .select("symbol", "date", F.struct(*prices, "volume").alias(f"_{name}")) for name, (bars, other) in sides.items()]
+
+    def differs(field: str):
+        ours, theirs = F.col(f"_flat.{field}"), F.col(f"_rest.{field}")
+        apart = F.abs(ours - theirs) > 0.00005 if field in prices else ours != theirs
+        return F.when(F.coalesce(apart, ours.isNull() != theirs.isNull()), F.lit(field))
+
+    missing = F.when(F.col("_rest").isNull(), "missing_in_rest").when(F.col("_flat").isNull(), "missing_in_flat_files")
+    fields = F.when(missing.isNull(), F.array_compact(F.array(*map(differs, (*prices, "volume"))))).otherwise(F.array().cast("array<string>"))
+    return (kept[0].join(kept[1], ["symbol", "date"], "full")
+            .select("symbol", "date", F.coalesce(missing, F.lit("differs")).alias("finding"), fields.alias("fields"),
+                    F.col("_flat.close").alias("flat_close"), F.col("_rest.close").alias("rest_close"))
+            .where((F.col("finding") != "differs") | (F.size("fields") > 0)))
 
 
 def missing_bar_days(bars: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from bourse.functions.numeric import safe_div
+
 AFTER_CLOSE, BEFORE_OPEN = "After market close", "Before market open"
 
 
@@ -86,3 +90,26 @@ def signal_backtest(predictions: DataFrame, bars: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("days"), F.count_if(held).alias("days_held"),
                  ((F.product(F.when(held, F.col("_factor")).otherwise(1.0)) - 1) * 100).alias("strategy_return_pct"),
                  ((F.product("_factor") - 1) * 100).alias("always_return_pct")))
+
+
+def return_correlations(bars: DataFrame, members: DataFrame, start: _dt.date | None = None,
+                        end: _dt.date | None = None) -> DataFrame:
+    """How closely the daily returns of each two members move together over the days in
+    [start, end] on which both have one.
+
+    A group's members are few, so its pairs of a day are too; they are summed up
+    before they are shuffled."""
+    w = Window.partitionBy("symbol").orderBy("date")
+    sessions = (bars.where((F.col("close") > 0) & F.col("date").isNotNull())
+                .join(F.broadcast(members.select("symbol").distinct()), "symbol", "left_semi"))
+    found = sessions.select("symbol", "date", (F.col("close") / F.lag("close").over(w) - 1).alias("change")).where(
+        F.col("change").isNotNull())
+    if start is not None:
+        found = found.where(F.col("date") >= F.lit(start))
+    if end is not None:
+        found = found.where(F.col("date") <= F.lit(end))
+    one, other = (found.select("date", F.col("symbol").alias(f"symbol_{x}"), F.col("change").alias(f"_{x}")) for x in "ab")
+    closeness = safe_div(F.covar_pop("_a", "_b"), F.stddev_pop("_a") * F.stddev_pop("_b"))
+    moves = [F.min(f"_{x}") != F.max(f"_{x}") for x in "ab"]
+    return (one.join(other, "date").where(F.col("symbol_a") < F.col("symbol_b")).groupBy("symbol_a", "symbol_b")
+            .agg(F.count("*").alias("days"), F.when((F.count("*") >= 3) & moves[0] & moves[1], closeness).alias("correlation")))

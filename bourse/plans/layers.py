@@ -32,6 +32,11 @@ def rejected_bar_pages(spark: SparkSession, root: str) -> DataFrame:
     return flat_files.rejected_pages(read_landed(spark, root, "bar_pages"))
 
 
+def bar_source_check(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which flat files and REST bars disagree or one has no bar."""
+    return bar_ops.source_differences(bronze_bars(spark, root), bronze_bars_rest(spark, root))
+
+
 def bronze_news_full(spark: SparkSession, root: str) -> DataFrame:
     """Bronze headlines with the fetch position of their first occurrence."""
     return posts.bronze_news(read_landed(spark, root, "posts"))

@@ -38,6 +38,12 @@ def earnings_reaction(spark: SparkSession, root: str) -> DataFrame:
     return returns.earnings_reaction(split_adjusted_bars(spark, root), read_landed(spark, root, "earnings_calendar"))
 
 
+def return_correlations(spark: SparkSession, root: str, group_key: str = DEFAULT_GROUP,
+                        start: _dt.date | None = None, end: _dt.date | None = None) -> DataFrame:
+    """How closely the members of a symbol group move together."""
+    return returns.return_correlations(split_adjusted_bars(spark, root), universe_members(spark, root, group_key), start, end)
+
+
 def price_panel(spark: SparkSession, root: str, symbols: list[str] | None = None,
                 as_of: _dt.date = AS_OF, lookback_days: int = LOOKBACK_DAYS,
                 start: _dt.date | None = None, end: _dt.date | None = None,

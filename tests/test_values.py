@@ -10,7 +10,8 @@ from bourse import schemas
 from bourse.ml import datasets as ds
 from bourse.ml import features as fx
 from bourse.ml import jobs
-from bourse.operators import carpet, reports
+from bourse.operators import bars as bar_ops
+from bourse.operators import carpet, reports, returns
 from bourse.operators import news as news_ops
 from bourse.operators import sentiment as sent
 from bourse.plans import market, updates
@@ -117,6 +118,28 @@ def test_best_settings_take_the_first_of_the_grid_on_ties(spark):
     assert rows(jobs.best_settings(scores), "*") == [("A", 200, 5, 0.1, 0.7)]
 
 
+def test_sources_of_bars_are_compared_field_by_field(spark):
+    def bars(*found):
+        return spark.createDataFrame([(s, D(2024, 1, d), 1.0, 2.0, 0.5, close, volume, close) for s, d, close, volume in found], schemas.BARS)
+
+    flat = bars(("A", 1, 1.0, 5), ("A", 2, 1.0, 5), ("A", 3, 1.0, 5), ("A", 5, None, None), ("A", 6, None, 5), ("only flat", 1, 1.0, 5))
+    rest = bars(("A", 1, 1.00004, 5), ("A", 2, 1.0001, 6), ("A", 4, 1.5, 5), ("A", 5, None, None), ("A", 6, 1.0, 5))
+    got = {r.date.day: (r.finding, r.fields, r.flat_close, r.rest_close) for r in bar_ops.source_differences(flat, rest).collect()}
+    assert got == {2: ("differs", ["close", "volume"], 1.0, 1.0001), 3: ("missing_in_rest", [], 1.0, None),
+                   4: ("missing_in_flat_files", [], None, 1.5), 6: ("differs", ["close"], None, 1.0)}
+
+
+def test_returns_of_members_are_correlated_in_pairs(spark):
+    closes = {"A": [1, 2, 3, 6, 9], "B": [2, 4, 6, 12, 18], "C": [1, 1, 1, 1, 1], "D": [None, None, 5, 6, 7], "E": [1, 2, 3, 6, 9]}
+    bars = spark.createDataFrame([(s, D(2024, 1, i + 1), c and float(c)) for s, cs in closes.items() for i, c in enumerate(cs)],
+                                 "symbol string, date date, close double")
+    members = spark.createDataFrame([(s,) for s in "DBCA"], "symbol string")
+    got = {r.symbol_a + r.symbol_b: (r.days, r.correlation) for r in returns.return_correlations(bars, members).collect()}
+    assert got == {"AB": (4, pytest.approx(1)), "AC": (4, None), "BC": (4, None), "AD": (2, None), "BD": (2, None), "CD": (2, None)}
+    late = returns.return_correlations(bars, members, start=D(2024, 1, 3), end=D(2024, 1, 5)).where("symbol_b = 'B'").collect()
+    assert [(r.days, r.correlation) for r in late] == [(3, pytest.approx(1))]
+
+
 def test_stored_panel_reads_its_years_and_adjusts_for_splits(spark, tmp_path, capsys):
     bars = [("A", day, c, c, c, c, 10, c) for day, c in ((D(2022, 6, 1), 8.0), (D(2024, 6, 3), 8.0), (D(2024, 6, 4), 4.0), (D(2024, 6, 5), 4.0))]
     updates.upsert_bars(spark.createDataFrame(bars, schemas.BARS), str(tmp_path), "b", "files")
