@@ -27,10 +27,6 @@ PUBLISHED = {
 }
 
 
-def _result_row(spark: SparkSession, values: list[tuple], schema: str) -> DataFrame:
-    return spark.createDataFrame(values, schema)
-
-
 def import_exports(spark: SparkSession, root: str, warehouse=None) -> DataFrame:
     """Write each export as a warehouse table of the same name (every row
     and column, act_symbol renamed symbol), replacing earlier copies; an
