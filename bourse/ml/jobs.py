@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 from bourse.ml import datasets as ds
 from bourse.ml import features as fx
 from bourse.ml import model as mdl
-from bourse.ml.datasets import TEST, TRAIN, VALIDATE
+from bourse.ml.datasets import TEST, TRAIN
 from bourse.ml.logistic import MIN_TRAIN_ROWS
 from bourse.operators import returns
 from bourse.plans import market

@@ -7,7 +7,6 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bourse.operators import news as news_ops
 from bourse.operators import sentiment as sent
 from bourse.plans import layers, market
 from bourse.sources import posts
