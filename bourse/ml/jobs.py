@@ -52,37 +52,21 @@ def terms_of(tables: ds.TrainingTables, with_index: bool = False) -> DataFrame:
 
 
 class Prepared:
-    """Scaled rows, vocabulary, TF-IDF weights and the design rows of a set
-    of tasks.
+    """Models of a set of tasks with their vocabularies, scaling and predictions.
 
-    The task rows, the vocabulary and the design are checkpointed to the
-    cluster's checkpoint folder: each is read by several later steps (fit,
-    score, naming), and cutting the lineage keeps those steps from
-    recomputing the text pipeline and survives lost executors.
+    The task rows and the models are checkpointed to the cluster's checkpoint
+    folder: each is read by several later steps (save, score, naming), and
+    cutting the lineage keeps those steps from fitting again and survives lost
+    executors.  No stored or shuffled row holds the terms of its text.
     """
 
     def __init__(self, rows: DataFrame, keys: list[str], terms: DataFrame,
-                 min_df: int = MIN_DF, max_features: int = MAX_FEATURES,
-                 count_keys: list[str] | None = None, settings: list[tuple[int, int]] | None = None,
-                 normalise: bool = True):
+                 min_df: int = MIN_DF, max_features: int = MAX_FEATURES):
         ensure_checkpoint_dir(rows.sparkSession)
-        count_keys = count_keys or keys
-        self.keys = keys
-        # Spread the (small but CPU-heavy) task rows over every task slot;
-        # adaptive execution would otherwise merge them into one partition.
-        slots = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        rows = rows.repartition(slots, *count_keys).checkpoint()
-        self.rows = rows
-        self.scaled = fx.scale(rows, count_keys)
-        counts = fx.term_counts(rows, count_keys, terms)
-        if settings:
-            setting = F.explode(F.array(*[F.struct(F.lit(mf).alias("max_features"), F.lit(md).alias("min_df"))
-                                          for mf, md in settings])).alias("_s")
-            self.scaled = self.scaled.select("*", setting).select("*", "_s.*").drop("_s")
-        self.vocab = fx.vocabulary(counts, rows, count_keys, min_df, max_features, settings).checkpoint()
-        weigh = fx.tfidf_weights if normalise else fx.tfidf_raw
-        self.weights = weigh(counts, self.vocab, keys, count_keys)
-        self.design = mdl.design_rows(self.scaled, self.weights, self.vocab, keys).checkpoint()
+        self.keys, self.rows = keys, rows.checkpoint()
+        models = mdl.fit_tasks(fx.scale(self.rows, keys), keys, terms, min_df, max_features).checkpoint()
+        self.coefs, self.vocab = mdl.coefficients_of(models, keys), mdl.vocabulary_of(models, keys)
+        self.predictions = mdl.predictions_of(models, keys)
 
 
 # ---- row sets -------------------------------------------------------------
@@ -106,12 +90,8 @@ def scale_features(spark: SparkSession, root: str) -> DataFrame:
 
 def tfidf_features(spark: SparkSession, root: str, min_df: int = MIN_DF,
                    max_features: int = MAX_FEATURES) -> DataFrame:
-    # A symbol has one row a day, so the date itself can stand for the row.
-    tables = ds.landed_tables(spark, root)
-    r = roles(tables).withColumn("row_key", F.col("date"))
-    counts = fx.term_counts(r, KEYS, terms_of(tables))
-    vocab = fx.vocabulary(counts, r, KEYS, min_df, max_features).checkpoint()
-    return fx.tfidf_weights(counts, vocab, KEYS).select("symbol", F.col("row_key").alias("date"), "term", "weight")
+    r, terms = _rows_and_terms(spark, root)
+    return mdl.weighted_terms(r, terms, min_df, max_features)
 
 
 def time_series_folds(spark: SparkSession, root: str, n_splits: int = N_SPLITS) -> DataFrame:
@@ -126,24 +106,18 @@ def _rows_and_terms(spark: SparkSession, root: str) -> tuple[DataFrame, DataFram
     return roles(tables), terms_of(tables)
 
 
-def _fit(r: DataFrame, terms: DataFrame):
-    prep = Prepared(r, KEYS, terms)
-    return prep, mdl.fit_models(prep.design, KEYS).checkpoint()
-
-
 def direction_fit(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
     """Coefficients of one model per symbol (intercept included), saved with what a
     forecast needs besides."""
-    prep, coefs = _fit(*_rows_and_terms(spark, root))
-    save_models(prep, coefs, model_dir or fresh_scratch(spark, "models"))
-    return mdl.coefficient_table(coefs, prep.vocab, KEYS).select("symbol", "feature", "coefficient")
+    r, terms = _rows_and_terms(spark, root)
+    prep = Prepared(r, KEYS, terms)
+    save_models(prep, prep.coefs, model_dir or fresh_scratch(spark, "models"))
+    return mdl.coefficient_table(prep.coefs, prep.vocab, KEYS).select("symbol", "feature", "coefficient")
 
 
 def _predictions(spark: SparkSession, root: str) -> DataFrame:
-    prep, coefs = _fit(*_rows_and_terms(spark, root))
-    pred = mdl.score(prep.design, coefs, KEYS)
-    meta = prep.rows.select("symbol", "row_key", "date", "holdout_year")
-    return pred.join(meta, ["symbol", "row_key"])
+    r, terms = _rows_and_terms(spark, root)
+    return Prepared(r, KEYS, terms).predictions
 
 
 PREDICTION_COLUMNS = ["symbol", "date", "label", "predicted_label", "probability_up", "correct",
@@ -194,11 +168,7 @@ def walk_forward_predictions(rows: DataFrame, terms: DataFrame, params: DataFram
     keys, tasks = ["symbol", "holdout_year"], walk_forward_rows(rows)
     if params is not None:
         keys, tasks = [*keys, "max_features", "min_df"], tasks.join(params, "symbol")
-    prep = Prepared(tasks, keys, terms)
-    coefs = mdl.fit_models(prep.design, keys).checkpoint()
-    pred = mdl.score(prep.design, coefs, keys).where(F.col("role") == TEST)
-    dates = prep.rows.select("symbol", "holdout_year", "row_key", "date")
-    return pred.join(dates, ["symbol", "holdout_year", "row_key"]).select(*PREDICTION_COLUMNS)
+    return Prepared(tasks, keys, terms).predictions.where(F.col("role") == TEST).select(*PREDICTION_COLUMNS)
 
 
 def walk_forward_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -246,7 +216,8 @@ def direction_forecast(spark: SparkSession, root: str, model_dir: str | None = N
     model_dir = model_dir or fresh_scratch(spark, "models")
     tables = ds.landed_tables(spark, root)
     rows, terms = forecast_rows(tables), terms_of(tables)
-    save_models(*_fit(rows, terms), model_dir)
+    prep = Prepared(rows, KEYS, terms)
+    save_models(prep, prep.coefs, model_dir)
     latest = rows.where(F.col("role") == TEST)
     return (score_with_saved(spark, model_dir, latest, KEYS, terms)
             .join(latest.select("symbol", "date", "train_rows"), "symbol")
@@ -259,15 +230,9 @@ def grid_search_scores(r: DataFrame, terms: DataFrame, min_rows: int = TUNE_MIN_
     train = r.where(F.col("role") == TRAIN).drop("role")
     n_train = train.groupBy("symbol").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows)
     folds = ds.time_series_folds(train.join(n_train.select("symbol"), "symbol", "left_semi"), N_SPLITS)
-    # Vocabularies of every size are the top of the largest one, so only the
-    # largest is built per minimum document frequency; the grouped fit cuts
-    # it down to each size (see nested_vocabulary_f1).
-    settings = [(max(GRID_MAX_FEATURES), md) for md in GRID_MIN_DF]
-    keys = ["symbol", "fold", "max_features", "min_df"]
-    prep = Prepared(folds, keys, terms, count_keys=["symbol", "fold"], settings=settings,
-                    normalise=False)
-    group = ["symbol", "fold", "min_df"]
-    f1 = mdl.nested_vocabulary_f1(prep.design.drop("max_features"), group, GRID_MAX_FEATURES, GRID_C)
+    keys = ["symbol", "fold"]
+    folds = folds.checkpoint()
+    f1 = mdl.validation_f1(fx.scale(folds, keys), keys, terms, GRID_MIN_DF, GRID_MAX_FEATURES, GRID_C)
     grid = (n_train.select("symbol")
             .select("symbol", F.explode(F.array(*[F.struct(F.lit(mf).alias("max_features"),
                                                            F.lit(md).alias("min_df"),
@@ -276,7 +241,7 @@ def grid_search_scores(r: DataFrame, terms: DataFrame, min_rows: int = TUNE_MIN_
                                                   for c in GRID_C])).alias("_g"))
             .select("symbol", "_g.*")
             .select("*", F.explode(F.sequence(F.lit(0), F.lit(N_SPLITS - 1))).alias("fold")))
-    scored = grid.join(f1.select(*keys, "c", "f1"), [*keys, "c"], "left")
+    scored = grid.join(f1, [*keys, "max_features", "min_df", "c"], "left")
     return (scored.groupBy("symbol", "max_features", "min_df", "c")
             .agg((F.sum(F.coalesce("f1", F.lit(0.0))) / N_SPLITS).alias("mean_f1")))
 
@@ -377,14 +342,10 @@ class TrainingRun:
         keys = ["symbol", "max_features", "min_df"]
         self.keys = keys
         self.prep = Prepared(r.join(self.params, "symbol"), keys, self.terms)
-        self.coefs = mdl.fit_models(self.prep.design, keys).checkpoint()
-        pred = mdl.score(self.prep.design, self.coefs, keys)
-        meta = self.prep.rows.select("symbol", "row_key", "date", "holdout_year")
-        self.predictions = pred.join(meta, ["symbol", "row_key"])
+        self.predictions = self.prep.predictions
         if refit:
             everything = self.all_rows.withColumn("role", F.lit(TRAIN)).join(self.params, "symbol")
             self.prep = Prepared(everything, keys, self.terms)
-            self.coefs = mdl.fit_models(self.prep.design, keys).checkpoint()
 
     def summary(self) -> DataFrame:
         test = mdl.classification_metrics(self.predictions.where(F.col("role") == TEST), ["symbol"])
@@ -398,7 +359,7 @@ class TrainingRun:
             F.when(F.col("reason").isNull(), F.col("test_f1")).alias("test_f1"))
 
     def coefficients(self) -> DataFrame:
-        return mdl.coefficient_table(self.coefs, self.prep.vocab, self.keys)
+        return mdl.coefficient_table(self.prep.coefs, self.prep.vocab, self.keys)
 
     def save(self, out_dir: str, batch_id: str) -> dict[str, str]:
         """Write model coefficients, vocabulary, scaling statistics, metrics

@@ -87,12 +87,22 @@ def _dual_step(x: np.ndarray, gram: np.ndarray, h: np.ndarray, grad: np.ndarray,
     return np.concatenate([mg - mb * s0, [s0]])
 
 
-def dense_features(z: np.ndarray, idx_lists, weight_lists, vocab_size: int) -> np.ndarray:
-    """Rows of [4 scaled numerics | vocab_size TF-IDF weights]."""
-    n = len(z)
-    x = np.zeros((n, z.shape[1] + vocab_size))
-    x[:, : z.shape[1]] = z
-    for i, (idx, wts) in enumerate(zip(idx_lists, weight_lists)):
-        if idx is not None and len(idx):
-            x[i, z.shape[1] + np.asarray(idx, dtype=int) - 1] = np.asarray(wts, dtype=float)
-    return x
+def fit_dual(gram: np.ndarray, y: np.ndarray, w: np.ndarray, c: float,
+             tol: float = 1e-9, max_iter: int = 1000) -> tuple[np.ndarray, float]:
+    """The optimum of :func:`fit_logistic` from the products of the rows, X X'.
+
+    Returns (a, intercept) with beta = X'a.  No curvature of the loss exceeds w / 4, so
+    steps with that bound need no search and share one inverse."""
+    ridge = 4.0 / (c * w)
+    inverse = np.linalg.inv(gram + np.diag(ridge))
+    ones = inverse.sum(axis=1)
+    s = np.zeros(len(y))
+    for _ in range(max_iter):
+        target = s - 4.0 * (1.0 / (1.0 + np.exp(-s)) - y)
+        a = inverse @ target
+        b0 = a.sum() / ones.sum()
+        a -= b0 * ones
+        before, s = s, target - ridge * a
+        if np.max(np.abs(s - before)) < tol:
+            break
+    return a, float(b0)

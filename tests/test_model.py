@@ -12,7 +12,7 @@ import numpy as np
 from bourse.ml import datasets as ds
 from bourse.ml import features as fx
 from bourse.ml import model
-from bourse.ml.logistic import balanced_weights, fit_logistic
+from bourse.ml.logistic import balanced_weights, fit_dual, fit_logistic
 
 
 def test_logistic_fit_is_the_regularised_weighted_optimum():
@@ -153,3 +153,14 @@ def test_classification_metrics_match_counts_by_hand(spark):
                                  "symbol string, label int, predicted_label int, correct boolean")
     got = {tuple(r) for r in model.classification_metrics(pred, ["symbol"]).collect()}
     assert got == {("A", 5, 0.6, 0.6667, 0.6667, 0.6667), ("B", 1, 1.0, 0.0, 0.0, 0.0)}
+
+
+def test_fit_from_row_products_is_the_same_optimum():
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(70, 200)) / 5
+    y = (x[:, 0] + rng.normal(scale=0.3, size=70) > 0).astype(float)
+    w = balanced_weights(y)
+    for c in (0.01, 0.5, 20.0):
+        beta, b0 = fit_logistic(x, y, w, c)
+        a, b1 = fit_dual(x @ x.T, y, w, c)
+        assert np.allclose(x.T @ a, beta, atol=1e-6) and math.isclose(b0, b1, abs_tol=1e-6)
