@@ -33,14 +33,16 @@ def stored_bytes(spark) -> int:
     return sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(folder) for name in names)
 
 
+# Each step with the bytes that it may store for each training row; tuning has every row in several folds.
 STEPS = {
-    "walk_forward": lambda rows, terms: jobs.walk_forward_predictions(rows, terms),
+    "walk_forward": (jobs.walk_forward_predictions, 1000),
+    "tuning": (lambda rows, terms: jobs.grid_search_scores(rows.withColumn("role", F.lit("train")), terms), 2000),
 }
 
 
 @pytest.mark.parametrize("step", STEPS)
 def test_stored_rows_hold_no_terms(spark, step):
     rows, terms = wordy_rows(spark)
-    before = stored_bytes(spark)
-    assert STEPS[step](rows, terms).count() > 0
-    assert stored_bytes(spark) - before < 1000 * rows.count()
+    before, (run, limit) = stored_bytes(spark), STEPS[step]
+    assert run(rows, terms).count() > 0
+    assert stored_bytes(spark) - before < limit * rows.count()
