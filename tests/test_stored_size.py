@@ -36,6 +36,7 @@ def stored_bytes(spark) -> int:
 # Each step with the bytes that it may store for each training row; tuning has every row in several folds.
 STEPS = {
     "walk_forward": (jobs.walk_forward_predictions, 1000),
+    "fit": (lambda rows, terms: jobs.Prepared(rows.withColumn("role", F.lit("train")), jobs.KEYS, terms).vocab, 1000),
     "tuning": (lambda rows, terms: jobs.grid_search_scores(rows.withColumn("role", F.lit("train")), terms), 2000),
 }
 
