@@ -38,10 +38,17 @@ class TrainingTables:
     gold: DataFrame
 
     @cached_property
-    def daily_texts(self) -> DataFrame:
-        """``daily_text`` with its key, stored once for all steps of a model job."""
+    def daily_news(self) -> DataFrame:
+        """Per date the text of ``daily_text``, its key and the news features, stored once for
+        all steps of a model job: both come from one pass over the headlines."""
         ensure_checkpoint_dir(self.bars.sparkSession)
-        return daily_text(self).withColumn("text_key", text_key(F.col("text"))).checkpoint()
+        kpis = news_ops.daily_news_kpis(self.silver_headlines).select("date", "news_count", "finance_news_ratio")
+        return daily_text(self).withColumn("text_key", text_key(F.col("text"))).join(kpis, "date", "full").checkpoint()
+
+    @property
+    def daily_texts(self) -> DataFrame:
+        """``daily_text`` with its key."""
+        return self.daily_news.where(F.col("text_key").isNotNull()).select("date", "text", "text_key")
 
 
 def landed_tables(spark: SparkSession, root: str) -> TrainingTables:
@@ -98,16 +105,14 @@ def all_texts(tables: TrainingTables, with_index: bool = True) -> DataFrame:
 def training_set_symbol(tables: TrainingTables, symbols: list[str] | None = None,
                         exclude: tuple[str, ...] = (INDEX_SYMBOL,)) -> DataFrame:
     """Per symbol and day with headlines: the features of ``symbol_features`` and the text itself."""
-    return (symbol_features(tables, symbols, exclude, daily_text(tables)).where(F.col("text").isNotNull())
-            .select(*TRAINING_COLUMNS))
+    return symbol_features(tables, symbols, exclude, "text").where(F.col("text").isNotNull()).select(*TRAINING_COLUMNS)
 
 
 def symbol_features(tables: TrainingTables, symbols: list[str] | None = None,
-                    exclude: tuple[str, ...] = (INDEX_SYMBOL,), texts: DataFrame | None = None) -> DataFrame:
+                    exclude: tuple[str, ...] = (INDEX_SYMBOL,), text: str = "text_key") -> DataFrame:
     """Per symbol and day: next-open label, return, 5-row volatility of returns, news
-    features and the other column of ``texts``, null on days that it lacks: by
-    default the key of the day's headline text."""
-    texts = tables.daily_texts.select("date", "text_key") if texts is None else texts
+    features and the key of the day's headline text, or with "text" that text itself;
+    null on days without any."""
     events = split_ops.split_events(tables.bars, tables.splits)
     bars = split_ops.adjust_for_splits(tables.bars, events).where(F.col("date").isNotNull())
     if symbols is not None:
@@ -120,10 +125,9 @@ def symbol_features(tables: TrainingTables, symbols: list[str] | None = None,
             .withColumn("label", F.coalesce(F.lead("open").over(w) > F.col("open"), F.lit(False)).cast("int"))
             .withColumn("daily_return_pct", F.when(prev != 0, (F.col("close") - prev) / prev * 100.0))
             .withColumn("volatility_5d", F.stddev_samp("daily_return_pct").over(w.rowsBetween(-4, 0))))
-    kpis = news_ops.daily_news_kpis(tables.silver_headlines).select("date", "news_count", "finance_news_ratio")
-    return (rows.join(texts, "date", "left")
-            .join(kpis, "date", "left")
-            .select("symbol", "date", "label", *texts.drop("date").columns, "daily_return_pct", "volatility_5d",
+    news = tables.daily_news.select("date", text, "news_count", "finance_news_ratio")
+    return (rows.join(news, "date", "left")
+            .select("symbol", "date", "label", text, "daily_return_pct", "volatility_5d",
                     F.coalesce("news_count", F.lit(0)).cast("bigint").alias("news_count"),
                     F.coalesce("finance_news_ratio", F.lit(0.0)).alias("finance_news_ratio")))
 
@@ -170,9 +174,18 @@ def time_series_folds(train_rows: DataFrame, n_splits: int = 5) -> DataFrame:
     """Expanding folds per symbol over train rows in date order: with
     t = n div (n_splits + 1), fold k validates on the t rows starting at
     n - (n_splits - k) * t and trains on every earlier row."""
+    return in_folds(with_places(train_rows), n_splits)
+
+
+def with_places(train_rows: DataFrame) -> DataFrame:
+    """Each row's place in its symbol's date order, and the symbol's number of rows."""
     w = Window.partitionBy("symbol").orderBy("date", "row_key")
     ws = Window.partitionBy("symbol")
-    pos = train_rows.withColumn("_pos", F.row_number().over(w) - 1).withColumn("_n", F.count(F.lit(1)).over(ws))
+    return train_rows.withColumn("_pos", F.row_number().over(w) - 1).withColumn("_n", F.count(F.lit(1)).over(ws))
+
+
+def in_folds(pos: DataFrame, n_splits: int) -> DataFrame:
+    """The folds of rows that know their place; each row once for every fold that it is in."""
     t = F.floor(F.col("_n") / (n_splits + 1))
     folds = pos.withColumn("_t", t).where(F.col("_t") > 0).withColumn(
         "fold", F.explode(F.sequence(F.lit(0), F.lit(n_splits - 1))))

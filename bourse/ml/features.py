@@ -49,20 +49,25 @@ def scale(rows: DataFrame, keys: list[str], stats: DataFrame | None = None) -> D
 
 
 def text_terms(texts: DataFrame, stop_words: list[str]) -> DataFrame:
-    """(text_key, terms) for each distinct text that has any: (term, tf) of the
-    unigrams and adjacent bigrams of the lower-cased word runs of 2+ characters,
-    stop words removed before the bigrams are formed."""
+    """(text_key, words) for each distinct text that has any: what its terms are made of,
+    the lower-cased word runs of 2+ characters without stop words, joined by spaces.
+
+    The terms themselves would take several times the room wherever a text is sent."""
     toks = F.regexp_extract_all(F.lower(F.col("text")), F.lit(TOKEN_PATTERN), 0)
     stops = sorted(set(stop_words or []))
     kept = F.filter(toks, lambda t: ~t.isin(stops)) if stops else toks
+    return (texts.select(text_key(F.col("text")).alias("text_key"), F.array_join(kept, " ").alias("words"))
+            .where(F.col("words") != "").dropDuplicates(["text_key"]))
+
+
+def counted_terms(words: DataFrame) -> DataFrame:
+    """(text_key, terms) of :func:`text_terms`: (term, tf) of the unigrams and adjacent bigrams."""
     n = F.size("_k")
     bigrams = F.zip_with(F.slice("_k", 1, F.greatest(n - 1, F.lit(1))),
                          F.slice("_k", 2, F.greatest(n - 1, F.lit(1))),
                          lambda a, b: F.concat(a, F.lit(" "), b))
-    terms = (texts.select(text_key(F.col("text")).alias("text_key"), kept.alias("_k"))
-             .select("text_key", F.when(n >= 2, F.concat("_k", bigrams))
-                     .otherwise(F.col("_k")).alias("_terms")))
-    return (terms.select("text_key", F.explode("_terms").alias("term"))
+    return (words.select("text_key", F.split("words", " ").alias("_k"))
+            .select("text_key", F.explode(F.when(n >= 2, F.concat("_k", bigrams)).otherwise(F.col("_k"))).alias("term"))
             .groupBy("text_key", "term").agg(F.count(F.lit(1)).alias("tf"))
             .groupBy("text_key").agg(F.collect_list(F.struct("term", "tf")).alias("terms")))
 
@@ -71,7 +76,8 @@ def term_counts(rows: DataFrame, keys: list[str], terms: DataFrame) -> DataFrame
     """(keys, row_key, role, term, tf), from the rows' text_key and the ``text_terms`` of
     all texts.  Terms are spread over the rows only while they are read, so
     nothing that is stored grows with the number of symbols."""
-    return (rows.select(*keys, "row_key", "role", "text_key").join(terms, "text_key", "inner")
+    named = terms.join(rows.select("text_key").distinct(), "text_key", "left_semi")
+    return (rows.select(*keys, "row_key", "role", "text_key").join(counted_terms(named), "text_key", "inner")
             .select(*keys, "row_key", "role", F.inline("terms")))
 
 

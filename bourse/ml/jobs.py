@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +45,7 @@ def roles(tables: ds.TrainingTables, holdout_year: int = ds.HOLDOUT_YEAR) -> Dat
 
 
 def terms_of(tables: ds.TrainingTables, with_index: bool = False) -> DataFrame:
-    """Terms of every text of the training rows, stored once; ``with_index`` those of the
+    """Words of every text of the training rows, stored once; ``with_index`` those of the
     index too."""
     spark = tables.bars.sparkSession
     ensure_checkpoint_dir(spark)
@@ -60,11 +61,11 @@ class Prepared:
     executors.  No stored or shuffled row holds the terms of its text.
     """
 
-    def __init__(self, rows: DataFrame, keys: list[str], terms: DataFrame,
-                 min_df: int = MIN_DF, max_features: int = MAX_FEATURES):
+    def __init__(self, rows: DataFrame, keys: list[str], terms: DataFrame, min_df: int = MIN_DF,
+                 max_features: int = MAX_FEATURES, spread: Callable[[DataFrame], DataFrame] = lambda rows: rows):
         ensure_checkpoint_dir(rows.sparkSession)
         self.keys, self.rows = keys, rows.checkpoint()
-        models = mdl.fit_tasks(fx.scale(self.rows, keys), keys, terms, min_df, max_features).checkpoint()
+        models = mdl.fit_tasks(self.rows, keys, terms, min_df, max_features, spread).checkpoint()
         self.coefs, self.vocab = mdl.coefficients_of(models, keys), mdl.vocabulary_of(models, keys)
         self.predictions = mdl.predictions_of(models, keys)
 
@@ -143,17 +144,18 @@ def classification_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def walk_forward_rows(r: DataFrame, min_rows: int = WALK_FORWARD_MIN_ROWS) -> DataFrame:
-    """Rows per (symbol, year) task: earlier years train, that year tests.
-    Only years with at least ``min_rows`` earlier rows become tasks."""
+    """Rows with the years that their symbol is scored in: those with at least ``min_rows`` earlier rows."""
+    by_symbol, yr = Window.partitionBy("symbol"), F.year("date")
+    before = F.rank().over(by_symbol.orderBy(yr)) - 1
+    return (r.drop("holdout_year", "role").withColumn("_before", before)
+            .withColumn("_years", F.collect_set(F.when(F.col("_before") >= min_rows, yr)).over(by_symbol)).drop("_before"))
+
+
+def in_scored_years(rows: DataFrame) -> DataFrame:
+    """Rows per (symbol, year) task: earlier years train, that year tests."""
     yr = F.year("date")
-    per_year = r.groupBy("symbol", yr.alias("holdout_year")).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy("symbol").orderBy("holdout_year").rowsBetween(Window.unboundedPreceding, -1)
-    years = (per_year.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-             .where(F.col("_before") >= min_rows).select("symbol", F.col("holdout_year").cast("int")))
-    tasks = (r.drop("holdout_year", "role").join(years, "symbol")
-             .where(yr <= F.col("holdout_year"))
-             .withColumn("role", F.when(yr < F.col("holdout_year"), TRAIN).otherwise(TEST)))
-    return tasks
+    return (rows.select("*", F.explode("_years").alias("holdout_year")).drop("_years").where(yr <= F.col("holdout_year"))
+            .withColumn("role", F.when(yr < F.col("holdout_year"), TRAIN).otherwise(TEST)))
 
 
 def walk_forward(spark: SparkSession, root: str) -> DataFrame:
@@ -168,7 +170,8 @@ def walk_forward_predictions(rows: DataFrame, terms: DataFrame, params: DataFram
     keys, tasks = ["symbol", "holdout_year"], walk_forward_rows(rows)
     if params is not None:
         keys, tasks = [*keys, "max_features", "min_df"], tasks.join(params, "symbol")
-    return Prepared(tasks, keys, terms).predictions.where(F.col("role") == TEST).select(*PREDICTION_COLUMNS)
+    predictions = Prepared(tasks, keys, terms, spread=in_scored_years).predictions
+    return predictions.where(F.col("role") == TEST).select(*PREDICTION_COLUMNS)
 
 
 def walk_forward_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -229,10 +232,9 @@ def grid_search_scores(r: DataFrame, terms: DataFrame, min_rows: int = TUNE_MIN_
     rows; a fold without a fit (one class, empty vocabulary) scores 0."""
     train = r.where(F.col("role") == TRAIN).drop("role")
     n_train = train.groupBy("symbol").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows)
-    folds = ds.time_series_folds(train.join(n_train.select("symbol"), "symbol", "left_semi"), N_SPLITS)
+    placed = ds.with_places(train).where(F.col("_n") >= min_rows).checkpoint()
     keys = ["symbol", "fold"]
-    folds = folds.checkpoint()
-    f1 = mdl.validation_f1(fx.scale(folds, keys), keys, terms, GRID_MIN_DF, GRID_MAX_FEATURES, GRID_C)
+    f1 = mdl.validation_f1(placed, keys, terms, GRID_MIN_DF, GRID_MAX_FEATURES, GRID_C, lambda rows: ds.in_folds(rows, N_SPLITS))
     grid = (n_train.select("symbol")
             .select("symbol", F.explode(F.array(*[F.struct(F.lit(mf).alias("max_features"),
                                                            F.lit(md).alias("min_df"),

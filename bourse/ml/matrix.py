@@ -1,8 +1,8 @@
 """Fits of many tasks beside each other, from texts that they share.
 
-Each symbol's rows name the same daily texts.  So the terms of a text are sent
-once to a group of symbols and not with every row, and the weights of a
-task's rows are worked out where its model is fitted.
+Each symbol's rows name the same daily texts.  So the words of a text are sent
+once to a group of symbols and not with every row; its terms, and the scaled
+numbers and weights of a task's rows, are worked out where its model is fitted.
 """
 
 from __future__ import annotations
@@ -17,18 +17,30 @@ from bourse.ml.logistic import balanced_weights, fit_dual, fit_logistic
 
 
 class GroupTexts:
-    """Terms of a group's texts; ``names`` are in the order of their UTF-8 bytes."""
+    """Unigrams and adjacent bigrams of a group's texts, numbered in the order of their UTF-8 bytes."""
 
     def __init__(self, texts: pa.Table):
-        lists = texts.column("terms").combine_chunks()
-        terms = lists.flatten()
-        coded = terms.field("term").dictionary_encode()
+        lists = pc.split_pattern(texts.column("words").combine_chunks(), " ")
+        coded = lists.flatten().dictionary_encode()
         order = pc.sort_indices(coded.dictionary)
         place = np.empty(len(order), dtype=np.int64)
         place[order.to_numpy()] = np.arange(len(order))
-        self.keys, self.names = texts.column("text_key").combine_chunks(), coded.dictionary.take(order)
-        self.term, self.tf = place[coded.indices.to_numpy(zero_copy_only=False)], terms.field("tf").to_numpy()
-        self.text = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+        self.keys, self.words = texts.column("text_key").combine_chunks(), coded.dictionary.take(order)
+        word = place[coded.indices.to_numpy(zero_copy_only=False)]
+        text = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+        # The space sorts before all characters of words, so codes are in the order of the terms.
+        base, pair = len(order) + 1, text[1:] == text[:-1]
+        codes = np.concatenate([word * base, (word[:-1] * base + word[1:] + 1)[pair]])
+        self.codes, term = np.unique(codes, return_inverse=True)
+        size = max(len(self.codes), 1)
+        found, self.tf = np.unique(np.concatenate([text, text[1:][pair]]) * size + term, return_counts=True)
+        self.text, self.term = np.divmod(found, size)
+
+    def names(self, terms: np.ndarray) -> pa.Array:
+        """The terms with these numbers."""
+        first, second = np.divmod(self.codes[terms], len(self.words) + 1)
+        second = self.words.take(pa.array(second - 1, mask=second == 0))
+        return pc.binary_join_element_wise(self.words.take(pa.array(first)), second, " ", null_handling="skip")
 
     def places(self, keys: pa.ChunkedArray) -> np.ndarray:
         """Where each row's text stands; -1 for rows without any term."""
@@ -38,15 +50,15 @@ class GroupTexts:
         """Terms in at least ``min_df`` of the train rows at ``at``, the most frequent
         first (ties by term), with the number of those rows and the idf."""
         rows = np.bincount(at[at >= 0], minlength=len(self.keys))[self.text]
-        df = np.bincount(self.term, rows, len(self.names))
-        total = np.bincount(self.term, rows * self.tf, len(self.names))
+        df = np.bincount(self.term, rows, len(self.codes))
+        total = np.bincount(self.term, rows * self.tf, len(self.codes))
         found = np.flatnonzero(df >= max(min_df, 1))
         found = found[np.lexsort((found, -total[found]))][:max_features]
         return found, df[found].astype(np.int64), np.log((1 + len(at)) / (1 + df[found])) + 1
 
     def weights(self, at: np.ndarray, found: np.ndarray, idf: np.ndarray) -> np.ndarray:
         """Sublinear tf times idf: a row for each of ``at``, a column for each term."""
-        column = np.full(len(self.names), -1)
+        column = np.full(len(self.codes), -1)
         column[found] = np.arange(len(found))
         to = column[self.term]
         used = to >= 0
@@ -60,10 +72,19 @@ def unit_rows(x: np.ndarray) -> np.ndarray:
     return np.divide(x, length, out=np.zeros_like(x), where=length > 0)
 
 
+def standardised(values: np.ndarray, train: np.ndarray) -> np.ndarray:
+    """Columns less their mean over train rows, over the deviation there (0 taken as 1)."""
+    if not train.any():
+        return values
+    values = values - values[train][0]  # a constant column is then exactly 0
+    deviation = values[train].std(axis=0)
+    return (values - values[train].mean(axis=0)) / np.where(deviation == 0, 1.0, deviation)
+
+
 class Tasks:
-    """The rows of a group of symbols, task by task."""
+    """The rows of a group of symbols, task by task, with ``numeric`` columns scaled by a task's train rows."""
 
-    def __init__(self, rows: pa.Table, texts: pa.Table, keys: list[str], z_columns: list[str]):
+    def __init__(self, rows: pa.Table, texts: pa.Table, keys: list[str], numeric: list[str]):
         self.rows = rows = rows.sort_by([(name, "ascending") for name in [*keys, "row_key"]]).combine_chunks()
         new = np.ones(len(rows), dtype=bool)
         codes = [rows.column(name).combine_chunks().dictionary_encode("encode").indices.to_numpy() for name in keys]
@@ -73,7 +94,9 @@ class Tasks:
         self.at = self.texts.places(rows.column("text_key"))
         self.train = pc.equal(rows.column("role"), "train").to_numpy()
         self.label = rows.column("label").to_numpy().astype(float)
-        self.z = np.array([rows.column(name).to_numpy() for name in z_columns]).T
+        self.z = np.array([pc.fill_null(rows.column(name).cast(pa.float64()), 0.0).to_numpy() for name in numeric]).T
+        for task in self if numeric else ():
+            self.z[task] = standardised(self.z[task], self.train[task])
 
     def __iter__(self) -> Iterator[slice]:
         return (slice(*ends) for ends in zip(self.bounds, self.bounds[1:]))
@@ -103,7 +126,7 @@ def fitted(tasks: Tasks, keys: list[str], carried: list[str], settings: dict[str
     for i, task in enumerate(tasks):
         train, at, y = tasks.train[task], tasks.at[task], tasks.label[task]
         found, df, idf = tasks.texts.vocabulary(at[train], int(own["min_df"][i]), int(own["max_features"][i]))
-        names.append(tasks.texts.names.take(pa.array(found)).to_pylist())
+        names.append(tasks.texts.names(found).to_pylist())
         dfs.append(df)
         idfs.append(idf)
         if train.sum() < min_rows or one_class(y[train]):
@@ -130,7 +153,7 @@ def weighted(tasks: Tasks, keys: list[str], min_df: int, max_features: int) -> p
         x = unit_rows(tasks.texts.weights(at, found, idf))
         row, column = np.nonzero(x)
         ends = pa.array(np.searchsorted(row, np.arange(len(at) + 1)).astype(np.int32))
-        lists = {"term": tasks.texts.names.take(pa.array(found[column])), "weight": pa.array(x[row, column])}
+        lists = {"term": tasks.texts.names(found).take(pa.array(column)), "weight": pa.array(x[row, column])}
         parts.append(pa.table({name: tasks.rows.column(name)[task] for name in keys} | {
             name: pa.ListArray.from_arrays(ends, values) for name, values in lists.items()}))
     return pa.concat_tables(parts)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bourse.ml import datasets as ds
 from bourse.ml import features as fx
 from bourse.ml import logistic, matrix
 from bourse.ml.logistic import MIN_TRAIN_ROWS
@@ -25,6 +26,7 @@ INTERCEPT = "intercept"
 DEFAULT_C = 0.1
 THRESHOLD = 0.5
 SYMBOLS_TOGETHER = 32
+GROUPS_PER_CORE = 4
 #: Columns of the rows that come back with their predictions.
 CARRIED = ["row_key", "role", "label", "date", "holdout_year"]
 
@@ -46,36 +48,40 @@ def design_rows(scaled: DataFrame, weights: DataFrame, vocab: DataFrame, keys: l
                     F.coalesce("vocab_size", F.lit(0)).cast("int").alias("vocab_size")))
 
 
-def side_by_side(rows: DataFrame, keys: list[str], terms: DataFrame,
-                 work: Callable[[Tasks], pa.Table], schema: T.StructType) -> DataFrame:
-    """Run ``work`` on groups of whole symbols, each with the terms of the texts that its rows name.
+def side_by_side(rows: DataFrame, columns: list[str], keys: list[str], terms: DataFrame, work: Callable[[Tasks], pa.Table],
+                 schema: T.StructType, spread: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """Run ``work`` on groups of whole symbols, each with the words of the texts that its rows name.
 
-    A group has up to ``SYMBOLS_TOGETHER`` symbols, fewer where that leaves task slots
-    idle.  So each text is sent once a group, and a task holds the rows of a few symbols."""
-    numeric = [name for name in Z_COLUMNS if name in rows.columns]
+    A group has up to ``SYMBOLS_TOGETHER`` symbols, fewer where that leaves cores idle.  So
+    each text is sent once a group, and a task holds the rows of a few symbols.  ``spread``
+    puts a row into its tasks after rows were sent, so they are sent once and not once a task."""
+    numeric = [name for name in ds.NUMERIC_FEATURES if name in columns]
     slots = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    busy = min(slots, GROUPS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
     symbols = rows.agg(F.approx_count_distinct("symbol")).first()[0]
-    rows = rows.withColumn("_group", F.pmod(F.xxhash64("symbol"), F.lit(max(slots, symbols // SYMBOLS_TOGETHER))))
+    rows = rows.withColumn("_group", F.pmod(F.xxhash64("symbol"), F.lit(max(busy, symbols // SYMBOLS_TOGETHER))))
     named = rows.select("_group", "text_key").distinct().join(terms, "text_key")
-    texts = named.select(F.col("_group").alias("_to"), F.col("text_key").alias("text_key"), "terms")
+    texts = named.select(F.col("_group").alias("_to"), F.col("text_key").alias("text_key"), "words")
 
     def run(rows: pa.Table, texts: pa.Table) -> pa.Table:
         return work(Tasks(rows, texts, keys, numeric))
 
     # An explicit number of partitions spreads the groups over all task slots;
     # adaptive execution would merge small ones into one Python worker.
-    left, right = rows.repartition(slots, "_group"), texts.repartition(slots, "_to")
+    left = spread(rows.repartition(slots, "_group")).select("_group", *columns)
+    right = texts.repartition(slots, "_to")
     return left.groupBy("_group").cogroup(right.groupBy("_to")).applyInArrow(run, schema)
 
 
-def fit_tasks(scaled: DataFrame, keys: list[str], terms: DataFrame, min_df: int, max_features: int) -> DataFrame:
+def fit_tasks(rows: DataFrame, keys: list[str], terms: DataFrame, min_df: int, max_features: int,
+              spread: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """One row per task: c; terms, df and idf of its vocabulary; coefficients, slot 0 the
     intercept, 1..4 the scaled numerics and the terms after them; and its rows as lists,
     ``probability_up`` among them.
 
     Coefficients and probabilities are null for tasks with fewer than ``MIN_TRAIN_ROWS`` train rows or
     a single class.  Columns max_features, min_df and c give tasks their own settings."""
-    fields = {f.name: f.dataType for f in scaled.schema}
+    fields = {f.name: f.dataType for f in spread(rows).schema}
     carried = [name for name in CARRIED if name in fields and name not in keys]
     settings = {"min_df": min_df, "max_features": max_features, "c": DEFAULT_C}
     schema = T.StructType([T.StructField(k, fields[k]) for k in keys] + [T.StructField("c", T.DoubleType())] + [
@@ -83,8 +89,8 @@ def fit_tasks(scaled: DataFrame, keys: list[str], terms: DataFrame, min_df: int,
             ("terms", T.StringType()), ("df", T.LongType()), ("idf", T.DoubleType()), ("coefficients", T.DoubleType()),
             ("probability_up", T.DoubleType()), *((name, fields[name]) for name in carried))])
     own = [name for name in settings if name in fields and name not in keys]
-    return side_by_side(scaled.select(*keys, *carried, *own, "text_key", *Z_COLUMNS), keys, terms,
-                        lambda tasks: fitted(tasks, keys, carried, settings, MIN_TRAIN_ROWS), schema)
+    return side_by_side(rows, [*keys, *carried, *own, "text_key", *ds.NUMERIC_FEATURES], keys, terms,
+                        lambda tasks: fitted(tasks, keys, carried, settings, MIN_TRAIN_ROWS), schema, spread)
 
 
 def coefficients_of(models: DataFrame, keys: list[str]) -> DataFrame:
@@ -110,20 +116,21 @@ def weighted_terms(rows: DataFrame, terms: DataFrame, min_df: int, max_features:
     """(symbol, date, term, weight): TF-IDF of every row over its symbol's vocabulary."""
     schema = T.StructType([rows.schema["symbol"], rows.schema["date"], T.StructField("term", T.ArrayType(T.StringType())),
                            T.StructField("weight", T.ArrayType(T.DoubleType()))])
-    lists = side_by_side(rows.select("symbol", "date", "row_key", "role", "label", "text_key"), ["symbol"], terms,
+    lists = side_by_side(rows, ["symbol", "date", "row_key", "role", "label", "text_key"], ["symbol"], terms,
                          lambda tasks: weighted(tasks, ["symbol", "date"], min_df, max_features), schema)
     return lists.select("symbol", "date", F.inline(F.arrays_zip("term", "weight")))
 
 
-def validation_f1(scaled: DataFrame, keys: list[str], terms: DataFrame, min_dfs: list[int], max_features: list[int],
-                  cs: list[float], threshold: float = THRESHOLD) -> DataFrame:
+def validation_f1(rows: DataFrame, keys: list[str], terms: DataFrame, min_dfs: list[int], max_features: list[int],
+                  cs: list[float], spread: Callable[[DataFrame], DataFrame], threshold: float = THRESHOLD) -> DataFrame:
     """(keys, max_features, min_df, c, f1) of class 1 over each task's validate rows,
     rounded to 4 places; no rows for a task with one class or without any vocabulary."""
-    schema = T.StructType([scaled.schema[k] for k in keys] + [
+    fields = spread(rows).schema
+    schema = T.StructType([fields[k] for k in keys] + [
         T.StructField("max_features", T.IntegerType()), T.StructField("min_df", T.IntegerType()),
         T.StructField("c", T.DoubleType()), T.StructField("f1", T.DoubleType())])
-    return side_by_side(scaled.select(*keys, "row_key", "role", "label", "text_key", *Z_COLUMNS), keys, terms,
-                        lambda tasks: validated(tasks, keys, min_dfs, max_features, cs, threshold), schema)
+    return side_by_side(rows, [*keys, "row_key", "role", "label", "text_key", *ds.NUMERIC_FEATURES], keys, terms,
+                        lambda tasks: validated(tasks, keys, min_dfs, max_features, cs, threshold), schema, spread)
 
 
 def coefficient_table(coefs: DataFrame, vocab: DataFrame, keys: list[str]) -> DataFrame:

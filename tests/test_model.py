@@ -8,11 +8,13 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from bourse.ml import datasets as ds
 from bourse.ml import features as fx
 from bourse.ml import model
 from bourse.ml.logistic import balanced_weights, fit_dual, fit_logistic
+from bourse.ml.matrix import GroupTexts, standardised
 
 
 def test_logistic_fit_is_the_regularised_weighted_optimum():
@@ -72,6 +74,24 @@ def test_tfidf_weights_match_direct_computation(spark):
         assert math.isclose(got[k], v, rel_tol=1e-12)
 
 
+def test_terms_of_a_group_match_direct_computation():
+    texts = ["stocks rally stocks rally", "zürich stocks", "rally", "stock s1 stocks_ rally2 stocks rally"]
+    group = GroupTexts(pa.table({"text_key": ["a", "b", "c", "d"], "words": texts}))
+    names = group.names(np.arange(len(group.codes))).to_pylist()
+    want = [direct_terms(text, set()) for text in texts]
+    assert names == sorted({term for tf in want for term in tf}, key=str.encode)
+    got = [Counter() for _ in texts]
+    for text, term, tf in zip(group.text, group.term, group.tf):
+        got[text][names[term]] = tf
+    assert got == want
+
+
+def test_constant_features_are_scaled_to_zero():
+    values, train = np.array([[0.1, 1.0]] * 99 + [[0.3, 3.0]]), np.arange(100) < 99
+    scaled = standardised(values, train)
+    assert not scaled[:99].any() and np.allclose(scaled[99], [0.2, 2.0])
+
+
 def test_time_series_folds_expand_and_validate_on_the_next_block(spark):
     start = dt.date(2020, 1, 1)
     rows = spark.createDataFrame([("A", start + dt.timedelta(days=i), i + 1) for i in range(23)],

@@ -47,3 +47,11 @@ def test_stored_rows_hold_no_terms(spark, step):
     before, (run, limit) = stored_bytes(spark), STEPS[step]
     assert run(rows, terms).count() > 0
     assert stored_bytes(spark) - before < limit * rows.count()
+
+
+def test_texts_are_sent_as_their_words(spark):
+    texts = spark.range(60).select(F.concat_ws(" ", F.transform(
+        F.sequence(F.lit(1), F.lit(500)), lambda i: F.concat(F.lit("word"), F.crc32((F.col("id") * 1000 + i).cast("string")) % 400))).alias("text"))
+    before = stored_bytes(spark)
+    assert fx.text_terms(texts, []).checkpoint().count() == 60
+    assert stored_bytes(spark) - before < 1.5 * texts.agg(F.sum(F.length("text"))).first()[0]
