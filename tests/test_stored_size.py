@@ -55,3 +55,10 @@ def test_texts_are_sent_as_their_words(spark):
     before = stored_bytes(spark)
     assert fx.text_terms(texts, []).checkpoint().count() == 60
     assert stored_bytes(spark) - before < 1.5 * texts.agg(F.sum(F.length("text"))).first()[0]
+
+
+def test_tuning_stores_a_row_once_and_not_for_every_fold(spark):
+    rows, terms = wordy_rows(spark)
+    before = stored_bytes(spark)
+    assert jobs.grid_search_scores(rows.withColumn("role", F.lit("train")), terms).count() > 0
+    assert stored_bytes(spark) - before < 450 * rows.count()
