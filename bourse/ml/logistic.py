@@ -87,22 +87,56 @@ def _dual_step(x: np.ndarray, gram: np.ndarray, h: np.ndarray, grad: np.ndarray,
     return np.concatenate([mg - mb * s0, [s0]])
 
 
-def fit_dual(gram: np.ndarray, y: np.ndarray, w: np.ndarray, c: float,
-             tol: float = 1e-9, max_iter: int = 1000) -> tuple[np.ndarray, float]:
+def fit_dual(gram: np.ndarray, y: np.ndarray, w: np.ndarray, c: float | list[float],
+             tol: float = 1e-8, max_iter: int = 100) -> tuple[np.ndarray, np.ndarray]:
     """The optimum of :func:`fit_logistic` from the products of the rows, X X'.
 
-    Returns (a, intercept) with beta = X'a.  No curvature of the loss exceeds w / 4, so
-    steps with that bound need no search and share one inverse."""
-    ridge = 4.0 / (c * w)
-    inverse = np.linalg.inv(gram + np.diag(ridge))
-    ones = inverse.sum(axis=1)
-    s = np.zeros(len(y))
+    Returns (a, intercept) with beta = X'a; for a list of ``c`` a column and an intercept
+    each, whose Newton steps are taken side by side."""
+    size, y, w = np.atleast_1d(np.asarray(c, dtype=float)), y[:, None], w[:, None]
+    a, b, q, s = np.zeros((len(y), len(size))), np.zeros(len(size)), 0.0, np.zeros((len(y), len(size)))
+
+    def objective(a, b, s):
+        return (w * (np.logaddexp(0.0, s) - y * s)).sum(axis=0) + (a * (s - b)).sum(axis=0) / (2.0 * size)
+
+    value = objective(a, b, s)
     for _ in range(max_iter):
-        target = s - 4.0 * (1.0 / (1.0 + np.exp(-s)) - y)
-        a = inverse @ target
-        b0 = a.sum() / ones.sum()
-        a -= b0 * ones
-        before, s = s, target - ridge * a
-        if np.max(np.abs(s - before)) < tol:
+        p = 1.0 / (1.0 + np.exp(-s))
+        root = np.maximum(np.sqrt(w * p * (1.0 - p)), 1e-8)
+        right = np.hstack([root * s - w * (p - y) / root, root])
+        v, q = np.hsplit(solve_scaled(gram, np.hstack([root, root]), np.tile(size, 2), right, np.hstack([a / root, q + 0.0 * root])), 2)
+        to = (root * v).sum(axis=0) / (root * q).sum(axis=0)
+        step, up = root * (v - to * q) - a, to - b
+        move, t = gram @ step + up, np.ones(len(size))
+        while True:
+            new = objective(a + t * step, b + t * up, s + t * move)
+            worse = new > value + 1e-12 * np.abs(value)
+            if not worse.any() or t.min() < 1e-9:
+                break
+            t = np.where(worse, t / 2, t)
+        a, b, s, value = a + t * step, b + t * up, s + t * move, new
+        if not np.max(np.abs(move)) >= tol:  # also where features are NaN
+            break
+    return a.reshape(len(y), *np.shape(c)), b.reshape(np.shape(c))
+
+
+def solve_scaled(gram: np.ndarray, root: np.ndarray, c: np.ndarray, right: np.ndarray, x: np.ndarray,
+                 tol: float = 1e-10) -> np.ndarray:
+    """Solve (R gram R + I / c) x = right by conjugate gradients from ``x``, for each column
+    of ``right`` with its own c and diagonal R, a column of ``root``.
+
+    Rows that resemble each other leave few large eigenvalues, so this takes a few products
+    with ``gram`` where an inverse takes as many as there are rows."""
+    tiny = np.finfo(float).tiny
+    rest = right - root * (gram @ (root * x)) - x / c
+    way, size = rest, (rest * rest).sum(axis=0)
+    enough = tol * tol * (right * right).sum(axis=0)
+    for _ in range(2 * len(gram)):
+        if not np.any(size > enough):
             break
-    return a, float(b0)
+        ahead = root * (gram @ (root * way)) + way / c
+        step = size / np.maximum((way * ahead).sum(axis=0), tiny)
+        x, rest = x + step * way, rest - step * ahead
+        before, size = size, (rest * rest).sum(axis=0)
+        way = rest + size / np.maximum(before, tiny) * way
+    return x

@@ -171,34 +171,38 @@ def validated(tasks: Tasks, keys: list[str], min_dfs: list[int], sizes: list[int
     where the train rows have one class or no vocabulary.
 
     A smaller vocabulary is the top of a larger one, so the products of rows are summed
-    up from one size to the next."""
+    up from one size to the next.  Settings that choose the same vocabulary share its fits."""
     out = {name: [] for name in ("task", "max_features", "min_df", "c", "f1")}
+    sizes, cs = sorted(sizes), sorted(cs)
     for i, task in enumerate(tasks):
         train, at, z, up = tasks.train[task], tasks.at[task], tasks.z[task], tasks.label[task] == 1
         if one_class(tasks.label[task][train]):
             continue
         y, numeric = tasks.label[task][train], z @ z[train].T
-        w = balanced_weights(y)
+        w, scores = balanced_weights(y), {b"": []}
         for min_df in min_dfs:
             found, _, idf = tasks.texts.vocabulary(at[train], min_df, max(sizes))
-            raw, products, squares, done, scores = tasks.texts.weights(at, found, idf), 0.0, 0.0, 0, []
-            for size in sorted(sizes):
-                part = raw[:, done:size]
-                if part.shape[1]:
+            raw, products, squares, done = None, 0.0, 0.0, 0
+            for size in sizes:
+                chosen = found[:size].tobytes()
+                if chosen not in scores:
+                    raw = tasks.texts.weights(at, found, idf) if raw is None else raw
+                    part = raw[:, done:size]
                     done += part.shape[1]
                     products, squares = products + part @ part[train].T, squares + (part * part).sum(axis=1)
                     scale = np.divide(1.0, np.sqrt(squares), out=np.zeros(len(at)), where=squares > 0)
-                    gram, scores, start = numeric + scale[:, None] * products * scale[train], [], None
-                    x = np.hstack([z, scale[:, None] * raw[:, :done]]) if len(y) > 2 * done else None
-                    for c in sorted(cs):
-                        if x is None:
-                            dual, intercept = fit_dual(gram[train], y, w, c)
-                            score = gram[~train] @ dual + intercept
-                        else:
+                    if len(y) > 2 * done:
+                        x, start, score = np.hstack([z, scale[:, None] * raw[:, :done]]), None, []
+                        for c in cs:
                             beta, intercept = fit_logistic(x[train], y, w, c, start=start)
-                            start, score = np.append(beta, intercept), x[~train] @ beta + intercept
-                        scores.append(up_f1(up[~train], 1 / (1 + np.exp(-score)) >= threshold))
-                for c, f1 in zip(sorted(cs), scores):
+                            start = np.append(beta, intercept)
+                            score.append(x[~train] @ beta + intercept)
+                    else:
+                        gram = numeric + scale[:, None] * products * scale[train]
+                        dual, intercepts = fit_dual(gram[train], y, w, cs)
+                        score = (gram[~train] @ dual + intercepts).T
+                    scores[chosen] = [up_f1(up[~train], 1 / (1 + np.exp(-one)) >= threshold) for one in score]
+                for c, f1 in zip(cs, scores[chosen]):
                     for name, value in zip(out, (i, size, min_df, c, f1)):
                         out[name].append(value)
     firsts = pa.table(tasks.firsts(keys)).take(pa.array(out.pop("task"), pa.int64()))

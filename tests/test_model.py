@@ -12,9 +12,9 @@ import pyarrow as pa
 
 from bourse.ml import datasets as ds
 from bourse.ml import features as fx
-from bourse.ml import model
+from bourse.ml import matrix, model
 from bourse.ml.logistic import balanced_weights, fit_dual, fit_logistic
-from bourse.ml.matrix import GroupTexts, standardised
+from bourse.ml.matrix import GroupTexts, Tasks, standardised, validated
 
 
 def test_logistic_fit_is_the_regularised_weighted_optimum():
@@ -184,3 +184,30 @@ def test_fit_from_row_products_is_the_same_optimum():
         beta, b0 = fit_logistic(x, y, w, c)
         a, b1 = fit_dual(x @ x.T, y, w, c)
         assert np.allclose(x.T @ a, beta, atol=1e-6) and math.isclose(b0, b1, abs_tol=1e-6)
+
+
+def test_fits_beside_each_other_equal_single_fits():
+    rng = np.random.default_rng(9)
+    x = np.hstack([rng.normal(size=(90, 1)) * 6, rng.normal(size=(90, 200)) / 9])
+    y = (x[:, 0] > 0).astype(float)  # told apart by one column, so that the loss has little curvature
+    w, cs = balanced_weights(y), [0.01, 0.1, 0.5]
+    a, b = fit_dual(x @ x.T, y, w, cs)
+    for i, c in enumerate(cs):
+        beta, b0 = fit_logistic(x, y, w, c)
+        assert np.allclose(x.T @ a[:, i], beta, atol=1e-6) and math.isclose(b[i], b0, abs_tol=1e-6)
+
+
+def test_a_fit_of_nan_features_ends_without_a_score():
+    y = np.arange(40) % 2.0
+    assert np.isnan(fit_dual(np.full((40, 40), np.nan), y, balanced_weights(y), [0.1, 0.5])[0]).all()
+
+
+def test_settings_with_the_same_vocabulary_share_their_fits(monkeypatch):
+    texts = pa.table({"text_key": [f"t{i}" for i in range(60)], "words": [f"rally slump word{i % 3}" for i in range(60)]})
+    rows = pa.table({"symbol": ["A"] * 60, "row_key": range(60), "role": ["train"] * 50 + ["validate"] * 10,
+                     "label": [i % 2 for i in range(60)], "text_key": texts["text_key"], "news_count": [i % 2 for i in range(60)]})
+    fits = []
+    monkeypatch.setattr(matrix, "fit_logistic", lambda *a, f=matrix.fit_logistic, **k: fits.append(a[3]) or f(*a, **k))
+    found = validated(Tasks(rows, texts, ["symbol"], ["news_count"]), ["symbol"], [2, 3], [100, 200], [0.1, 0.5], 0.5).to_pylist()
+    assert fits == [0.1, 0.5]
+    assert len(found) == 8 and {r["f1"] for r in found} == {1.0}
