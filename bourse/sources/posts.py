@@ -23,8 +23,9 @@ def forum_rank(col: Column, ranking: list[str] | None = None) -> Column:
     return expr
 
 
-def valid_posts(posts: DataFrame) -> DataFrame:
-    """Usable posts, one per non-empty post id (the lowest fetch_seq wins).
+def valid_posts(posts: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Usable posts, one per non-empty post id (the lowest fetch_seq wins).  Only the
+    ``columns`` asked for are sent to find it; all, and headline and date, unless asked.
 
     Dropped: missing or zero creation time, blank titles, and posts created on
     a UTC day other than the day the fetch asked for.  Posts with a null or
@@ -40,13 +41,13 @@ def valid_posts(posts: DataFrame) -> DataFrame:
     post_id = F.nullif(F.col("post_id"), F.lit(""))
     own = F.struct(post_id.alias("id"), F.when(post_id.isNull(), F.col("fetch_seq")).alias("seq"))
     return (usable.groupBy(own.alias("_own"))
-            .agg(F.min_by(F.struct(*usable.columns), F.col("fetch_seq")).alias("_p")).select("_p.*"))
+            .agg(F.min_by(F.struct(*(columns or usable.columns)), F.col("fetch_seq")).alias("_p")).select("_p.*"))
 
 
 def bronze_news(posts: DataFrame) -> DataFrame:
     """Bronze headlines: one row per (date, headline) with the forum and the
     fetch position of its first occurrence.  Text is compared exactly."""
-    valid = valid_posts(posts)
+    valid = valid_posts(posts, ["date", "headline", "subreddit", "fetch_seq"])
     first = (valid.groupBy("date", "headline")
              .agg(F.min_by(F.struct("subreddit", "fetch_seq"), F.col("fetch_seq")).alias("_f")))
     return first.select("date", "headline", F.col("_f.subreddit").alias("subreddit"),

@@ -11,6 +11,7 @@ import pytest
 
 from bourse.functions.text import FINANCE_KEYWORDS
 from bourse.plans import layers
+from bourse.sources.posts import valid_posts
 from bourse.sources.tables import read_landed
 
 
@@ -66,3 +67,12 @@ def test_headlines_match_direct_computation(spark, data_dir, folder):
         assert row["word_count"] == len(clean.split(" "))
         assert row["has_finance_keyword"] == any(k in clean.lower() for k in FINANCE_KEYWORDS)
         assert row["quality_score"] == 1.0
+
+
+def test_only_what_is_asked_of_a_post_is_kept_with_it(spark):
+    day = dt.date(2024, 3, 4)  # made-up posts, one fetched twice
+    posts = spark.createDataFrame([("a1", "valuepit", 1709550000, title, day, seq) for title, seq in ((" Later ", 7), (" First ", 3))],
+                                  "post_id string, subreddit string, created_utc long, title string, fetched_day date, fetch_seq long")
+    kept = valid_posts(posts, ["date", "headline"])
+    assert kept.columns == ["date", "headline"]
+    assert [tuple(r) for r in kept.collect()] == [(day, "First")]
