@@ -67,9 +67,9 @@ def stored_tables(spark: SparkSession, lake: str, splits: DataFrame) -> Training
 
 
 def text_key(col) -> "F.Column":
-    """A compact key standing for a whole text (SHA-256 of its UTF-8 bytes), so that long
-    texts are neither shuffled as keys nor stored with every row that has them."""
-    return F.sha2(col, 256)
+    """A compact key standing for a whole text (the first 16 bytes of the SHA-256 of its UTF-8
+    bytes), so that long texts are neither shuffled as keys nor stored with every row that has them."""
+    return F.substring(F.unhex(F.sha2(col, 256)), 1, 16)
 
 
 def training_set_gold(tables: TrainingTables, symbol: str = INDEX_SYMBOL) -> DataFrame:

@@ -41,6 +41,11 @@ STEPS = {
 }
 
 
+def test_every_text_has_its_own_short_key(spark):
+    keys = spark.range(1000).select(ds.text_key(F.concat(F.lit("word "), "id")).alias("key"))
+    assert keys.agg(F.max(F.length("key")), F.count_distinct("key")).first() == (16, 1000)
+
+
 @pytest.mark.parametrize("step", STEPS)
 def test_stored_rows_hold_no_terms(spark, step):
     rows, terms = wordy_rows(spark)
